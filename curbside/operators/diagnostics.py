@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS
+from curbside.functions.literals import date_lit
 from curbside.sources.feeds import FEEDS
 
 
@@ -157,11 +158,11 @@ def ingestion_audit(
     parts = []
     for name, df in tables.items():
         parts.append(
-            df.agg(F.count_if(F.to_date(LOAD_TS) == F.lit(run_date)).alias("rows_ingested"))
+            df.agg(F.count_if(F.to_date(LOAD_TS) == date_lit(run_date)).alias("rows_ingested"))
             .select(
                 F.lit(name).alias("table_name"),
                 F.col("rows_ingested").cast("bigint").alias("rows_ingested"),
-                F.lit(run_date).cast("date").alias("execution_date"),
+                date_lit(run_date).alias("execution_date"),
             )
         )
     out = parts[0]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS, latest_per_key, left_lookup
+from curbside.functions.literals import ts_lit
 from curbside.functions.numeric import exact_mean, round_half_even, truncated_percent
 from curbside.operators.staging import STG_ORDER_DETAIL_COLUMNS, STG_ORDER_HEADER_COLUMNS
 
@@ -36,7 +37,7 @@ STG_MENU_COLUMNS = [
 
 
 def _ts(as_of) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ts_lit(as_of)
 
 
 def _date(as_of) -> Column:
@@ -75,7 +76,11 @@ def order_basket_totals(stg_details: DataFrame, stg_menu: DataFrame) -> DataFram
         "line_discount_amount",
     )
     menu = current_menu(stg_menu).select("menu_item_id", "item_category", "cost_of_goods_usd")
-    priced = lines.join(menu, "menu_item_id", "left")
+    return basket_totals(lines.join(menu, "menu_item_id", "left"))
+
+
+def basket_totals(priced: DataFrame) -> DataFrame:
+    """Aggregate priced lines (with item category and cost) to one row per order."""
     cost = F.col("quantity") * F.coalesce(
         F.col("cost_of_goods_usd"), F.lit(0).cast("decimal(10,2)")
     )
@@ -148,8 +153,13 @@ def int_orders_enriched(
     An order without valid lines gets zero counts and sums, a 0.0 average
     and an empty category list.
     """
-    headers = current_headers(stg_headers)
-    basket = order_basket_totals(stg_details, stg_menu)
+    return int_orders_enriched_from(
+        current_headers(stg_headers), order_basket_totals(stg_details, stg_menu)
+    )
+
+
+def int_orders_enriched_from(headers: DataFrame, basket: DataFrame) -> DataFrame:
+    """Enrich current headers (one per order) with their basket totals."""
     joined = headers.join(basket, "order_id", "left")
     zero4 = F.lit(0).cast("decimal(28,4)")
     filled = joined.select(

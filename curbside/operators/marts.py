@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS, UNKNOWN_KEY, latest_per_key, left_lookup, surrogate_key
+from curbside.functions.literals import date_lit
 from curbside.functions.numeric import truncated_percent
 from curbside.functions.text import map_synonyms
 
@@ -184,7 +185,7 @@ def dim_franchise(stg_franchises: DataFrame) -> DataFrame:
 
 
 def sustainability_score(electric: Column, vehicle_year: Column, as_of) -> Column:
-    age = F.year(F.to_date(F.lit(as_of).cast("timestamp_ntz"))) - vehicle_year
+    age = F.year(date_lit(as_of)) - vehicle_year
     return (
         F.when(electric, 100)
         .when(age <= 3, 80)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS, surrogate_key
+from curbside.functions.literals import date_lit
 from curbside.functions.numeric import truncated_percent, truncated_quotient
 from curbside.functions.text import (
     blank_to_null,
@@ -119,7 +120,7 @@ MARITAL_STATUSES = {
 
 
 def _as_of_date(as_of) -> Column:
-    return F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+    return date_lit(as_of)
 
 
 def _ladder(pairs, test) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.functions.keys import LOAD_TS
+from curbside.functions.literals import ts_lit
 
 MONEY = "decimal(10,2)"
 
@@ -122,7 +123,7 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
         if self.loaded_until is not None:
-            df = df.where(F.col(LOAD_TS) <= F.lit(self.loaded_until))
+            df = df.where(F.col(LOAD_TS) <= ts_lit(self.loaded_until))
         return df
 
     def as_of_load(self, ts) -> RawTables:
@@ -158,4 +159,4 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, fmt: str = "csv") -> D
 
 def stamp_ingestion(df: DataFrame, as_of) -> DataFrame:
     """Add the load time to every row."""
-    return df.withColumn(LOAD_TS, F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn(LOAD_TS, ts_lit(as_of))

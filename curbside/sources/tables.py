@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.functions.literals import literal
+
 _VERSION_PREFIX = "v"
 
 
@@ -61,12 +63,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def publish_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Write ``df`` as the next version of the table and return it read back."""
+def publish_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the next version of the table; return the version folder."""
     spark = df.sparkSession
     versions = _versions(spark, path)
     seq = (versions[-1][0] + 1) if versions else 1
@@ -75,7 +73,12 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return target
+
+
+def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the next version of the table and return it read back."""
+    return df.sparkSession.read.parquet(publish_version(df, path, partition_by))
 
 
 def write_clustered(
@@ -104,7 +107,7 @@ def rows_after_mark(src: DataFrame, mark_source: DataFrame | None, src_col: str,
     mark = mark_source.agg(F.max(mark_col)).first()[0]
     if mark is None:
         return src
-    return src.where(F.col(src_col) > F.lit(mark))
+    return src.where(F.col(src_col) > literal(mark))
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ task. ``positions`` instead range-partitions and sorts the rows across all
 tasks, numbers rows inside each task, and adds the number of rows that sort
 before the task: a small table with one row per task (and per group present
 in it), whose size is bounded by the partition count plus the group count of
-each task's range.
+each task's range. The numbered rows are checkpointed to the shared
+checkpoint folder, which cuts the lineage and fixes the numbering.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
@@ -38,6 +41,11 @@ def positions(
     ided = ided.withColumn("_task", F.shiftright("_row_id", _LOCAL_BITS)).withColumn(
         "_local", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    # Range bounds come from sampling, and every evaluation samples anew; the
+    # numbered rows are checkpointed once so the block table and the rows
+    # agree on task boundaries, also when a lost task is recomputed.
+    ensure_checkpoint_dir(spark)
+    ided = ided.checkpoint(eager=True)
     # One row per (task, group): first local index and row count.
     blocks = ided.groupBy("_task", *groups).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_rows")

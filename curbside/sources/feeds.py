@@ -135,6 +135,11 @@ class RawTables:
         raise AttributeError(name)
 
 
+# Marks a quoted empty field while parsing, so it stays distinct from an
+# empty unquoted field (NULL); it is turned back into '' right after.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_feed(spark: SparkSession, path: str, feed: Feed, fmt: str = "csv") -> DataFrame:
     """Read every file of a feed with its declared types, columns by position.
 
@@ -144,17 +149,26 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, fmt: str = "csv") -> D
     silently dropped.
     """
     reader = spark.read.format(fmt).schema(feed.schema)
-    if fmt == "csv":
-        reader = (
-            reader.option("header", "false")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", "true")
-            .option("mode", "FAILFAST")
-            .option("nullValue", None)
-            .option("emptyValue", "")
-        )
-    return reader.load(path)
+    if fmt != "csv":
+        return reader.load(path)
+    df = (
+        reader.option("header", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", _EMPTY_MARK)
+        .load(path)
+    )
+    cols = []
+    for f in feed.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "string":
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def stamp_ingestion(df: DataFrame, as_of) -> DataFrame:

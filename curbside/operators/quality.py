@@ -8,10 +8,9 @@ Five check kinds, each counting offenders (a check passes with none):
 * ``accepted_range``: rows whose non-NULL value lies outside inclusive bounds;
 * ``relationships``: child rows whose non-NULL key has no parent row.
 
-``quality_report`` evaluates a whole rule set with a handful of passes per
-table: one aggregate for every NULL and range check, one shuffle for every
-uniqueness check, one for every accepted-values check and one anti join per
-relationship, then unions the verdicts.
+``quality_report`` evaluates a whole rule set in one job: each table is
+scanned once, emitting tagged (check, value) tuples for the rows its checks
+need, and two aggregations over the union of all tuples give every verdict.
 """
 
 from __future__ import annotations
@@ -126,90 +125,83 @@ def relationships(
     return orphans.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def _verdicts(table: str, rules: Sequence[Rule], df: DataFrame, models: Mapping[str, DataFrame]):
-    parts: list[DataFrame] = []
-    scalar = [r for r in rules if r.check in ("not_null", "accepted_range")]
-    if scalar:
-        exprs = []
-        for i, r in enumerate(scalar):
-            c = F.col(r.column)
-            bad = c.isNull() if r.check == "not_null" else _out_of_range(c, r.min_value, r.max_value)
-            exprs.append(F.count_if(bad).alias(f"_{i}"))
-        counts = df.agg(*exprs)
-        rows = [
-            F.struct(
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.check).alias("check_name"),
-                F.col(f"_{i}").cast("bigint").alias("failures"),
-            )
-            for i, r in enumerate(scalar)
-        ]
-        parts.append(counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    for kind in ("unique", "accepted_values"):
-        chosen = [r for r in rules if r.check == kind]
-        if not chosen:
-            continue
-        # Each row contributes one (check, value) pair per check it may fail;
-        # one shuffle then serves all checks of this kind on the table.
-        tagged = []
-        for i, r in enumerate(chosen):
-            c = F.col(r.column)
-            cond = c.isNotNull() if kind == "unique" else c.isNotNull() & ~c.isin(list(r.values))
-            tagged.append(F.when(cond, F.struct(F.lit(i).alias("k"), c.cast("string").alias("v"))))
-        pairs = df.select(F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("p"))
-        grouped = pairs.groupBy("p.k", "p.v").agg(F.count(F.lit(1)).alias("n"))
-        if kind == "unique":
-            grouped = grouped.where("n > 1")
-        per_check = grouped.groupBy("k").agg(F.count(F.lit(1)).alias("failures"))
-        names = F.array(*[F.lit(r.column) for r in chosen])
-        found = per_check.select(
-            names[F.col("k")].alias("column_name"),
-            F.lit(kind).alias("check_name"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        zeros = df.sparkSession.createDataFrame(
-            [(r.column, kind, 0) for r in chosen], "column_name string, check_name string, failures bigint"
-        )
-        parts.append(
-            zeros.unionByName(found).groupBy("column_name", "check_name").agg(
-                F.max("failures").alias("failures")
-            )
-        )
-    for r in rules:
-        if r.check != "relationships":
-            continue
-        parent = models[r.parent]
-        keys = parent.select(F.col(r.parent_field).alias("_pk")).distinct()
-        orphans = df.where(F.col(r.column).isNotNull()).join(
-            keys, F.col(r.column) == F.col("_pk"), "left_anti"
-        )
-        parts.append(
-            orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-                F.lit(r.column).alias("column_name"), F.lit("relationships").alias("check_name"),
-                "failures",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.lit(table).alias("table_name"), "column_name", "check_name", "failures",
-        (F.col("failures") == 0).alias("passed"),
-    )
+def _tagged_rows(df: DataFrame, checks: list[tuple[int, Rule]]) -> DataFrame:
+    """(check, value, side) tuples of one table for the checks that read it.
+
+    NULL and range checks emit one tuple per offending row (value NULL);
+    uniqueness and relationship checks emit every non-NULL key; accepted
+    values emit each offending value. Side 0 marks rows of the checked table.
+    """
+    elems = []
+    for i, r in checks:
+        c = F.col(r.column)
+        if r.check == "not_null":
+            cond, value = c.isNull(), F.lit(None).cast("string")
+        elif r.check == "accepted_range":
+            cond, value = _out_of_range(c, r.min_value, r.max_value), F.lit(None).cast("string")
+        elif r.check == "accepted_values":
+            cond, value = c.isNotNull() & ~c.isin(list(r.values)), c.cast("string")
+        else:
+            cond, value = c.isNotNull(), c.cast("string")
+        elems.append(F.when(cond, F.struct(F.lit(i).alias("check"), value.alias("v"),
+                                           F.lit(0).alias("side"))))
+    tuples = F.filter(F.array(*elems), lambda x: x.isNotNull())
+    return df.select(F.explode(tuples).alias("t")).select("t.*")
 
 
 def quality_report(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One verdict row per rule whose table is available in ``models``."""
-    by_table: dict[str, list[Rule]] = {}
-    for r in rules:
-        by_table.setdefault(r.table, []).append(r)
-    parts = [
-        _verdicts(t, rs, models[t], models) for t, rs in by_table.items() if t in models
+    """One verdict row per rule whose tables are available in ``models``.
+
+    All checks are evaluated in one job: each table is scanned once to emit
+    tagged tuples, the tuples of all tables are grouped by (check, value),
+    and a second, tiny aggregation turns the groups into failure counts.
+    Map-side combining keeps a frequent value (or the single NULL group of a
+    not-null check) to one partial row per task.
+    """
+    spark = next(iter(models.values())).sparkSession
+    usable = [
+        (i, r) for i, r in enumerate(rules)
+        if r.table in models and (r.check != "relationships" or r.parent in models)
     ]
-    out = parts[0]
+    by_table: dict[str, list[tuple[int, Rule]]] = {}
+    for i, r in usable:
+        by_table.setdefault(r.table, []).append((i, r))
+    parts = [_tagged_rows(models[t], checks) for t, checks in by_table.items()]
+    for i, r in usable:
+        if r.check == "relationships":
+            parent = models[r.parent].select(
+                F.lit(i).alias("check"), F.col(r.parent_field).cast("string").alias("v"),
+                F.lit(1).alias("side"),
+            ).where(F.col("v").isNotNull())
+            parts.append(parent)
+    tagged = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        tagged = tagged.unionByName(p)
+    groups = tagged.groupBy("check", "v").agg(
+        F.count_if(F.col("side") == 0).alias("n"), F.max("side").alias("has_parent")
+    )
+    per_check = groups.groupBy("check").agg(
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("n") > 1).alias("repeated_values"),
+        F.count_if(F.col("n") > 0).alias("values"),
+        F.sum(F.when(F.col("has_parent") == 0, F.col("n")).otherwise(0)).alias("orphan_rows"),
+    )
+    declared = spark.createDataFrame(
+        [(i, r.table, r.column, r.check) for i, r in usable],
+        "check int, table_name string, column_name string, check_name string",
+    )
+    kind = F.col("check_name")
+    failures = (
+        F.when(kind.isin("not_null", "accepted_range"), F.col("rows"))
+        .when(kind == "unique", F.col("repeated_values"))
+        .when(kind == "accepted_values", F.col("values"))
+        .otherwise(F.col("orphan_rows"))
+    )
+    joined = declared.join(per_check, "check", "left")
+    return joined.select(
+        "check", "table_name", "column_name", "check_name",
+        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
+    ).withColumn("passed", F.col("failures") == 0).orderBy("check").drop("check")
 
 
 def _nn(table: str, *cols: str) -> list[Rule]:

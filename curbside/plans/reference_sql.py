@@ -202,3 +202,161 @@ REFERENCE_SQL = {
     "check_unique": REPEATED_ORDER_IDS_SQL,
     "check_relationships": ORPHAN_LINE_ORDERS_SQL,
 }
+
+# Countries and cities with standard names, ISO codes and region.
+CLEAN_COUNTRIES_SQL = """
+WITH c AS (
+  SELECT *,
+    CASE WHEN strlen(trim(iso_country)) = 2 THEN upper(trim(iso_country)) END AS iso2
+  FROM raw_country
+)
+SELECT md5(CAST(country_id AS VARCHAR)) AS country_sk, country_id, city_id,
+  city AS city_name, city_population AS population,
+  CASE WHEN upper(trim(country)) = 'UNITED STATES' THEN 'United States'
+       WHEN upper(trim(country)) = 'UK' THEN 'United Kingdom'
+       ELSE upper(trim(country)) END AS country_name,
+  CASE WHEN strlen(trim(iso_currency)) = 3 THEN upper(trim(iso_currency)) ELSE 'USD' END
+    AS iso_currency,
+  iso2 AS iso_country,
+  CASE WHEN iso2 IN ('US', 'CA') THEN 'North America' WHEN iso2 IN ('GB', 'FR', 'PL') THEN 'Europe'
+       WHEN iso2 IN ('IN', 'JP', 'KR') THEN 'Asia Pacific' WHEN iso2 = 'AU' THEN 'Australia'
+       ELSE 'Other' END AS region_name
+FROM c
+WHERE country_id IS NOT NULL AND trim(coalesce(country, '')) <> '' AND iso2 IS NOT NULL
+"""
+
+# Franchise owners with title-case places and validated contacts.
+CLEAN_FRANCHISES_SQL = r"""
+SELECT franchise_id,
+  coalesce(upper(trim(first_name)), '') || ' ' || coalesce(upper(trim(last_name)), '')
+    AS franchise_owner_name,
+  first_name, last_name,
+  array_to_string(list_transform(regexp_extract_all(trim(city), '[\pL\pN]+|[^\pL\pN]+'),
+    lambda x: upper(x[1]) || lower(x[2:])), '') AS city_name,
+  array_to_string(list_transform(regexp_extract_all(trim(country), '[\pL\pN]+|[^\pL\pN]+'),
+    lambda x: upper(x[1]) || lower(x[2:])), '') AS country_name,
+  CASE WHEN regexp_full_match(e_mail, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
+    THEN lower(trim(e_mail)) END AS email,
+  regexp_replace(trim(phone_number), '[^0-9+]', '', 'g') AS phone_number,
+  (first_name IS NOT NULL AND last_name IS NOT NULL) AS has_complete_name,
+  coalesce(regexp_full_match(e_mail, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
+    AS has_valid_email
+FROM raw_franchise WHERE franchise_id IS NOT NULL
+"""
+
+# Selling locations with type and foot traffic from name keywords.
+CLEAN_LOCATIONS_SQL = """
+SELECT location_id, trim(placekey) AS placekey, upper(trim(location)) AS location_name,
+  upper(trim(city)) AS city_name, upper(trim(region)) AS region_name,
+  upper(trim(iso_country_code)) AS iso_country_code, upper(trim(country)) AS country_name,
+  CASE WHEN contains(upper(location), 'PARK') THEN 'Park'
+       WHEN contains(upper(location), 'DOWNTOWN') OR contains(upper(location), 'CITY CENTER') THEN 'Downtown'
+       WHEN contains(upper(location), 'BUSINESS') OR contains(upper(location), 'OFFICE') THEN 'Business District'
+       WHEN contains(upper(location), 'UNIVERSITY') OR contains(upper(location), 'COLLEGE') THEN 'University'
+       WHEN contains(upper(location), 'MARKET') OR contains(upper(location), 'FARMER') THEN 'Market'
+       WHEN contains(upper(location), 'FESTIVAL') OR contains(upper(location), 'EVENT') THEN 'Event'
+       ELSE 'Other' END AS location_type,
+  CASE WHEN contains(upper(location), 'DOWNTOWN') OR contains(upper(location), 'CITY CENTER') THEN 'High'
+       WHEN contains(upper(location), 'BUSINESS') OR contains(upper(location), 'UNIVERSITY')
+         OR contains(upper(location), 'PARK') OR contains(upper(location), 'MARKET') THEN 'Medium'
+       ELSE 'Low' END AS estimated_foot_traffic
+FROM raw_location
+WHERE location_id IS NOT NULL AND trim(coalesce(location, '')) <> ''
+"""
+
+# Fleet with age class and operating status as of 2024-07-01.
+CLEAN_TRUCKS_SQL = """
+SELECT truck_id, menu_type_id, franchise_id, upper(trim(primary_city)) AS primary_city,
+  upper(trim(region)) AS region_name, upper(trim(iso_region)) AS iso_region,
+  upper(trim(country)) AS country_name, upper(trim(iso_country_code)) AS iso_country_code,
+  coalesce(franchise_flag = 1, false) AS is_franchise,
+  coalesce(ev_flag = 1, false) AS is_electric_vehicle, year AS vehicle_year,
+  upper(trim(make)) AS vehicle_make, upper(trim(model)) AS vehicle_model, truck_opening_date,
+  CASE WHEN year >= 2022 THEN 'New' WHEN year >= 2019 THEN 'Standard'
+       WHEN year >= 2014 THEN 'Older' ELSE 'Legacy' END AS vehicle_age_category,
+  CASE WHEN truck_opening_date > DATE '2024-07-01' THEN 'Planned'
+       WHEN truck_opening_date <= DATE '2024-07-01' THEN 'Active' ELSE 'Unknown' END
+    AS operational_status,
+  CASE WHEN truck_opening_date <= DATE '2024-07-01'
+    THEN date_diff('day', truck_opening_date, DATE '2024-07-01') ELSE 0 END AS days_in_operation,
+  CASE WHEN truck_opening_date > DATE '2024-07-01' THEN 'Pre-Launch'
+       WHEN truck_opening_date IS NULL THEN 'Mature'
+       WHEN date_diff('day', truck_opening_date, DATE '2024-07-01') <= 90 THEN 'New Truck'
+       WHEN date_diff('day', truck_opening_date, DATE '2024-07-01') <= 365 THEN 'Established'
+       ELSE 'Mature' END AS truck_maturity
+FROM raw_truck WHERE truck_id IS NOT NULL
+"""
+
+# Per-item sales of current valid lines on current orders, as of 2024-07-01.
+ITEM_SALES_SQL = f"""
+WITH hdr AS ({CLEAN_ORDER_HEADERS_SQL.replace("FROM h", ", _ingestion_timestamp AS ts FROM h")}),
+cur_h AS (
+  SELECT * FROM hdr QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY ts DESC, truck_id, location_id NULLS LAST,
+    customer_id NULLS LAST, discount_id NULLS LAST, shift_id NULLS LAST,
+    shift_start_time NULLS LAST, shift_end_time NULLS LAST, order_channel, order_timestamp,
+    served_timestamp NULLS LAST) = 1
+),
+lin AS ({CLEAN_ORDER_LINES_SQL.replace("FROM d", ", _ingestion_timestamp AS ts FROM d")}),
+cur_l AS (
+  SELECT * FROM lin WHERE is_valid_line_item QUALIFY row_number() OVER (
+    PARTITION BY order_detail_id ORDER BY ts DESC, order_id, menu_item_id,
+    discount_id NULLS LAST, line_number NULLS LAST, quantity, unit_price, line_total,
+    line_discount_amount) = 1
+),
+s AS (
+  SELECT l.*, h.order_timestamp, h.order_channel, h.meal_period
+  FROM cur_l l JOIN cur_h h USING (order_id)
+)
+SELECT menu_item_id, count(DISTINCT order_id) AS orders_containing_item,
+  sum(quantity)::DOUBLE AS total_quantity_sold, sum(net_line_total)::DOUBLE AS total_revenue,
+  sum(unit_price)::DOUBLE / count(*) AS avg_selling_price,
+  sum(line_discount_amount)::DOUBLE AS total_discounts_given,
+  coalesce(sum(quantity) FILTER (WHERE order_timestamp >= TIMESTAMP '2024-06-01 00:00:00'), 0)::DOUBLE
+    AS quantity_sold_30_days,
+  coalesce(sum(net_line_total) FILTER (WHERE order_timestamp >= TIMESTAMP '2024-06-01 00:00:00'), 0)::DOUBLE
+    AS revenue_30_days,
+  coalesce(sum(quantity) FILTER (WHERE order_channel = 'Mobile App'), 0)::DOUBLE AS mobile_sales,
+  coalesce(sum(quantity) FILTER (WHERE order_channel = 'Walk-up'), 0)::DOUBLE AS walkin_sales,
+  coalesce(sum(quantity) FILTER (WHERE meal_period = 'Breakfast'), 0)::DOUBLE AS breakfast_sales,
+  coalesce(sum(quantity) FILTER (WHERE meal_period = 'Lunch'), 0)::DOUBLE AS lunch_sales,
+  coalesce(sum(quantity) FILTER (WHERE meal_period = 'Dinner'), 0)::DOUBLE AS dinner_sales
+FROM s GROUP BY menu_item_id
+"""
+
+# Trucks dimension keys and scores as of 2024-07-01 (franchise key only for franchised trucks).
+TRUCK_DIMENSION_SQL = f"""
+WITH t AS ({CLEAN_TRUCKS_SQL.replace("FROM raw_truck", ", _ingestion_timestamp AS ts FROM raw_truck")}),
+f AS (
+  SELECT DISTINCT franchise_id, md5(CAST(franchise_id AS VARCHAR)) AS franchise_sk
+  FROM raw_franchise WHERE franchise_id IS NOT NULL
+),
+k AS (
+  SELECT md5(CAST(t.truck_id AS VARCHAR)) AS truck_sk, t.truck_id, t.menu_type_id,
+    CASE WHEN t.is_franchise THEN f.franchise_sk END AS franchise_sk, t.is_franchise,
+    t.vehicle_year, t.is_electric_vehicle, t.truck_opening_date, t.vehicle_age_category,
+    t.operational_status, t.days_in_operation, t.truck_maturity,
+    CASE WHEN t.is_electric_vehicle THEN 100 WHEN 2024 - t.vehicle_year <= 3 THEN 80
+         WHEN 2024 - t.vehicle_year <= 7 THEN 60 ELSE 40 END AS sustainability_score,
+    CASE WHEN t.operational_status = 'Active' AND t.days_in_operation >= 365 THEN 'Established Performer'
+         WHEN t.operational_status = 'Active' AND t.days_in_operation >= 90 THEN 'Growing Operation'
+         WHEN t.operational_status = 'Active' AND t.days_in_operation > 0 THEN 'New Launch'
+         WHEN t.operational_status = 'Planned' THEN 'Pre-Launch' ELSE 'Inactive' END
+      AS operational_category,
+    t.operational_status AS truck_status, true AS is_active, t.ts
+  FROM t LEFT JOIN f ON t.franchise_id = f.franchise_id AND t.is_franchise
+)
+SELECT * EXCLUDE (ts) FROM k QUALIFY row_number() OVER (PARTITION BY truck_id ORDER BY ts DESC,
+  truck_sk, menu_type_id NULLS LAST, franchise_sk NULLS LAST, is_franchise, vehicle_year NULLS LAST,
+  is_electric_vehicle, truck_opening_date NULLS LAST, vehicle_age_category, operational_status,
+  days_in_operation, truck_maturity, sustainability_score, operational_category) = 1
+"""
+
+REFERENCE_SQL.update({
+    "stg_countries": CLEAN_COUNTRIES_SQL,
+    "stg_franchises": CLEAN_FRANCHISES_SQL,
+    "stg_locations": CLEAN_LOCATIONS_SQL,
+    "stg_truck": CLEAN_TRUCKS_SQL,
+    "item_sales": ITEM_SALES_SQL,
+    "dim_truck": TRUCK_DIMENSION_SQL,
+})

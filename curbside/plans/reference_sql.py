@@ -360,3 +360,165 @@ REFERENCE_SQL.update({
     "item_sales": ITEM_SALES_SQL,
     "dim_truck": TRUCK_DIMENSION_SQL,
 })
+
+# Menu with categories, margin, nutrition and diet flags from the health JSON.
+CLEAN_MENU_SQL = r"""
+WITH m AS (
+  SELECT *, coalesce(cost_of_goods_usd, 0) AS c, coalesce(sale_price_usd, 0) AS p,
+    CASE WHEN json_valid(menu_item_health_metrics_obj)
+      AND json_type(menu_item_health_metrics_obj) = 'OBJECT' THEN menu_item_health_metrics_obj END AS j
+  FROM raw_menu
+  WHERE menu_item_id IS NOT NULL AND trim(coalesce(menu_item_name, '')) <> ''
+)
+SELECT menu_id, menu_type_id, upper(trim(menu_type)) AS menu_type_name,
+  upper(trim(truck_brand_name)) AS truck_brand_name, menu_item_id,
+  upper(trim(menu_item_name)) AS menu_item_name,
+  CASE WHEN upper(trim(item_category)) IN ('MAIN', 'ENTREE', 'ENTREES') THEN 'Main Dish'
+       WHEN upper(trim(item_category)) IN ('SIDE', 'SIDES') THEN 'Side Dish'
+       WHEN upper(trim(item_category)) IN ('DRINK', 'DRINKS', 'BEVERAGE') THEN 'Beverage'
+       WHEN upper(trim(item_category)) IN ('DESSERT', 'DESSERTS') THEN 'Dessert'
+       WHEN upper(trim(item_category)) IN ('APPETIZER', 'APPETIZERS', 'STARTER') THEN 'Appetizer'
+       ELSE upper(trim(item_category)) END AS item_category,
+  c::DECIMAL(10,2) AS cost_of_goods_usd, p::DECIMAL(10,2) AS sale_price_usd,
+  CASE WHEN p > 0 THEN ((CAST((p - c) * 100 AS BIGINT) * 100) // CAST(p * 100 AS BIGINT))::DECIMAL(12,2)
+       ELSE 0::DECIMAL(12,2) END AS profit_margin_pct,
+  coalesce(TRY_CAST(json_extract_string(j, '$.calories') AS DOUBLE), 0) AS calories,
+  coalesce(TRY_CAST(json_extract_string(j, '$.protein_g') AS DOUBLE), 0) AS protein_grams,
+  coalesce(TRY_CAST(json_extract_string(j, '$.carbs_g') AS DOUBLE), 0) AS carbs_grams,
+  coalesce(TRY_CAST(json_extract_string(j, '$.fat_g') AS DOUBLE), 0) AS fat_grams,
+  coalesce(TRY_CAST(json_extract_string(j, '$.sodium_mg') AS DOUBLE), 0) AS sodium_mg,
+  coalesce(json_type(j, '$.vegetarian') = 'BOOLEAN' AND json_extract(j, '$.vegetarian')::BOOLEAN, false)
+    OR contains(upper(menu_item_name), 'VEGGIE') OR contains(upper(menu_item_name), 'VEGETARIAN')
+    AS is_vegetarian,
+  coalesce(json_type(j, '$.vegan') = 'BOOLEAN' AND json_extract(j, '$.vegan')::BOOLEAN, false)
+    OR contains(upper(menu_item_name), 'VEGAN') AS is_vegan,
+  coalesce(json_type(j, '$.gluten_free') = 'BOOLEAN' AND json_extract(j, '$.gluten_free')::BOOLEAN, false)
+    OR contains(upper(menu_item_name), 'GLUTEN FREE') OR contains(upper(menu_item_name), 'GF')
+    AS is_gluten_free,
+  (p > c AND c >= 0) AS has_valid_pricing
+FROM m
+"""
+
+# Loyalty members with standard labels, contacts, age group and signup segment.
+CLEAN_LOYALTY_SQL = r"""
+SELECT customer_id, upper(trim(first_name)) AS first_name, upper(trim(last_name)) AS last_name,
+  coalesce(upper(trim(first_name)), '') || ' ' || coalesce(upper(trim(last_name)), '') AS customer_name,
+  upper(trim(city)) AS city_name, upper(trim(country)) AS country_name,
+  upper(trim(postal_code)) AS postal_code,
+  CASE WHEN upper(trim(preferred_language)) IN ('EN', 'ENG', 'ENGLISH') THEN 'English'
+       WHEN upper(trim(preferred_language)) IN ('ES', 'ESP', 'SPANISH') THEN 'Spanish'
+       WHEN upper(trim(preferred_language)) IN ('FR', 'FRA', 'FRENCH') THEN 'French'
+       WHEN upper(trim(preferred_language)) IN ('DE', 'GER', 'GERMAN') THEN 'German'
+       WHEN upper(trim(preferred_language)) IN ('JA', 'JAP', 'JAPANESE') THEN 'Japanese'
+       ELSE upper(trim(preferred_language)) END AS preferred_language,
+  CASE WHEN upper(trim(gender)) IN ('M', 'MALE') THEN 'Male'
+       WHEN upper(trim(gender)) IN ('F', 'FEMALE') THEN 'Female'
+       WHEN upper(trim(gender)) IN ('O', 'OTHER') THEN 'Other'
+       WHEN upper(trim(gender)) IN ('N', 'PREFER NOT TO SAY') THEN 'Prefer not to say'
+       ELSE 'Not specified' END AS gender,
+  upper(trim(favourite_brand)) AS favourite_brand,
+  CASE WHEN upper(trim(marital_status)) IN ('S', 'SINGLE') THEN 'Single'
+       WHEN upper(trim(marital_status)) IN ('M', 'MARRIED') THEN 'Married'
+       WHEN upper(trim(marital_status)) IN ('D', 'DIVORCED') THEN 'Divorced'
+       WHEN upper(trim(marital_status)) IN ('W', 'WIDOWED') THEN 'Widowed'
+       ELSE 'Not specified' END AS marital_status,
+  children_count, sign_up_date, birthday_date,
+  CASE WHEN regexp_full_match(e_mail, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
+    THEN lower(trim(e_mail)) END AS email,
+  regexp_replace(trim(phone_number), '[^0-9+]', '', 'g') AS phone_number,
+  2024 - year(birthday_date) AS age,
+  CASE WHEN 2024 - year(birthday_date) < 25 THEN 'Gen Z'
+       WHEN 2024 - year(birthday_date) < 40 THEN 'Millennial'
+       WHEN 2024 - year(birthday_date) < 55 THEN 'Gen X'
+       WHEN birthday_date IS NOT NULL THEN 'Boomer+' ELSE 'Unknown' END AS age_group,
+  date_diff('day', sign_up_date, DATE '2024-07-01') AS days_since_signup,
+  CASE WHEN date_diff('day', sign_up_date, DATE '2024-07-01') <= 30 THEN 'New'
+       WHEN date_diff('day', sign_up_date, DATE '2024-07-01') <= 90 THEN 'Recent'
+       WHEN date_diff('day', sign_up_date, DATE '2024-07-01') <= 365 THEN 'Established'
+       ELSE 'Veteran' END AS initial_segment,
+  (first_name IS NOT NULL AND last_name IS NOT NULL) AS has_complete_name,
+  coalesce(regexp_full_match(e_mail, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
+    AS has_valid_email,
+  coalesce(birthday_date BETWEEN DATE '1900-01-01' AND DATE '2024-07-01', false) AS has_valid_birthday
+FROM raw_customer_loyalty WHERE customer_id IS NOT NULL
+"""
+
+# Every loyalty row with history, lifetime value and segments as of 2024-07-01.
+SEGMENTED_CUSTOMERS_SQL = f"""
+WITH c AS ({CLEAN_LOYALTY_SQL}),
+h AS ({CUSTOMER_HISTORY_SQL}),
+j AS (
+  SELECT c.customer_id, c.customer_name, c.days_since_signup,
+    coalesce(h.total_orders, 0) AS total_orders,
+    coalesce(h.total_spent, 0)::DECIMAL(20,2) AS total_spent,
+    coalesce(h.avg_order_value, 0.0) AS avg_order_value,
+    coalesce(h.days_since_last_order, 9999) AS days_since_last_order,
+    h.avg_days_between_orders,
+    coalesce(h.mobile_orders, 0) AS mobile_orders,
+    coalesce(h.discounted_orders, 0) AS discounted_orders,
+    coalesce(h.orders_last_90_days, 0) AS orders_last_90_days
+  FROM c LEFT JOIN h USING (customer_id)
+)
+SELECT customer_id, customer_name, days_since_signup, total_orders, total_spent,
+  days_since_last_order, avg_days_between_orders,
+  CASE WHEN avg_days_between_orders > 0 THEN avg_order_value * 365.0 / avg_days_between_orders * 2.0
+       WHEN total_orders > 0 THEN total_spent::DOUBLE * 1.5 ELSE 0.0 END AS estimated_lifetime_value,
+  CASE WHEN days_since_last_order <= 30 AND total_orders >= 10 AND total_spent >= 200 THEN 'VIP'
+       WHEN days_since_last_order <= 60 AND total_orders >= 5 AND total_spent >= 100 THEN 'Loyal'
+       WHEN days_since_last_order <= 90 AND total_orders >= 3 THEN 'Regular'
+       WHEN days_since_last_order > 90 AND total_orders >= 3 AND total_spent >= 50 THEN 'At Risk'
+       WHEN days_since_signup <= 30 OR total_orders <= 2 THEN 'New'
+       WHEN days_since_last_order > 180 THEN 'Churned' ELSE 'Occasional' END AS customer_segment,
+  CASE WHEN total_orders > 0 AND mobile_orders * 5 >= total_orders * 4 THEN 'Digital Native'
+       WHEN total_orders > 0 AND mobile_orders * 2 >= total_orders THEN 'Digital Friendly'
+       WHEN total_orders > 0 AND mobile_orders * 5 >= total_orders THEN 'Mixed Channel'
+       ELSE 'Traditional' END AS digital_engagement_level,
+  CASE WHEN total_orders > 0 AND discounted_orders * 2 >= total_orders THEN 'High Price Sensitivity'
+       WHEN total_orders > 0 AND discounted_orders * 4 >= total_orders THEN 'Moderate Price Sensitivity'
+       ELSE 'Low Price Sensitivity' END AS price_sensitivity,
+  orders_last_90_days > 0 AS is_active_customer
+FROM j
+"""
+
+# Validly priced items with realised profit, tiers, trend and peak period.
+MENU_PROFITABILITY_SQL = f"""
+WITH m AS ({CLEAN_MENU_SQL.replace("FROM m", ", _ingestion_timestamp AS ts FROM m")}),
+items AS (
+  SELECT * FROM m WHERE has_valid_pricing QUALIFY row_number() OVER (
+    PARTITION BY menu_item_id ORDER BY ts DESC, menu_id NULLS LAST, menu_type_id NULLS LAST,
+    menu_type_name NULLS LAST, truck_brand_name NULLS LAST, menu_item_name, item_category NULLS LAST,
+    cost_of_goods_usd, sale_price_usd) = 1
+),
+s AS ({ITEM_SALES_SQL}),
+j AS (
+  SELECT i.*, coalesce(s.orders_containing_item, 0) AS orders_containing_item,
+    coalesce(s.total_quantity_sold, 0.0) AS units, coalesce(s.total_revenue, 0.0) AS revenue,
+    coalesce(s.avg_selling_price, i.sale_price_usd::DOUBLE) AS avg_selling_price,
+    coalesce(s.quantity_sold_30_days, 0.0) AS q30,
+    coalesce(s.breakfast_sales, 0.0) AS b, coalesce(s.lunch_sales, 0.0) AS l,
+    coalesce(s.dinner_sales, 0.0) AS d
+  FROM items i LEFT JOIN s USING (menu_item_id)
+)
+SELECT menu_item_id, menu_item_name, truck_brand_name, item_category, cost_of_goods_usd,
+  sale_price_usd, profit_margin_pct, orders_containing_item, units AS total_quantity_sold,
+  revenue AS total_revenue, avg_selling_price, q30 AS quantity_sold_30_days,
+  revenue - units * cost_of_goods_usd::DOUBLE AS total_profit,
+  CASE WHEN revenue > 0 THEN round_even((revenue - units * cost_of_goods_usd::DOUBLE) / revenue * 100, 2)
+       ELSE profit_margin_pct::DOUBLE END AS actual_profit_margin_pct,
+  CASE WHEN units >= 1000 THEN 'High Performer' WHEN units >= 100 THEN 'Medium Performer'
+       WHEN units >= 10 THEN 'Low Performer' ELSE 'New/Inactive' END AS sales_performance_tier,
+  CASE WHEN profit_margin_pct >= 70 THEN 'High Margin' WHEN profit_margin_pct >= 50 THEN 'Medium Margin'
+       WHEN profit_margin_pct >= 30 THEN 'Low Margin' ELSE 'Unprofitable' END AS profitability_tier,
+  CASE WHEN q30 > units * 0.3 THEN 'Trending Up' WHEN q30 > units * 0.1 THEN 'Stable'
+       WHEN q30 > 0 THEN 'Declining' ELSE 'Inactive' END AS trend_status,
+  CASE WHEN b >= l AND b >= d THEN 'Breakfast' WHEN l >= d THEN 'Lunch' ELSE 'Dinner' END
+    AS peak_meal_period
+FROM j
+"""
+
+REFERENCE_SQL.update({
+    "stg_menu": CLEAN_MENU_SQL,
+    "stg_customer_loyalty": CLEAN_LOYALTY_SQL,
+    "int_customers_segmented": SEGMENTED_CUSTOMERS_SQL,
+    "int_menu_profitability": MENU_PROFITABILITY_SQL,
+})

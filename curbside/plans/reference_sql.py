@@ -522,3 +522,125 @@ REFERENCE_SQL.update({
     "int_customers_segmented": SEGMENTED_CUSTOMERS_SQL,
     "int_menu_profitability": MENU_PROFITABILITY_SQL,
 })
+
+# Country dimension: one current row per country.
+COUNTRY_DIMENSION_SQL = f"""
+WITH c AS ({CLEAN_COUNTRIES_SQL.replace("FROM c", ", _ingestion_timestamp AS ts FROM c")})
+SELECT country_sk, country_id, country_name, iso_currency, iso_country, region_name,
+  true AS is_active
+FROM c QUALIFY row_number() OVER (PARTITION BY country_id ORDER BY ts DESC, country_sk,
+  country_name, iso_currency, iso_country, region_name) = 1
+"""
+
+# City dimension: one current row per city, with its country's key and a time-zone label.
+CITY_DIMENSION_SQL = f"""
+WITH c AS ({CLEAN_COUNTRIES_SQL.replace("FROM c", ", _ingestion_timestamp AS ts FROM c")}),
+k AS (
+  SELECT md5(CAST(city_id AS VARCHAR)) AS city_sk, city_id, city_name, country_sk, population,
+    CASE iso_country WHEN 'US' THEN 'America/New_York' WHEN 'CA' THEN 'America/Toronto'
+      WHEN 'GB' THEN 'Europe/London' WHEN 'FR' THEN 'Europe/Paris' WHEN 'DE' THEN 'Europe/Berlin'
+      WHEN 'JP' THEN 'Asia/Tokyo' WHEN 'AU' THEN 'Australia/Sydney' ELSE 'UTC' END AS timezone,
+    true AS is_active, ts
+  FROM c WHERE city_id IS NOT NULL
+)
+SELECT * EXCLUDE (ts) FROM k QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY ts DESC,
+  city_sk, city_name NULLS LAST, country_sk, population NULLS LAST, timezone) = 1
+"""
+
+# Location dimension with business potential score.
+LOCATION_DIMENSION_SQL = f"""
+WITH l AS ({CLEAN_LOCATIONS_SQL.replace("FROM raw_location", ", _ingestion_timestamp AS ts FROM raw_location")}),
+k AS (
+  SELECT md5(CAST(location_id AS VARCHAR)) AS location_sk, location_id, placekey, location_name,
+    city_name, region_name, country_name, iso_country_code, location_type, estimated_foot_traffic,
+    NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude,
+    CASE WHEN location_type = 'Downtown' AND estimated_foot_traffic = 'High' THEN 95
+         WHEN location_type = 'Business District' AND estimated_foot_traffic = 'High' THEN 90
+         WHEN location_type = 'University' AND estimated_foot_traffic = 'Medium' THEN 85
+         WHEN location_type = 'Market' AND estimated_foot_traffic = 'Medium' THEN 80
+         WHEN location_type = 'Park' AND estimated_foot_traffic = 'Medium' THEN 75
+         WHEN location_type = 'Event' THEN 70 ELSE 60 END AS business_potential_score,
+    true AS is_active, ts
+  FROM l
+)
+SELECT * EXCLUDE (ts) FROM k QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY ts DESC,
+  location_sk, placekey NULLS LAST, location_name, city_name NULLS LAST, region_name NULLS LAST,
+  country_name NULLS LAST, iso_country_code NULLS LAST, location_type, estimated_foot_traffic) = 1
+"""
+
+# Franchise dimension with profile completeness.
+FRANCHISE_DIMENSION_SQL = f"""
+WITH f AS ({CLEAN_FRANCHISES_SQL.replace("FROM raw_franchise", ", _ingestion_timestamp AS ts FROM raw_franchise")}),
+k AS (
+  SELECT md5(CAST(franchise_id AS VARCHAR)) AS franchise_sk, franchise_id, franchise_owner_name,
+    city_name, country_name, email, phone_number, has_complete_name, has_valid_email,
+    CASE WHEN has_complete_name AND has_valid_email THEN 'Complete Profile'
+         WHEN has_complete_name THEN 'Basic Profile' ELSE 'Incomplete Profile' END
+      AS profile_completeness,
+    true AS is_active, ts, first_name, last_name
+  FROM f
+)
+SELECT * EXCLUDE (ts, first_name, last_name) FROM k QUALIFY row_number() OVER (
+  PARTITION BY franchise_id ORDER BY ts DESC, franchise_sk, franchise_owner_name,
+  city_name NULLS LAST, country_name NULLS LAST, email NULLS LAST, phone_number NULLS LAST,
+  has_complete_name, has_valid_email, profile_completeness, first_name NULLS LAST,
+  last_name NULLS LAST) = 1
+"""
+
+# Customer dimension with value tier and communication preference.
+CUSTOMER_DIMENSION_SQL = f"""
+WITH s AS ({SEGMENTED_CUSTOMERS_SQL}),
+c AS ({CLEAN_LOYALTY_SQL.replace("FROM raw_customer_loyalty", ", _ingestion_timestamp AS ts FROM raw_customer_loyalty")}),
+k AS (
+  SELECT DISTINCT md5(CAST(c.customer_id AS VARCHAR)) AS customer_sk, c.customer_id,
+    c.customer_name, c.email, c.age, c.age_group, s.customer_segment, s.digital_engagement_level,
+    s.price_sensitivity, s.estimated_lifetime_value, s.is_active_customer,
+    CASE WHEN s.estimated_lifetime_value >= 500 THEN 'High Value'
+         WHEN s.estimated_lifetime_value >= 200 THEN 'Medium Value'
+         WHEN s.estimated_lifetime_value >= 50 THEN 'Low Value' ELSE 'Minimal Value' END
+      AS customer_value_tier,
+    CASE s.digital_engagement_level WHEN 'Digital Native' THEN 'Digital Only'
+      WHEN 'Digital Friendly' THEN 'Digital Preferred' WHEN 'Mixed Channel' THEN 'Multi-Channel'
+      WHEN 'Traditional' THEN 'Traditional Preferred' END AS communication_preference,
+    true AS is_active, c.ts
+  FROM c JOIN (SELECT DISTINCT * FROM s) s
+    ON c.customer_id = s.customer_id AND c.customer_name = s.customer_name
+    AND c.days_since_signup IS NOT DISTINCT FROM s.days_since_signup
+)
+SELECT * EXCLUDE (ts) FROM k QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY ts DESC,
+  customer_sk, customer_name, email NULLS LAST, age NULLS LAST, age_group, customer_segment,
+  digital_engagement_level, price_sensitivity, estimated_lifetime_value, is_active_customer) = 1
+"""
+
+# Menu item dimension with menu-engineering class and dietary score.
+MENU_ITEM_DIMENSION_SQL = f"""
+WITH p AS ({MENU_PROFITABILITY_SQL}),
+m AS ({CLEAN_MENU_SQL.replace("FROM m", ", _ingestion_timestamp AS ts FROM m")}),
+flags AS (
+  SELECT * FROM m WHERE has_valid_pricing QUALIFY row_number() OVER (
+    PARTITION BY menu_item_id ORDER BY ts DESC, menu_id NULLS LAST, menu_type_id NULLS LAST,
+    menu_type_name NULLS LAST, truck_brand_name NULLS LAST, menu_item_name, item_category NULLS LAST,
+    cost_of_goods_usd, sale_price_usd) = 1
+)
+SELECT md5(CAST(p.menu_item_id AS VARCHAR)) AS menu_item_sk, p.menu_item_id, p.menu_item_name,
+  p.truck_brand_name, p.item_category, p.cost_of_goods_usd, p.sale_price_usd, p.profit_margin_pct,
+  f.is_vegetarian, f.is_vegan, f.is_gluten_free, p.sales_performance_tier, p.profitability_tier,
+  p.trend_status, p.peak_meal_period,
+  CASE WHEN p.profit_margin_pct >= 60 AND p.sales_performance_tier = 'High Performer' THEN 'Star'
+       WHEN p.profit_margin_pct >= 60 AND p.sales_performance_tier IN ('Medium Performer', 'Low Performer') THEN 'Cash Cow'
+       WHEN p.profit_margin_pct < 40 AND p.sales_performance_tier = 'High Performer' THEN 'Loss Leader'
+       WHEN p.profit_margin_pct < 40 AND p.sales_performance_tier IN ('Low Performer', 'New/Inactive') THEN 'Dog'
+       ELSE 'Question Mark' END AS menu_matrix_classification,
+  (f.is_vegetarian::INT + f.is_vegan::INT + f.is_gluten_free::INT) AS dietary_options_score,
+  true AS is_active
+FROM p JOIN flags f USING (menu_item_id)
+"""
+
+REFERENCE_SQL.update({
+    "dim_country": COUNTRY_DIMENSION_SQL,
+    "dim_city": CITY_DIMENSION_SQL,
+    "dim_location": LOCATION_DIMENSION_SQL,
+    "dim_franchise": FRANCHISE_DIMENSION_SQL,
+    "dim_customer": CUSTOMER_DIMENSION_SQL,
+    "dim_menu_item": MENU_ITEM_DIMENSION_SQL,
+})

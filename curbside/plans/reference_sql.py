@@ -644,3 +644,69 @@ REFERENCE_SQL.update({
     "dim_customer": CUSTOMER_DIMENSION_SQL,
     "dim_menu_item": MENU_ITEM_DIMENSION_SQL,
 })
+
+# Order fact: dimension keys by natural id, '-1' without a dimension row.
+ORDER_FACT_SQL = f"""
+WITH e AS ({ENRICHED_ORDERS_SQL}),
+t AS (SELECT DISTINCT truck_id FROM raw_truck WHERE truck_id IS NOT NULL),
+l AS (SELECT DISTINCT location_id FROM ({CLEAN_LOCATIONS_SQL}) x),
+c AS (SELECT DISTINCT customer_id FROM raw_customer_loyalty WHERE customer_id IS NOT NULL)
+SELECT md5(CAST(e.order_id AS VARCHAR)) AS order_sk, e.order_id,
+  CASE WHEN t.truck_id IS NOT NULL THEN md5(CAST(e.truck_id AS VARCHAR)) ELSE '-1' END AS truck_sk,
+  CASE WHEN l.location_id IS NOT NULL THEN md5(CAST(e.location_id AS VARCHAR)) ELSE '-1' END
+    AS location_sk,
+  CASE WHEN c.customer_id IS NOT NULL THEN md5(CAST(e.customer_id AS VARCHAR)) ELSE '-1' END
+    AS customer_sk,
+  CAST(e.order_timestamp AS DATE) AS order_date, e.order_channel, e.meal_period, e.order_total,
+  e.total_cost_of_goods, e.order_profit, e.order_profit_margin_pct, e.processing_time_minutes,
+  e.line_item_count, e.total_items_ordered, e.order_size_category, e.service_speed_category,
+  e.revenue_category, e.categories_ordered
+FROM e LEFT JOIN t ON e.truck_id = t.truck_id LEFT JOIN l ON e.location_id = l.location_id
+  LEFT JOIN c ON e.customer_id = c.customer_id
+"""
+
+# Line fact: current valid lines with order and item keys, cost and profit.
+LINE_FACT_SQL = f"""
+WITH lin AS ({CLEAN_ORDER_LINES_SQL.replace("FROM d", ", _ingestion_timestamp AS ts FROM d")}),
+cur_l AS (
+  SELECT * FROM lin WHERE is_valid_line_item QUALIFY row_number() OVER (
+    PARTITION BY order_detail_id ORDER BY ts DESC, order_id, menu_item_id,
+    discount_id NULLS LAST, line_number NULLS LAST, quantity, unit_price, line_total,
+    line_discount_amount) = 1
+),
+o AS (SELECT DISTINCT order_id FROM ({CLEAN_ORDER_HEADERS_SQL}) h),
+i AS ({MENU_ITEM_DIMENSION_SQL}),
+j AS (
+  SELECT l.*, o.order_id IS NOT NULL AS has_order, i.menu_item_sk,
+    coalesce(i.cost_of_goods_usd, 0) AS cost, i.item_category, i.truck_brand_name,
+    coalesce(i.is_vegetarian, false) AS is_vegetarian, coalesce(i.is_vegan, false) AS is_vegan,
+    coalesce(i.is_gluten_free, false) AS is_gluten_free,
+    (l.quantity * coalesce(i.cost_of_goods_usd, 0))::DECIMAL(22,2) AS line_cost_of_goods
+  FROM cur_l l LEFT JOIN o ON l.order_id = o.order_id LEFT JOIN i ON l.menu_item_id = i.menu_item_id
+)
+SELECT md5(CAST(order_detail_id AS VARCHAR)) AS order_detail_sk, order_detail_id,
+  CASE WHEN has_order THEN md5(CAST(order_id AS VARCHAR)) ELSE '-1' END AS order_sk,
+  coalesce(menu_item_sk, '-1') AS menu_item_sk, quantity, unit_price, line_total, net_line_total,
+  line_cost_of_goods, (net_line_total - line_cost_of_goods)::DECIMAL(24,4) AS line_profit,
+  CASE WHEN net_line_total > 0 THEN ((CAST((net_line_total - line_cost_of_goods) * 10000 AS HUGEINT)
+      * 10000 // CAST(net_line_total * 10000 AS HUGEINT)) * 0.01)::DECIMAL(38,4)
+    ELSE 0::DECIMAL(38,4) END AS line_profit_margin_pct,
+  item_category, truck_brand_name, is_vegetarian, is_vegan, is_gluten_free
+FROM j
+"""
+
+# Orders whose fact profit differs from the sum of their line-fact profits.
+FACT_RECONCILIATION_SQL = f"""
+WITH f AS ({ORDER_FACT_SQL}),
+l AS (SELECT order_sk, sum(line_profit) AS lp FROM ({LINE_FACT_SQL}) x GROUP BY order_sk)
+SELECT f.order_sk, f.order_id, f.order_profit, coalesce(l.lp, 0)::DECIMAL(34,4) AS lines_profit,
+  (f.order_profit - coalesce(l.lp, 0))::DECIMAL(35,4) AS difference
+FROM f LEFT JOIN l USING (order_sk)
+WHERE f.order_profit <> coalesce(l.lp, 0)
+"""
+
+REFERENCE_SQL.update({
+    "fact_order": ORDER_FACT_SQL,
+    "fact_order_detail": LINE_FACT_SQL,
+    "fact_reconciliation": FACT_RECONCILIATION_SQL,
+})

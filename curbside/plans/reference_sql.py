@@ -710,3 +710,316 @@ REFERENCE_SQL.update({
     "fact_order_detail": LINE_FACT_SQL,
     "fact_reconciliation": FACT_RECONCILIATION_SQL,
 })
+
+_E = f"({ENRICHED_ORDERS_SQL})"
+
+# Trailing seven-day revenue and orders per truck and selling day.
+ROLLING_TRUCK_REVENUE_SQL = f"""
+WITH d AS (
+  SELECT truck_id, CAST(order_timestamp AS DATE) AS order_date, sum(order_total) AS rev,
+    count(*) AS n
+  FROM {_E} e WHERE truck_id IS NOT NULL GROUP BY ALL
+)
+SELECT a.truck_id, a.order_date, a.rev::DECIMAL(20,2) AS day_revenue,
+  sum(b.rev)::DECIMAL(20,2) AS revenue_7d, sum(b.n) AS orders_7d
+FROM d a JOIN d b ON a.truck_id = b.truck_id
+  AND b.order_date BETWEEN a.order_date - INTERVAL 6 DAY AND a.order_date
+GROUP BY a.truck_id, a.order_date, a.rev
+"""
+
+# Selling days, span, orders per day, locations and shifts per truck of the dimension.
+TRUCK_UTILIZATION_SQL = f"""
+WITH o AS (
+  SELECT truck_id, count(DISTINCT CAST(order_timestamp AS DATE)) AS active_days,
+    min(CAST(order_timestamp AS DATE)) AS first_order_date,
+    max(CAST(order_timestamp AS DATE)) AS last_order_date, count(*) AS orders,
+    count(DISTINCT location_id) AS locations
+  FROM {_E} e GROUP BY truck_id
+),
+s AS (
+  SELECT h.truck_id, count(DISTINCT h.shift_id) AS shifts
+  FROM ({CLEAN_ORDER_HEADERS_SQL.replace("FROM h", ", _ingestion_timestamp AS ts FROM h")}) h
+  JOIN {_E} e ON h.order_id = e.order_id AND h.truck_id = e.truck_id
+  WHERE h.ts = (SELECT max(_ingestion_timestamp) FROM raw_order_header r WHERE r.order_id = h.order_id
+    AND r.truck_id IS NOT NULL AND r.order_ts IS NOT NULL AND coalesce(r.order_total, 0) > 0)
+  GROUP BY h.truck_id
+),
+t AS (SELECT DISTINCT truck_id FROM raw_truck WHERE truck_id IS NOT NULL)
+SELECT t.truck_id, coalesce(o.active_days, 0) AS active_days, o.first_order_date,
+  o.last_order_date, coalesce(o.orders, 0) AS orders,
+  coalesce(o.orders::DOUBLE / o.active_days, 0.0) AS orders_per_active_day,
+  coalesce(o.locations, 0) AS locations, coalesce(s.shifts, 0) AS shifts
+FROM t LEFT JOIN o USING (truck_id) LEFT JOIN s USING (truck_id)
+"""
+
+# Discounted versus full-price orders by month.
+DISCOUNT_EFFECT_SQL = f"""
+SELECT date_trunc('month', order_timestamp)::DATE AS month, discount_percentage > 0 AS discounted,
+  count(*) AS orders, sum(order_total)::DOUBLE / count(*) AS avg_order_total,
+  avg(total_items_ordered::DOUBLE) AS avg_items,
+  sum(order_profit_margin_pct)::DOUBLE / count(*) AS avg_margin_pct
+FROM {_E} e GROUP BY ALL
+"""
+
+# Orders and average ticket by weekday and hour, with share of all orders.
+HOURLY_DEMAND_SQL = f"""
+SELECT order_day_of_week, order_hour, count(*) AS orders,
+  sum(order_total)::DOUBLE / count(*) AS avg_order_total,
+  count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM ({ENRICHED_ORDERS_SQL.replace("h.meal_period, h.order_total", "h.meal_period, h.order_day_of_week, h.order_hour, h.order_total")}) e
+GROUP BY 1, 2
+"""
+
+# Monthly orders, revenue and order share per channel.
+CHANNEL_MIX_SQL = f"""
+SELECT date_trunc('month', order_timestamp)::DATE AS month, order_channel, count(*) AS orders,
+  sum(order_total)::DECIMAL(20,2) AS revenue,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY date_trunc('month', order_timestamp)::DATE)
+    AS order_share
+FROM {_E} e GROUP BY 1, 2
+"""
+
+# Monthly lines, units, revenue and profit per brand from the line fact.
+BRAND_MONTHLY_SQL = f"""
+SELECT l.truck_brand_name, date_trunc('month', f.order_date)::DATE AS month, count(*) AS lines,
+  sum(l.quantity) AS units, sum(l.net_line_total)::DECIMAL(38,4) AS revenue,
+  sum(l.line_profit)::DECIMAL(38,4) AS profit
+FROM ({LINE_FACT_SQL}) l JOIN ({ORDER_FACT_SQL}) f USING (order_sk)
+GROUP BY ALL
+"""
+
+# Revenue against the same month a year earlier, per brand.
+BRAND_GROWTH_SQL = f"""
+WITH b AS ({BRAND_MONTHLY_SQL})
+SELECT a.truck_brand_name, a.month, a.revenue, p.revenue AS prior_revenue,
+  CASE WHEN p.revenue <> 0 THEN (a.revenue - p.revenue)::DOUBLE / p.revenue::DOUBLE * 100 END
+    AS growth_pct
+FROM b a JOIN b p ON a.truck_brand_name IS NOT DISTINCT FROM p.truck_brand_name
+  AND p.month = a.month - INTERVAL 12 MONTH
+"""
+
+# Menu-engineering classes per brand.
+MENU_ENGINEERING_SQL = f"""
+SELECT d.truck_brand_name, d.menu_matrix_classification, count(*) AS items,
+  sum(p.total_quantity_sold) AS units, sum(p.total_revenue) AS revenue,
+  sum(d.profit_margin_pct)::DOUBLE / count(*) AS avg_margin
+FROM ({MENU_ITEM_DIMENSION_SQL}) d JOIN ({MENU_PROFITABILITY_SQL}) p USING (menu_item_id)
+GROUP BY ALL
+"""
+
+# Customers and lifetime value per segment and value tier.
+SEGMENT_VALUE_SQL = f"""
+SELECT customer_segment, customer_value_tier, count(*) AS customers,
+  avg(estimated_lifetime_value) AS avg_lifetime_value,
+  sum(estimated_lifetime_value) AS total_lifetime_value,
+  count(*) FILTER (WHERE is_active_customer)::DOUBLE / count(*) AS active_share
+FROM ({CUSTOMER_DIMENSION_SQL}) c GROUP BY ALL
+"""
+
+# Trucks, orders, revenue and profit per franchise owner.
+FRANCHISE_PERFORMANCE_SQL = f"""
+WITH t AS (SELECT truck_sk, franchise_sk FROM ({TRUCK_DIMENSION_SQL}) x WHERE franchise_sk IS NOT NULL),
+f AS (SELECT franchise_sk, franchise_owner_name FROM ({FRANCHISE_DIMENSION_SQL}) y),
+o AS (SELECT truck_sk, count(*) AS n, sum(order_total) AS rev, sum(order_profit) AS prof
+      FROM ({ORDER_FACT_SQL}) z GROUP BY truck_sk)
+SELECT f.franchise_sk, f.franchise_owner_name, count(DISTINCT t.truck_sk) AS trucks,
+  coalesce(sum(o.n), 0) AS orders, coalesce(sum(o.rev), 0)::DECIMAL(20,2) AS revenue,
+  coalesce(sum(o.prof), 0)::DECIMAL(38,4) AS profit
+FROM t JOIN f USING (franchise_sk) LEFT JOIN o USING (truck_sk)
+GROUP BY ALL
+"""
+
+# Quarterly orders, revenue and loyalty share per selling country.
+COUNTRY_QUARTERLY_SQL = f"""
+SELECT l.country_name, (year(e.order_timestamp) * 10 + quarter(e.order_timestamp))::INTEGER AS quarter,
+  count(*) AS orders, sum(e.order_total)::DECIMAL(20,2) AS revenue,
+  count(e.customer_id)::DOUBLE / count(*) AS loyalty_share
+FROM {_E} e LEFT JOIN ({LOCATION_DIMENSION_SQL}) l ON e.location_id = l.location_id
+GROUP BY ALL
+"""
+
+# Service minutes per location and meal period: count, lower median, slow share.
+SERVICE_SPEED_SQL = f"""
+WITH r AS (
+  SELECT location_id, meal_period, processing_time_minutes AS m, service_speed_category AS s,
+    row_number() OVER (PARTITION BY location_id, meal_period ORDER BY processing_time_minutes) AS k,
+    count(*) OVER (PARTITION BY location_id, meal_period) AS n
+  FROM {_E} e WHERE processing_time_minutes IS NOT NULL
+)
+SELECT location_id, meal_period, count(*) AS timed_orders,
+  max(m) FILTER (WHERE k = (n + 1) // 2) AS median_minutes,
+  count(*) FILTER (WHERE s IN ('Slow', 'Very Slow'))::DOUBLE / count(*) AS slow_share,
+  count(*) FILTER (WHERE m < 0) AS negative_minutes
+FROM r GROUP BY ALL
+"""
+
+# Five highest-revenue locations per city.
+TOP_LOCATIONS_SQL = f"""
+WITH r AS (
+  SELECT location_id, count(*) AS orders, sum(order_total) AS revenue FROM {_E} e
+  WHERE location_id IS NOT NULL GROUP BY location_id
+)
+SELECT d.city_name, row_number() OVER (PARTITION BY d.city_name ORDER BY r.revenue DESC, r.location_id)
+    AS revenue_rank, r.location_id, d.location_name, d.location_type, r.orders,
+  r.revenue::DECIMAL(20,2) AS revenue
+FROM r JOIN ({LOCATION_DIMENSION_SQL}) d USING (location_id)
+QUALIFY revenue_rank <= 5
+"""
+
+# Ten biggest-spending customers per customer country.
+TOP_CUSTOMERS_SQL = f"""
+WITH c AS (
+  SELECT customer_id, customer_name, customer_segment, country_name FROM ({CUSTOMER_DIMENSION_SQL.replace(
+    "c.customer_name, c.email,", "c.customer_name, c.country_name, c.email,")}) x
+)
+SELECT c.country_name, row_number() OVER (PARTITION BY c.country_name ORDER BY h.total_spent DESC,
+    c.customer_id) AS spend_rank, c.customer_id, c.customer_name, h.total_orders, h.total_spent,
+  c.customer_segment
+FROM c JOIN ({CUSTOMER_HISTORY_SQL}) h USING (customer_id)
+QUALIFY spend_rank <= 10
+"""
+
+# Valuable customers now At Risk or Churned.
+LAPSED_CUSTOMERS_SQL = f"""
+SELECT c.customer_id, c.customer_name, c.email, c.customer_segment, h.total_orders, h.total_spent,
+  h.days_since_last_order, c.estimated_lifetime_value
+FROM ({CUSTOMER_DIMENSION_SQL}) c JOIN ({CUSTOMER_HISTORY_SQL}) h USING (customer_id)
+WHERE c.customer_segment IN ('At Risk', 'Churned') AND h.total_spent >= 50
+"""
+
+# Lines per item charged off list or inconsistently.
+PRICE_CONSISTENCY_SQL = f"""
+WITH lin AS ({CLEAN_ORDER_LINES_SQL.replace("FROM d", ", _ingestion_timestamp AS ts FROM d")}),
+cur_l AS (
+  SELECT * FROM lin QUALIFY row_number() OVER (
+    PARTITION BY order_detail_id ORDER BY ts DESC, order_id, menu_item_id,
+    discount_id NULLS LAST, line_number NULLS LAST, quantity, unit_price, line_total,
+    line_discount_amount, calculated_unit_price, line_discount_percentage,
+    net_line_total NULLS LAST, is_valid_line_item, price_quantity_consistent) = 1
+),
+m AS ({CLEAN_MENU_SQL.replace("FROM m", ", _ingestion_timestamp AS ts FROM m")}),
+cur_m AS (
+  SELECT * FROM m QUALIFY row_number() OVER (
+    PARTITION BY menu_item_id ORDER BY ts DESC, menu_id NULLS LAST, menu_type_id NULLS LAST,
+    menu_type_name NULLS LAST, truck_brand_name NULLS LAST, menu_item_name, item_category NULLS LAST,
+    cost_of_goods_usd, sale_price_usd) = 1
+)
+SELECT l.menu_item_id, m.sale_price_usd AS list_price, count(*) AS lines,
+  count(*) FILTER (WHERE l.unit_price IS DISTINCT FROM m.sale_price_usd) AS off_list_price,
+  count(*) FILTER (WHERE NOT l.price_quantity_consistent) AS inconsistent
+FROM cur_l l JOIN cur_m m USING (menu_item_id) GROUP BY ALL
+"""
+
+# Orders served more than three standard deviations slower than their truck's mean.
+SERVICE_ANOMALIES_SQL = f"""
+WITH o AS (
+  SELECT order_id, truck_id, processing_time_minutes AS m FROM {_E} e
+  WHERE truck_id IS NOT NULL AND processing_time_minutes IS NOT NULL
+),
+s AS (SELECT truck_id, avg(m::DOUBLE) AS mu, stddev_pop(m::DOUBLE) AS sd FROM o GROUP BY truck_id)
+SELECT o.order_id, o.truck_id, o.m AS processing_time_minutes, s.mu AS truck_mean,
+  s.sd AS truck_stddev, (o.m - s.mu) / s.sd AS z
+FROM o JOIN s USING (truck_id) WHERE s.sd > 0 AND o.m > s.mu + 3 * s.sd
+"""
+
+# Monthly retention of first-order-month cohorts.
+COHORT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_timestamp)::DATE AS month
+  FROM {_E} e WHERE customer_id IS NOT NULL
+),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, date_diff('month', c.cohort_month, a.month)::INTEGER AS months_since,
+  z.cohort_size, count(*) AS active_customers, count(*)::DOUBLE / z.cohort_size AS retention
+FROM a JOIN c USING (customer_id) JOIN z USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
+# RFM quintile scores.
+RFM_SCORES_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SQL}),
+n AS (SELECT count(*) AS n FROM h),
+p AS (
+  SELECT customer_id,
+    row_number() OVER (ORDER BY days_since_last_order, customer_id) AS pr,
+    row_number() OVER (ORDER BY total_orders DESC, customer_id) AS pf,
+    row_number() OVER (ORDER BY total_spent DESC, customer_id) AS pm
+  FROM h
+),
+s AS (
+  SELECT customer_id, (5 - (5 * (pr - 1)) // n)::INTEGER AS r_score,
+    (5 - (5 * (pf - 1)) // n)::INTEGER AS f_score, (5 - (5 * (pm - 1)) // n)::INTEGER AS m_score
+  FROM p, n
+)
+SELECT customer_id, r_score, f_score, m_score,
+  r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_cell,
+  r_score + f_score + m_score AS rfm_total
+FROM s
+"""
+
+# Current orders whose header amount disagrees with their current lines.
+ORDER_TOTAL_RECONCILIATION_SQL = f"""
+WITH hdr AS ({CLEAN_ORDER_HEADERS_SQL.replace("FROM h", ", _ingestion_timestamp AS ts FROM h")}),
+cur_h AS (
+  SELECT * FROM hdr QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY ts DESC, truck_id, location_id NULLS LAST,
+    customer_id NULLS LAST, discount_id NULLS LAST, shift_id NULLS LAST,
+    shift_start_time NULLS LAST, shift_end_time NULLS LAST, order_channel, order_timestamp,
+    served_timestamp NULLS LAST) = 1
+),
+lin AS ({CLEAN_ORDER_LINES_SQL.replace("FROM d", ", _ingestion_timestamp AS ts FROM d")}),
+cur_l AS (
+  SELECT * FROM lin QUALIFY row_number() OVER (
+    PARTITION BY order_detail_id ORDER BY ts DESC, order_id, menu_item_id,
+    discount_id NULLS LAST, line_number NULLS LAST, quantity, unit_price, line_total,
+    line_discount_amount, calculated_unit_price, line_discount_percentage,
+    net_line_total NULLS LAST, is_valid_line_item, price_quantity_consistent) = 1
+),
+l AS (SELECT order_id, sum(line_total) AS amt, count(*) AS n FROM cur_l GROUP BY order_id)
+SELECT h.order_id, h.order_amount AS header_amount, coalesce(l.amt, 0)::DECIMAL(20,2) AS lines_amount,
+  (h.order_amount - coalesce(l.amt, 0))::DECIMAL(21,2) AS difference, coalesce(l.n, 0) AS line_count
+FROM cur_h h LEFT JOIN l USING (order_id)
+WHERE abs(h.order_amount - coalesce(l.amt, 0)) > 0.01
+"""
+
+# Visits: orders at most 120 minutes after the previous one share a visit.
+VISIT_SESSIONS_SQL = f"""
+WITH o AS (
+  SELECT customer_id, order_id, truck_id, order_total, order_timestamp AS ts FROM {_E} e
+  WHERE customer_id IS NOT NULL
+),
+f AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+      OR date_diff('second', lag(ts) OVER w, ts) > 7200 THEN 1 ELSE 0 END AS new_visit
+  FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY ts, order_id)
+),
+v AS (SELECT *, sum(new_visit) OVER (PARTITION BY customer_id ORDER BY ts, order_id) AS visit FROM f)
+SELECT customer_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS orders,
+  sum(order_total)::DECIMAL(20,2) AS spend, count(DISTINCT truck_id) AS trucks
+FROM v GROUP BY customer_id, visit
+"""
+
+REFERENCE_SQL.update({
+    "rolling_7day_revenue_by_truck": ROLLING_TRUCK_REVENUE_SQL,
+    "truck_utilization": TRUCK_UTILIZATION_SQL,
+    "discount_effectiveness": DISCOUNT_EFFECT_SQL,
+    "hourly_demand_profile": HOURLY_DEMAND_SQL,
+    "channel_mix_by_month": CHANNEL_MIX_SQL,
+    "brand_monthly_sales": BRAND_MONTHLY_SQL,
+    "brand_yoy_growth": BRAND_GROWTH_SQL,
+    "menu_engineering_summary": MENU_ENGINEERING_SQL,
+    "segment_value_summary": SEGMENT_VALUE_SQL,
+    "franchise_performance": FRANCHISE_PERFORMANCE_SQL,
+    "country_quarterly_sales": COUNTRY_QUARTERLY_SQL,
+    "service_speed_by_location": SERVICE_SPEED_SQL,
+    "top_locations_by_revenue": TOP_LOCATIONS_SQL,
+    "top_customers_by_country": TOP_CUSTOMERS_SQL,
+    "lapsed_high_value_customers": LAPSED_CUSTOMERS_SQL,
+    "price_consistency_by_item": PRICE_CONSISTENCY_SQL,
+    "service_time_anomalies": SERVICE_ANOMALIES_SQL,
+    "customer_cohort_retention": COHORT_RETENTION_SQL,
+    "rfm_quintile_scores": RFM_SCORES_SQL,
+    "order_total_reconciliation": ORDER_TOTAL_RECONCILIATION_SQL,
+    "customer_visit_sessions": VISIT_SESSIONS_SQL,
+})

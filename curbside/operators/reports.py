@@ -51,17 +51,30 @@ def rolling_7day_revenue_by_truck(orders: DataFrame) -> DataFrame:
     )
 
 
-def truck_utilization(trucks: DataFrame, orders: DataFrame) -> DataFrame:
-    """Selling days, span, orders per day, locations and shifts for every truck."""
+def truck_utilization(trucks: DataFrame, orders: DataFrame, staged_headers: DataFrame) -> DataFrame:
+    """Selling days, span, orders per day, locations and shifts for every truck.
+
+    Shifts count the distinct shift ids of every staged header row behind
+    the truck's current orders, so a re-delivered version with another shift
+    counts too.
+    """
     per_truck = orders.where(F.col("truck_id").isNotNull()).groupBy("truck_id").agg(
         F.count_distinct(F.to_date("order_timestamp")).alias("active_days"),
         F.min(F.to_date("order_timestamp")).alias("first_order_date"),
         F.max(F.to_date("order_timestamp")).alias("last_order_date"),
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("location_id").alias("locations"),
-        F.count_distinct("shift_id").alias("shifts"),
     )
-    joined = trucks.select("truck_id").join(per_truck, "truck_id", "left")
+    owners = orders.where(F.col("truck_id").isNotNull()).select("order_id", "truck_id")
+    shifts = (
+        staged_headers.select("order_id", "shift_id").where(F.col("shift_id").isNotNull())
+        .join(owners, "order_id", "inner")
+        .groupBy("truck_id")
+        .agg(F.count_distinct("shift_id").alias("shifts"))
+    )
+    joined = trucks.select("truck_id").join(per_truck, "truck_id", "left").join(
+        shifts, "truck_id", "left"
+    )
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "truck_id",

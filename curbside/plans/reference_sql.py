@@ -737,12 +737,9 @@ WITH o AS (
   FROM {_E} e GROUP BY truck_id
 ),
 s AS (
-  SELECT h.truck_id, count(DISTINCT h.shift_id) AS shifts
-  FROM ({CLEAN_ORDER_HEADERS_SQL.replace("FROM h", ", _ingestion_timestamp AS ts FROM h")}) h
-  JOIN {_E} e ON h.order_id = e.order_id AND h.truck_id = e.truck_id
-  WHERE h.ts = (SELECT max(_ingestion_timestamp) FROM raw_order_header r WHERE r.order_id = h.order_id
-    AND r.truck_id IS NOT NULL AND r.order_ts IS NOT NULL AND coalesce(r.order_total, 0) > 0)
-  GROUP BY h.truck_id
+  SELECT e.truck_id, count(DISTINCT h.shift_id) AS shifts
+  FROM ({CLEAN_ORDER_HEADERS_SQL}) h JOIN {_E} e ON h.order_id = e.order_id
+  GROUP BY e.truck_id
 ),
 t AS (SELECT DISTINCT truck_id FROM raw_truck WHERE truck_id IS NOT NULL)
 SELECT t.truck_id, coalesce(o.active_days, 0) AS active_days, o.first_order_date,

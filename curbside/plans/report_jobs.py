@@ -29,7 +29,7 @@ def rolling_7day_revenue_by_truck(spark: SparkSession, root: str) -> DataFrame:
 def truck_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Selling days, orders per day, locations and shifts per truck."""
     wh = _wh(spark, root)
-    return R.truck_utilization(wh["dim_truck"], wh["int_orders_enriched"])
+    return R.truck_utilization(wh["dim_truck"], wh["int_orders_enriched"], wh["stg_order_headers"])
 
 
 def discount_effectiveness(spark: SparkSession, root: str) -> DataFrame:

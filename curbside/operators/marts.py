@@ -307,6 +307,22 @@ def _key_presence(dim: DataFrame, natural: str, sk_name: str) -> DataFrame:
     return dim.select(F.col(natural), F.col(natural.replace("_id", "_sk")).alias(sk_name))
 
 
+def key_lookup(staged: DataFrame, natural: str) -> DataFrame:
+    """Distinct ids of a staged entity with their surrogate key (a dimension's key set)."""
+    return (
+        staged.select(natural).where(F.col(natural).isNotNull()).distinct()
+        .withColumn(natural.replace("_id", "_sk"), surrogate_key(natural))
+    )
+
+
+def menu_item_lookup(current_valid_menu: DataFrame) -> DataFrame:
+    """Menu-item key, cost, labels and diet flags from the current validly priced rows."""
+    return current_valid_menu.select(
+        surrogate_key("menu_item_id").alias("menu_item_sk"), "menu_item_id", "cost_of_goods_usd",
+        "item_category", "truck_brand_name", "is_vegetarian", "is_vegan", "is_gluten_free",
+    )
+
+
 def fact_order(
     orders_enriched: DataFrame,
     dim_truck_df: DataFrame,

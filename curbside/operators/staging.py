@@ -417,7 +417,7 @@ def clean_order_headers(raw_order_header: DataFrame) -> DataFrame:
     )
 
 
-def header_rejected(raw_order_header: DataFrame | None = None) -> Column:
+def header_rejected() -> Column:
     """Raw header rows the staging filter drops: missing keys or no positive total."""
     return ~(
         F.col("order_id").isNotNull()
@@ -436,6 +436,15 @@ def stg_order_headers(raw_order_header: DataFrame) -> DataFrame:
     return clean_order_headers(raw_order_header.where(~header_rejected()))
 
 
+def line_kept() -> Column:
+    """Raw line rows the staging filter keeps: line, order and item ids present."""
+    return (
+        F.col("order_detail_id").isNotNull()
+        & F.col("order_id").isNotNull()
+        & F.col("menu_item_id").isNotNull()
+    )
+
+
 STG_ORDER_DETAIL_COLUMNS = [
     "order_detail_id", "order_id", "menu_item_id", "discount_id", "line_number", "quantity",
     "unit_price", "line_total", "line_discount_amount", "calculated_unit_price",
@@ -455,11 +464,7 @@ def stg_order_details(raw_order_detail: DataFrame) -> DataFrame:
     clamped = (
         F.when(q_raw.between(1, 99), q_raw).when(q_raw > 99, F.lit(99)).otherwise(F.lit(1))
     )
-    first = raw_order_detail.where(
-        F.col("order_detail_id").isNotNull()
-        & F.col("order_id").isNotNull()
-        & F.col("menu_item_id").isNotNull()
-    ).select(
+    first = raw_order_detail.where(line_kept()).select(
         "order_detail_id",
         "order_id",
         "menu_item_id",

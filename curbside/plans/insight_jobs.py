@@ -62,7 +62,7 @@ def customer_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
 def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Support, confidence and lift of menu items bought together."""
     wh = _wh(spark, root)
-    baskets = MI.basket_items(wh["int_orders_enriched"], wh.valid_lines, wh["dim_menu_item"])
+    baskets = MI.basket_items(wh["int_orders_enriched"], wh.valid_lines, wh.keys_of("dim_menu_item"))
     return MI.item_pair_affinity(baskets)
 
 

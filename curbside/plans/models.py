@@ -18,6 +18,7 @@ from curbside.operators import intermediate as I
 from curbside.operators import marts as M
 from curbside.operators import staging as S
 from curbside.sources.feeds import RawTables
+from curbside.sources.tables import read_table, table_exists
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1)
 
@@ -65,18 +66,31 @@ class Warehouse:
             "dim_customer": lambda: M.dim_customer(self["int_customers_segmented"]),
             "dim_menu_item": lambda: M.dim_menu_item(self["int_menu_profitability"]),
             "fact_order": lambda: M.fact_order(
-                self["int_orders_enriched"], self["dim_truck"], self["dim_location"],
-                self["dim_customer"],
+                self["int_orders_enriched"], self.keys_of("dim_truck"),
+                self.keys_of("dim_location"), self.keys_of("dim_customer"),
             ),
             "fact_order_detail": lambda: M.fact_order_detail(
-                self.valid_lines, self["fact_order"], self["dim_menu_item"]
+                self.valid_lines, self["fact_order"], self.keys_of("dim_menu_item")
             ),
         }
+        self._stored: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark, root: str, as_of=DEFAULT_AS_OF) -> Warehouse:
         return cls(RawTables(spark, root), as_of)
 
+    @classmethod
+    def from_built(cls, spark, root: str, built: str, as_of=DEFAULT_AS_OF) -> Warehouse:
+        """Models read from a warehouse written by ``build_warehouse`` under ``built``.
+
+        Reports then scan the stored tables instead of recomputing lineage.
+        """
+        wh = cls(RawTables(spark, root), as_of)
+        for name in MODEL_ORDER:
+            if table_exists(spark, f"{built}/{name}"):
+                wh.use(name, read_table(spark, f"{built}/{name}").drop("created_ts", "updated_ts"))
+        return wh
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._models:
             self._models[name] = self._builders[name]()
@@ -85,6 +99,24 @@ class Warehouse:
     def use(self, name: str, df: DataFrame) -> None:
         """Replace a model with an already materialised table."""
         self._models[name] = df
+        self._stored.add(name)
+
+    def keys_of(self, dimension: str) -> DataFrame:
+        """What a fact needs from a dimension: its keys (and, for menu items, labels).
+
+        A written dimension is read as is. Otherwise the same rows come
+        straight from staging, since a dimension holds exactly the staged ids
+        (validly priced ones for menu items) and copies these columns; this
+        keeps customer history and item sales out of the fact's plan.
+        """
+        if dimension in self._stored or dimension in self._models:
+            return self[dimension]
+        if dimension == "dim_menu_item":
+            return M.menu_item_lookup(I.current_menu(self["stg_menu"].where("has_valid_pricing")))
+        natural = {"dim_truck": ("stg_truck", "truck_id"),
+                   "dim_location": ("stg_locations", "location_id"),
+                   "dim_customer": ("stg_customer_loyalty", "customer_id")}[dimension]
+        return M.key_lookup(self[natural[0]], natural[1])
 
     # Shared building blocks, exposed for reports and checks.
     @property

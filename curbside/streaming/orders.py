@@ -5,8 +5,9 @@ schemas; files are taken oldest first, so loads arrive in load order. The
 ingest streams clean each row exactly as the staging models do and pass only
 the first delivery of each key: within a micro-batch the earliest load wins
 (ties to the smallest raw columns), and keys already emitted by earlier
-batches are dropped by an anti join against the sink. Downstream streams
-read the ingest sinks as streams of their own.
+batches are dropped by an anti join against the sink, reading only the
+emitted keys within the batch's key range. Downstream streams read the
+ingest sinks as streams of their own.
 """
 
 from __future__ import annotations
@@ -55,23 +56,29 @@ def _first_deliveries(
     spark: SparkSession,
     source: str,
     feed: str,
+    passes,
     clean,
     key: str,
     columns: list[str],
     paths: StreamPaths,
     name: str,
 ) -> BatchSink:
+    """Stream a feed and append, per key, the first delivered row that passes the filter."""
     raw_cols = FEEDS[feed].columns
     probe = clean(spark.read.schema(FEEDS[feed].stored_schema).parquet(source).limit(0))
     sink = BatchSink(spark, paths.sink(name), _schema_of(probe, columns + [LOAD_TS]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ranked = earliest_per_key(batch.where(F.col(key).isNotNull()), [key],
-                                  [c for c in raw_cols if c != key])
-        cleaned = clean(ranked)
-        emitted = sink.read().select(key)
-        fresh = cleaned.join(emitted, key, "left_anti")
-        sink.write(fresh, batch_id)
+        passing = batch.where(passes)
+        first = earliest_per_key(passing, [key], [c for c in raw_cols if c != key])
+        cleaned = clean(first)
+        lo, hi = passing.agg(F.min(key), F.max(key)).first()
+        if lo is None:
+            return sink.write(cleaned, batch_id)
+        # Only keys in this batch's range can collide; Parquet min/max
+        # statistics let the read skip earlier batches outside it.
+        emitted = sink.read().select(key).where(F.col(key).between(lo, hi))
+        sink.write(cleaned.join(emitted, key, "left_anti"), batch_id)
 
     run_until_caught_up(
         feed_stream(spark, source, feed).writeStream.foreachBatch(process),
@@ -83,16 +90,16 @@ def _first_deliveries(
 def stream_order_ingest(spark: SparkSession, source: str, paths: StreamPaths) -> BatchSink:
     """Clean streamed headers and append the first delivery of each order."""
     return _first_deliveries(
-        spark, source, "raw_order_header", S.stg_order_headers, "order_id",
-        ORDER_INGEST_COLUMNS, paths, "order_ingest",
+        spark, source, "raw_order_header", ~S.header_rejected(), S.clean_order_headers,
+        "order_id", ORDER_INGEST_COLUMNS, paths, "order_ingest",
     )
 
 
 def stream_line_ingest(spark: SparkSession, source: str, paths: StreamPaths) -> BatchSink:
     """Clean streamed lines and append the first delivery of each line id."""
     return _first_deliveries(
-        spark, source, "raw_order_detail", S.stg_order_details, "order_detail_id",
-        LINE_INGEST_COLUMNS, paths, "line_ingest",
+        spark, source, "raw_order_detail", S.line_kept(), S.stg_order_details,
+        "order_detail_id", LINE_INGEST_COLUMNS, paths, "line_ingest",
     )
 
 

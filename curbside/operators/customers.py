@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,11 +165,30 @@ def held_out(customer_id: Column) -> Column:
     return (customer_id % 5) == 0
 
 
-def train_churn_model(training: DataFrame, seed: int = 11) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="churned", featuresCol="features", maxIter=40, maxDepth=4,
-                        stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(training)
+# Behaviour measures the churn model reads, each on a log scale.
+CHURN_MODEL_FEATURES = [
+    "recency_days", "frequency", "orders_90d", "tenure_days", "mean_gap_days", "orders_30d",
+]
+
+
+def train_churn_model(training: DataFrame, reg_param: float = 0.05) -> PipelineModel:
+    """Regularised logistic regression on standardised log1p behaviour features.
+
+    The whole pipeline (log transform, scaling, model) is one saved object,
+    so scoring applies exactly the training-time preparation.
+    """
+    logs = ", ".join(
+        f"log1p(greatest(CAST({c} AS DOUBLE), 0.0)) AS _log_{c}" for c in CHURN_MODEL_FEATURES
+    )
+    prepare = SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__")
+    assembler = VectorAssembler(
+        inputCols=[f"_log_{c}" for c in CHURN_MODEL_FEATURES], outputCol="_raw_features",
+        handleInvalid="keep",
+    )
+    scaler = StandardScaler(inputCol="_raw_features", outputCol="features", withMean=True,
+                            withStd=True)
+    model = LogisticRegression(labelCol="churned", featuresCol="features", regParam=reg_param)
+    return Pipeline(stages=[prepare, assembler, scaler, model]).fit(training)
 
 
 def score_churn(model: PipelineModel, population: DataFrame) -> DataFrame:

@@ -1020,3 +1020,214 @@ REFERENCE_SQL.update({
     "order_total_reconciliation": ORDER_TOTAL_RECONCILIATION_SQL,
     "customer_visit_sessions": VISIT_SESSIONS_SQL,
 })
+
+_FEED_KEYS = {
+    "raw_country": "country_id, city_id", "raw_franchise": "franchise_id",
+    "raw_location": "location_id", "raw_truck": "truck_id", "raw_menu": "menu_id",
+    "raw_customer_loyalty": "customer_id", "raw_order_header": "order_id",
+    "raw_order_detail": "order_detail_id",
+}
+
+# Rows, keys, exact copies and conflicting keys per raw feed.
+DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
+    f"""(SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count,
+      (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t})) AS distinct_keys,
+      (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS exact_copies,
+      (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * EXCLUDE (_ingestion_timestamp) FROM {t})
+        GROUP BY ALL HAVING count(*) >= 2)) AS conflicting_keys)"""
+    for t, k in _FEED_KEYS.items()
+)
+
+_REFERENCES = [
+    ("order_header.truck_id", "raw_order_header", "truck_id", "raw_truck", "truck_id"),
+    ("order_header.location_id", "raw_order_header", "location_id", "raw_location", "location_id"),
+    ("order_header.customer_id", "raw_order_header", "customer_id", "raw_customer_loyalty", "customer_id"),
+    ("order_detail.order_id", "raw_order_detail", "order_id", "raw_order_header", "order_id"),
+    ("order_detail.menu_item_id", "raw_order_detail", "menu_item_id", "raw_menu", "menu_item_id"),
+    ("truck.franchise_id", "raw_truck", "franchise_id", "raw_franchise", "franchise_id"),
+]
+
+# Child rows and keys pointing to no parent, per reference between raw feeds.
+UNKNOWN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""(SELECT '{n}' AS reference, count(*) AS child_rows,
+      count(*) FILTER (WHERE {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)) AS orphan_rows,
+      count(DISTINCT {cc}) FILTER (WHERE {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))
+        AS orphan_keys
+    FROM {c} WHERE {cc} IS NOT NULL)"""
+    for n, c, cc, p, pc in _REFERENCES
+)
+
+# Menu rows whose health JSON is null, blank, malformed or incomplete.
+HEALTH_JSON_QUARANTINE_SQL = """
+WITH m AS (SELECT menu_id, menu_item_id, menu_item_health_metrics_obj AS j FROM raw_menu)
+SELECT menu_id, menu_item_id,
+  CASE WHEN j IS NULL THEN 'null'
+       WHEN trim(j) = '' THEN 'blank'
+       WHEN NOT json_valid(j) OR json_type(j) <> 'OBJECT' THEN 'malformed'
+       WHEN coalesce(json_type(j, '$.calories') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+         OR coalesce(json_type(j, '$.protein_g') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+         OR coalesce(json_type(j, '$.carbs_g') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+         OR coalesce(json_type(j, '$.fat_g') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+         OR coalesce(json_type(j, '$.sodium_mg') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+         OR coalesce(json_type(j, '$.vegetarian') <> 'BOOLEAN', true)
+         OR coalesce(json_type(j, '$.vegan') <> 'BOOLEAN', true)
+         OR coalesce(json_type(j, '$.gluten_free') <> 'BOOLEAN', true) THEN 'incomplete'
+  END AS reason
+FROM m WHERE reason IS NOT NULL
+"""
+
+# Rows per raw table loaded on 2024-06-30.
+INGESTION_AUDIT_SQL = " UNION ALL ".join(
+    f"""(SELECT '{t}' AS table_name,
+      count(*) FILTER (WHERE CAST(_ingestion_timestamp AS DATE) = DATE '2024-06-30') AS rows_ingested,
+      DATE '2024-06-30' AS execution_date FROM {t})"""
+    for t in _FEED_KEYS
+)
+
+# NULL counts of optional staged header columns.
+HEADER_NULLS_SQL = " UNION ALL ".join(
+    f"""(SELECT 'stg_order_headers' AS table_name, '{c}' AS column_name, 'not_null' AS check_name,
+      count(*) FILTER (WHERE {c} IS NULL) AS failures,
+      count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({CLEAN_ORDER_HEADERS_SQL}) h)"""
+    for c in ["location_id", "customer_id", "served_timestamp", "discount_id"]
+)
+
+# Values outside accepted vocabularies.
+UNACCEPTED_VALUES_SQL = f"""
+SELECT 'stg_order_headers' AS table_name, 'order_channel' AS column_name, order_channel AS value,
+  count(*) AS failures FROM ({CLEAN_ORDER_HEADERS_SQL}) h
+WHERE order_channel NOT IN ('Mobile App', 'Walk-up', 'Online', 'Phone', 'Kiosk', 'Other') GROUP BY ALL
+UNION ALL
+SELECT 'stg_order_headers', 'meal_period', meal_period, count(*) FROM ({CLEAN_ORDER_HEADERS_SQL}) h
+WHERE meal_period NOT IN ('Breakfast', 'Lunch', 'Snack', 'Dinner', 'Late Night') GROUP BY ALL
+UNION ALL
+SELECT 'stg_customer_loyalty', 'preferred_language', preferred_language, count(*)
+FROM ({CLEAN_LOYALTY_SQL}) c
+WHERE preferred_language IS NOT NULL
+  AND preferred_language NOT IN ('English', 'Spanish', 'French', 'German', 'Japanese')
+GROUP BY ALL
+"""
+
+# Rows outside inclusive bounds.
+OUT_OF_RANGE_SQL = f"""
+SELECT 'stg_order_headers' AS table_name, 'order_total' AS column_name, 0.0 AS min_value,
+  1000.0 AS max_value, count(*) FILTER (WHERE order_total < 0 OR order_total > 1000) AS failures,
+  count(*) FILTER (WHERE order_total < 0 OR order_total > 1000) = 0 AS passed
+FROM ({CLEAN_ORDER_HEADERS_SQL}) h
+UNION ALL
+SELECT 'stg_order_details', 'quantity', 1.0, 99.0,
+  count(*) FILTER (WHERE quantity < 1 OR quantity > 99),
+  count(*) FILTER (WHERE quantity < 1 OR quantity > 99) = 0 FROM ({CLEAN_ORDER_LINES_SQL}) l
+UNION ALL
+SELECT 'stg_order_details', 'unit_price', 0.0, 100.0,
+  count(*) FILTER (WHERE unit_price < 0 OR unit_price > 100),
+  count(*) FILTER (WHERE unit_price < 0 OR unit_price > 100) = 0 FROM ({CLEAN_ORDER_LINES_SQL}) l
+"""
+
+# Staged headers summarised per order month.
+ORDERS_BY_MONTH_SQL = f"""
+SELECT (year(order_timestamp) * 100 + month(order_timestamp))::INTEGER AS order_month,
+  count(*) AS row_count, min(order_id) AS min_order_id, max(order_id) AS max_order_id,
+  sum(order_total)::DECIMAL(20,2) AS total
+FROM ({CLEAN_ORDER_HEADERS_SQL}) h GROUP BY 1
+"""
+
+# First passing delivery of each order (the order stream's final result).
+FIRST_ORDER_DELIVERIES_SQL = f"""
+WITH f AS (
+  SELECT * FROM raw_order_header
+  WHERE order_id IS NOT NULL AND truck_id IS NOT NULL AND order_ts IS NOT NULL
+    AND coalesce(order_total, 0) > 0
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ingestion_timestamp, truck_id,
+    location_id NULLS LAST, customer_id NULLS LAST, discount_id NULLS LAST, shift_id NULLS LAST,
+    shift_start_time NULLS LAST, shift_end_time NULLS LAST, order_channel NULLS LAST, order_ts,
+    served_ts NULLS LAST, order_currency NULLS LAST, order_amount NULLS LAST,
+    order_tax_amount NULLS LAST, order_discount_amount NULLS LAST, order_total) = 1
+)
+SELECT * FROM ({CLEAN_ORDER_HEADERS_SQL.replace("FROM raw_order_header", "FROM f")}) x
+"""
+
+# First delivery of each line (the line stream's final result).
+FIRST_LINE_DELIVERIES_SQL = f"""
+WITH f AS (
+  SELECT * FROM raw_order_detail
+  WHERE order_detail_id IS NOT NULL AND order_id IS NOT NULL AND menu_item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_detail_id ORDER BY _ingestion_timestamp, order_id,
+    menu_item_id, discount_id NULLS LAST, line_number NULLS LAST, quantity NULLS LAST,
+    unit_price NULLS LAST, price NULLS LAST, order_item_discount_amount NULLS LAST) = 1
+)
+SELECT * FROM ({CLEAN_ORDER_LINES_SQL.replace("FROM raw_order_detail", "FROM f")}) x
+"""
+
+# Alerts for slow, negative or missing service times on streamed orders.
+SLOW_SERVICE_ALERTS_SQL = f"""
+SELECT order_id, truck_id, location_id, order_timestamp, processing_time_minutes,
+  CASE WHEN processing_time_minutes IS NULL THEN 'not_served'
+       WHEN processing_time_minutes > 12 THEN 'slow' ELSE 'negative' END AS reason
+FROM ({FIRST_ORDER_DELIVERIES_SQL}) o
+WHERE processing_time_minutes IS NULL OR processing_time_minutes > 12 OR processing_time_minutes < 0
+"""
+
+# Hourly windows per truck over streamed orders.
+HOURLY_TRUCK_SALES_SQL = f"""
+SELECT truck_id, date_trunc('hour', order_timestamp) AS window_start,
+  date_trunc('hour', order_timestamp) + INTERVAL 1 HOUR AS window_end, count(*) AS orders,
+  sum(order_total)::DECIMAL(20,2) AS revenue,
+  count(*) FILTER (WHERE order_channel = 'Mobile App') AS mobile_orders
+FROM ({FIRST_ORDER_DELIVERIES_SQL}) o GROUP BY 1, 2, 3
+"""
+
+# Operating sessions per truck: gaps under 60 minutes join a session.
+TRUCK_SESSIONS_SQL = f"""
+WITH o AS (SELECT * FROM ({FIRST_ORDER_DELIVERIES_SQL}) x WHERE truck_id IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(order_timestamp) OVER w IS NULL
+    OR date_diff('second', lag(order_timestamp) OVER w, order_timestamp) >= 3600 THEN 1 ELSE 0 END AS s
+  FROM o WINDOW w AS (PARTITION BY truck_id ORDER BY order_timestamp, order_id)
+),
+g AS (SELECT *, sum(s) OVER (PARTITION BY truck_id ORDER BY order_timestamp, order_id) AS k FROM f)
+SELECT truck_id, min(order_timestamp) AS session_start, max(order_timestamp) AS session_end,
+  count(*) AS orders, sum(order_total)::DECIMAL(20,2) AS revenue
+FROM g GROUP BY truck_id, k
+"""
+
+# Daily units and revenue per item from streamed valid lines joined to streamed orders.
+ITEM_DAILY_UNITS_SQL = f"""
+SELECT l.menu_item_id, CAST(o.order_timestamp AS DATE) AS order_date, count(*) AS lines,
+  sum(l.quantity) AS units, sum(l.net_line_total)::DECIMAL(38,4) AS revenue
+FROM ({FIRST_LINE_DELIVERIES_SQL}) l JOIN ({FIRST_ORDER_DELIVERIES_SQL}) o USING (order_id)
+WHERE l.is_valid_line_item GROUP BY 1, 2
+"""
+
+# Per header load: rows, rejected rows, repeated deliveries and late rows.
+LOAD_MONITOR_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _ingestion_timestamp) AS k
+  FROM raw_order_header
+)
+SELECT _ingestion_timestamp AS load_ts, count(*) AS row_count,
+  count(*) FILTER (WHERE NOT (order_id IS NOT NULL AND truck_id IS NOT NULL AND order_ts IS NOT NULL
+    AND coalesce(order_total, 0) > 0)) AS rejected,
+  count(*) FILTER (WHERE order_id IS NOT NULL AND k > 1) AS repeats,
+  count(*) FILTER (WHERE date_diff('day', CAST(order_ts AS DATE), CAST(_ingestion_timestamp AS DATE)) > 1)
+    AS late
+FROM r GROUP BY 1
+"""
+
+REFERENCE_SQL.update({
+    "duplicate_delivery_report": DUPLICATE_DELIVERIES_SQL,
+    "unknown_reference_report": UNKNOWN_REFERENCES_SQL,
+    "menu_health_json_quarantine": HEALTH_JSON_QUARANTINE_SQL,
+    "ingestion_audit": INGESTION_AUDIT_SQL,
+    "check_not_null": HEADER_NULLS_SQL,
+    "check_accepted_values": UNACCEPTED_VALUES_SQL,
+    "check_accepted_range": OUT_OF_RANGE_SQL,
+    "write_orders_by_month": ORDERS_BY_MONTH_SQL,
+    "stream_order_ingest": FIRST_ORDER_DELIVERIES_SQL,
+    "stream_line_ingest": FIRST_LINE_DELIVERIES_SQL,
+    "stream_slow_service_alerts": SLOW_SERVICE_ALERTS_SQL,
+    "stream_hourly_truck_sales": HOURLY_TRUCK_SALES_SQL,
+    "stream_truck_operating_sessions": TRUCK_SESSIONS_SQL,
+    "stream_item_daily_units": ITEM_DAILY_UNITS_SQL,
+    "stream_load_quality_monitor": LOAD_MONITOR_SQL,
+})

@@ -381,12 +381,20 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_unique_customers_by_truck(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact order counts and HyperLogLog distinct customers per truck and month."""
+def approx_monthly_unique_customers_by_truck(orders: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Exact order counts and HyperLogLog distinct customers per truck and month.
+
+    DataSketches HLL sketches keep small groups in a compact exact list and
+    switch to 2**lg_config_k registers (about 1.6 % error at 12) only when a
+    group grows, so memory stays small however many truck-months there are,
+    and sketches of days or trucks can be merged later.
+    """
     rows = orders.where(F.col("truck_id").isNotNull() & F.col("customer_id").isNotNull())
     return rows.groupBy("truck_id", _month(F.col("order_timestamp")).alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+        .cast("double")
+        .alias("approx_customers"),
     )
 
 

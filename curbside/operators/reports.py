@@ -488,3 +488,45 @@ def fact_reconciliation(fact_orders: DataFrame, fact_lines: DataFrame) -> DataFr
         (F.col("order_profit") - lines_profit).cast("decimal(35,4)").alias("difference"),
     )
     return out.where(F.col("difference") != 0)
+
+
+def location_hourly_heatmap(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per location, weekday and hour, with the share of the location's week.
+
+    Orders are first reduced to one row per location, weekday and hour (at
+    most 168 per location), so the per-location share window runs over
+    those cells only.
+    """
+    cells = orders.where(F.col("location_id").isNotNull()).groupBy(
+        "location_id", "order_day_of_week", "order_hour"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_total").cast("decimal(20,2)").alias("revenue"),
+    )
+    week = Window.partitionBy("location_id")
+    return cells.withColumn("share_of_week", F.col("orders") / F.sum("orders").over(week))
+
+
+def customer_channel_migration(orders: DataFrame) -> DataFrame:
+    """Months in which a loyalty customer's dominant order channel changed.
+
+    The dominant channel of a month is the one with most orders, ties to the
+    alphabetically first; each change from the previous active month gives a
+    row with both channels. Windows run over one row per customer and month.
+    """
+    monthly = orders.where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", _month(F.col("order_timestamp")).alias("month"), "order_channel"
+    ).agg(F.count(F.lit(1)).alias("orders"))
+    best = Window.partitionBy("customer_id", "month").orderBy(F.col("orders").desc(), "order_channel")
+    dominant = monthly.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").select(
+        "customer_id", "month", F.col("order_channel").alias("to_channel"),
+        F.col("orders").alias("orders_in_channel"),
+    )
+    history = Window.partitionBy("customer_id").orderBy("month")
+    changes = dominant.withColumn("from_channel", F.lag("to_channel").over(history)).withColumn(
+        "previous_month", F.lag("month").over(history)
+    )
+    return changes.where(
+        F.col("from_channel").isNotNull() & (F.col("from_channel") != F.col("to_channel"))
+    ).select("customer_id", "month", "previous_month", "from_channel", "to_channel",
+             "orders_in_channel")

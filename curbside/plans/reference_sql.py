@@ -1231,3 +1231,38 @@ REFERENCE_SQL.update({
     "stream_item_daily_units": ITEM_DAILY_UNITS_SQL,
     "stream_load_quality_monitor": LOAD_MONITOR_SQL,
 })
+
+_E_DOW = f"({ENRICHED_ORDERS_SQL.replace('h.meal_period, h.order_total', 'h.meal_period, h.order_day_of_week, h.order_hour, h.order_total')})"
+
+# Orders and revenue per location, weekday and hour with the share of the location's week.
+LOCATION_HEATMAP_SQL = f"""
+SELECT location_id, order_day_of_week, order_hour, count(*) AS orders,
+  sum(order_total)::DECIMAL(20,2) AS revenue,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY location_id) AS share_of_week
+FROM {_E_DOW} e WHERE location_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Months where a customer's dominant channel changed from the previous active month.
+CHANNEL_MIGRATION_SQL = f"""
+WITH m AS (
+  SELECT customer_id, date_trunc('month', order_timestamp)::DATE AS month, order_channel,
+    count(*) AS orders
+  FROM {_E} e WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3
+),
+d AS (
+  SELECT customer_id, month, order_channel AS to_channel, orders AS orders_in_channel FROM m
+  QUALIFY row_number() OVER (PARTITION BY customer_id, month ORDER BY orders DESC, order_channel) = 1
+),
+c AS (
+  SELECT *, lag(to_channel) OVER (PARTITION BY customer_id ORDER BY month) AS from_channel,
+    lag(month) OVER (PARTITION BY customer_id ORDER BY month) AS previous_month
+  FROM d
+)
+SELECT customer_id, month, previous_month, from_channel, to_channel, orders_in_channel
+FROM c WHERE from_channel IS NOT NULL AND from_channel <> to_channel
+"""
+
+REFERENCE_SQL.update({
+    "location_hourly_heatmap": LOCATION_HEATMAP_SQL,
+    "customer_channel_migration": CHANNEL_MIGRATION_SQL,
+})

@@ -151,3 +151,13 @@ def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose fact profit differs from their line-fact profit."""
     wh = _wh(spark, root)
     return R.fact_reconciliation(wh["fact_order"], wh["fact_order_detail"])
+
+
+def location_hourly_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per location, weekday and hour for staffing."""
+    return R.location_hourly_heatmap(_wh(spark, root)["int_orders_enriched"])
+
+
+def customer_channel_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Months where a loyalty customer's dominant order channel changed."""
+    return R.customer_channel_migration(_wh(spark, root)["int_orders_enriched"])

@@ -81,6 +81,8 @@ JOBS = {
     "stream_truck_operating_sessions": stream_jobs.stream_truck_operating_sessions,
     "stream_item_daily_units": stream_jobs.stream_item_daily_units,
     "stream_load_quality_monitor": stream_jobs.stream_load_quality_monitor,
+    "location_hourly_heatmap": report_jobs.location_hourly_heatmap,
+    "customer_channel_migration": report_jobs.customer_channel_migration,
 }
 
 

@@ -1266,3 +1266,14 @@ REFERENCE_SQL.update({
     "location_hourly_heatmap": LOCATION_HEATMAP_SQL,
     "customer_channel_migration": CHANNEL_MIGRATION_SQL,
 })
+
+REFERENCE_SQL.update({
+    "stream_order_ingest": f"""
+SELECT order_id, truck_id, customer_id, order_channel, order_timestamp, served_timestamp,
+  order_total, processing_time_minutes, meal_period FROM ({FIRST_ORDER_DELIVERIES_SQL}) o
+""",
+    "stream_line_ingest": f"""
+SELECT order_detail_id, order_id, menu_item_id, quantity, unit_price, net_line_total,
+  is_valid_line_item FROM ({FIRST_LINE_DELIVERIES_SQL}) l
+""",
+})

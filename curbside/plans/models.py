@@ -18,7 +18,7 @@ from curbside.operators import intermediate as I
 from curbside.operators import marts as M
 from curbside.operators import staging as S
 from curbside.sources.feeds import RawTables
-from curbside.sources.tables import read_table, table_exists
+from curbside.sources.tables import publish_view, read_table, table_exists
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1)
 
@@ -101,6 +101,11 @@ class Warehouse:
         self._models[name] = df
         self._stored.add(name)
 
+    def register_views(self, names=None) -> None:
+        """Expose models to Spark SQL as temporary views named after them."""
+        for name in names or MODEL_ORDER:
+            publish_view(self[name], name)
+
     def keys_of(self, dimension: str) -> DataFrame:
         """What a fact needs from a dimension: its keys (and, for menu items, labels).
 

@@ -81,6 +81,20 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(publish_version(df, path, partition_by))
 
 
+def create_table(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Create an empty published table with ``schema`` unless one exists; True if created."""
+    if table_exists(spark, path):
+        return False
+    publish_version(spark.createDataFrame([], schema), path)
+    return True
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a result to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_clustered(
     df: DataFrame, path: str, partition_col: str, sort_cols: Sequence[str], partitions: int | None = None
 ) -> DataFrame:

@@ -57,6 +57,17 @@ def test_csv_feed_round_trip_keeps_values(spark, data_dir):
         assert audit[name].execution_date == dt.date(2024, 7, 1)
 
 
+def test_raw_tables_created_once_and_views_published(spark, small_root):
+    from curbside.plans.models import Warehouse
+
+    target = _scratch("raw-")
+    assert W.create_raw_tables(spark, target) == FEED_ORDER
+    assert W.create_raw_tables(spark, target) == []
+    assert read_table(spark, f"{target}/raw_menu").schema == FEEDS["raw_menu"].stored_schema
+    Warehouse.from_folder(spark, small_root).register_views(["stg_truck"])
+    assert spark.sql("SELECT count(*) FROM stg_truck").first()[0] > 0
+
+
 def test_publish_is_versioned_and_upsert_replaces_keys(spark):
     path = f"{_scratch('table-')}/t"
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")

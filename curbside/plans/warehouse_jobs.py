@@ -22,6 +22,24 @@ from curbside.sources.tables import align_to_batch, publish_table, schema_drift,
 
 FULL_AS_OF = dt.datetime(2024, 7, 1)
 
+# Columns each incremental job reports (the stored tables keep all model columns).
+INCREMENTAL_HEADER_COLUMNS = [
+    "order_id", "truck_id", "customer_id", "order_channel", "order_timestamp", "served_timestamp",
+    "order_total", "processing_time_minutes", "discount_percentage", "meal_period",
+]
+INCREMENTAL_LINE_COLUMNS = [
+    "order_detail_id", "order_id", "menu_item_id", "quantity", "unit_price", "line_total",
+    "net_line_total", "is_valid_line_item", "price_quantity_consistent",
+]
+INCREMENTAL_ORDER_FACT_COLUMNS = [
+    "order_sk", "order_id", "order_total", "line_item_count", "total_items_ordered",
+    "order_profit", "order_size_category",
+]
+INCREMENTAL_LINE_FACT_COLUMNS = [
+    "order_detail_sk", "order_detail_id", "order_sk", "menu_item_sk", "quantity",
+    "net_line_total", "line_profit",
+]
+
 
 def _incremental(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     state = IncrementalState(work_dir(spark, "incremental"))
@@ -31,24 +49,22 @@ def _incremental(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def incremental_order_headers(spark: SparkSession, root: str) -> DataFrame:
     """Staged headers after applying every load with the order-time mark."""
-    return _incremental(spark, root)["headers"].select(*MODEL_COLUMNS["stg_order_headers"])
+    return _incremental(spark, root)["headers"].select(*INCREMENTAL_HEADER_COLUMNS)
 
 
 def incremental_order_details(spark: SparkSession, root: str) -> DataFrame:
     """Staged lines after applying every load with the line-id mark."""
-    return _incremental(spark, root)["details"].select(*MODEL_COLUMNS["stg_order_details"])
+    return _incremental(spark, root)["details"].select(*INCREMENTAL_LINE_COLUMNS)
 
 
 def incremental_fact_order(spark: SparkSession, root: str) -> DataFrame:
     """The order fact maintained load by load."""
-    return _incremental(spark, root)["fact_order"].select(*MODEL_COLUMNS["fact_order"])
+    return _incremental(spark, root)["fact_order"].select(*INCREMENTAL_ORDER_FACT_COLUMNS)
 
 
 def incremental_fact_order_detail(spark: SparkSession, root: str) -> DataFrame:
     """The line fact maintained load by load."""
-    return _incremental(spark, root)["fact_order_detail"].select(
-        *MODEL_COLUMNS["fact_order_detail"]
-    )
+    return _incremental(spark, root)["fact_order_detail"].select(*INCREMENTAL_LINE_FACT_COLUMNS)
 
 
 def stale_incremental_facts(spark: SparkSession, root: str) -> DataFrame:

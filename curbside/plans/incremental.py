@@ -190,9 +190,13 @@ def fact_order_rows(
     """
     orders = I.current_headers(_in_runs(headers, first, last)).withColumnRenamed(LOAD_TS, "_run")
     runs = orders.select("order_id", "_run")
-    in_time = details.where("is_valid_line_item").join(runs, "order_id", "inner").where(
-        F.col(LOAD_TS) <= F.col("_run")
-    )
+    lo, hi = runs.agg(F.min("order_id"), F.max("order_id")).first()
+    lines = details.where("is_valid_line_item")
+    if lo is not None:
+        # Lines arrive with their orders, so the staged lines of this job's
+        # orders sit in few row groups; the range lets Parquet skip the rest.
+        lines = lines.where(F.col("order_id").between(lo, hi))
+    in_time = lines.join(runs, "order_id", "inner").where(F.col(LOAD_TS) <= F.col("_run"))
     current = I.current_lines(in_time)
     menu = _menu_versions(S.stg_menu(raw.raw_menu))
     priced = _as_of_lookup(current, "_run", menu, "_m_").select(

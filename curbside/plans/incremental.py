@@ -41,21 +41,26 @@ from curbside.operators import marts as M
 from curbside.operators import staging as S
 from curbside.sources.feeds import RawTables
 from curbside.sources.tables import (
+    RangeVersionedTable,
     align_to_batch,
     check_schema,
     publish_version,
     read_table,
     schema_drift,
     table_exists,
-    upsert,
 )
 
 
 @dataclass(frozen=True)
 class IncrementalState:
-    """Folders of the four maintained tables and the run ledger."""
+    """Folders of the four maintained tables and the run ledger.
+
+    Each table is laid out by key range (``width`` keys per range) so a job
+    rewrites only the ranges it touches.
+    """
 
     root: str
+    width: int = 1_000_000
 
     @property
     def headers(self) -> str:
@@ -77,6 +82,16 @@ class IncrementalState:
     def ledger(self) -> str:
         return f"{self.root}/completed_runs"
 
+    def tables(self, spark: SparkSession) -> dict[str, RangeVersionedTable]:
+        return {
+            "headers": RangeVersionedTable(spark, self.headers, "order_id", self.width),
+            "details": RangeVersionedTable(spark, self.details, "order_detail_id", self.width),
+            "fact_order": RangeVersionedTable(spark, self.fact_order, "order_id", self.width),
+            "fact_order_detail": RangeVersionedTable(
+                spark, self.fact_order_detail, "order_detail_id", self.width
+            ),
+        }
+
 
 def load_times(raw: RawTables) -> list[dt.datetime]:
     """Distinct load stamps of the header and line feeds, ascending (one per load)."""
@@ -121,23 +136,26 @@ def last_run_rows(kept: DataFrame, key: list[str]) -> DataFrame:
 
 
 def advance_staged(
-    spark: SparkSession,
-    path: str,
-    target: DataFrame | None,
+    table: RangeVersionedTable,
+    committed: set[int],
+    prior_mark,
     batch: DataFrame,
     mark_col: str,
-    key: list[str],
     policy: str = "fail",
-) -> tuple[DataFrame, str, DataFrame]:
-    """Apply the runs in ``batch`` to a staged table.
+) -> tuple[int, DataFrame, object]:
+    """Apply the runs in ``batch`` to a staged table; only touched key ranges are rewritten.
 
-    Returns the new table, its version folder and the rows the runs kept.
+    Returns the version written, the rows the runs kept and the new mark
+    (the largest ``mark_col`` among the batch's cleaned rows and the prior mark).
     """
-    check_schema(target.schema if target is not None else None, batch, policy)
-    prior = target.agg(F.max(mark_col)).first()[0] if target is not None else None
-    kept = kept_by_runs(batch, prior, mark_col)
-    version = publish_version(upsert(target, last_run_rows(kept, key), key), path)
-    return spark.read.parquet(version), version, kept
+    sample = table.read(committed)
+    check_schema(sample.schema if sample is not None else None, batch, policy)
+    kept = kept_by_runs(batch, prior_mark, mark_col)
+    version = table.next_version()
+    table.upsert(committed, last_run_rows(kept, [table.key]), version)
+    batch_max = batch.agg(F.max(mark_col)).first()[0]
+    marks = [m for m in (prior_mark, batch_max) if m is not None]
+    return version, kept, (max(marks) if marks else None)
 
 
 def _in_runs(df: DataFrame, first, last) -> DataFrame:
@@ -290,57 +308,63 @@ def fact_order_detail_rows(
 
 
 def _upsert_fact(
-    target: DataFrame | None, batch: DataFrame, path: str, key: list[str], policy: str
-) -> str:
-    """Upsert fact rows; under ``sync_all_columns`` the target takes the batch's shape."""
-    if target is not None and any(d[3] != "keep" for d in schema_drift(target.schema, batch.schema)):
+    table: RangeVersionedTable, committed: set[int], batch: DataFrame, policy: str
+) -> int:
+    """Upsert fact rows; under ``sync_all_columns`` every range takes the batch's shape."""
+    current = table.read(committed)
+    realign = None
+    if current is not None and any(
+        d[3] != "keep" for d in schema_drift(current.schema, batch.schema)
+    ):
         if policy == "fail":
-            check_schema(target.schema, batch, "fail")
-        target = align_to_batch(target, batch.schema)
-    return publish_version(upsert(target, batch, key), path)
+            check_schema(current.schema, batch, "fail")
+        realign = align_to_batch
+    version = table.next_version()
+    table.upsert(committed, batch, version, realign)
+    return version
 
 
 TABLES = ("headers", "details", "fact_order", "fact_order_detail")
 
 
-def _read(spark: SparkSession, version: str | None) -> DataFrame | None:
-    return spark.read.parquet(version) if version else None
-
-
 def apply_runs(
     spark: SparkSession,
     raw: RawTables,
     state: IncrementalState,
-    versions: dict[str, str | None],
+    committed: dict[str, set[int]],
+    marks: dict[str, object],
     first,
     last,
     policy: str = "fail",
     fact_policy: str = "sync_all_columns",
-) -> dict[str, str]:
-    """Apply every run with a load stamp in (first, last]; return the new versions.
+) -> tuple[dict[str, int], dict[str, object]]:
+    """Apply every run with a load stamp in (first, last]; return versions and marks.
 
-    ``versions`` names the table versions the runs start from (None for a
-    table not yet created); newer, unrecorded versions are ignored, which
-    rolls back a job that stopped half way.
+    ``committed`` names, per table, the versions written by recorded jobs;
+    anything else on disk (a job that stopped half way) is ignored.
     """
+    tables = state.tables(spark)
     window_raw = raw.as_of_load(last)
     header_batch = _in_runs(S.stg_order_headers(raw.raw_order_header), first, last)
     detail_batch = _in_runs(S.stg_order_details(raw.raw_order_detail), first, last)
-    new: dict[str, str] = {}
-    details, new["details"], _ = advance_staged(
-        spark, state.details, _read(spark, versions["details"]), detail_batch,
-        "order_detail_id", ["order_detail_id"], policy,
+    new: dict[str, int] = {}
+    new_marks: dict[str, object] = {}
+    new["details"], _, new_marks["details"] = advance_staged(
+        tables["details"], committed["details"], marks.get("details"), detail_batch,
+        "order_detail_id", policy,
     )
-    headers, new["headers"], header_kept = advance_staged(
-        spark, state.headers, _read(spark, versions["headers"]), header_batch,
-        "order_timestamp", ["order_id"], policy,
+    new["headers"], header_kept, new_marks["headers"] = advance_staged(
+        tables["headers"], committed["headers"], marks.get("headers"), header_batch,
+        "order_timestamp", policy,
     )
-    old_fact = _read(spark, versions["fact_order"])
-    facts = fact_order_rows(headers, details, window_raw, first, last)
+    details = tables["details"].read(committed["details"] | {new["details"]})
+    staged_now = last_run_rows(header_kept, ["order_id"])
+    facts = fact_order_rows(staged_now, details, window_raw, first, last)
     # An order enters the fact in the first run that staged its header: its
     # stored first run, else the earliest run of this job that kept it.
     firsts = header_kept.groupBy("order_id").agg(F.min(LOAD_TS).alias("_batch_first"))
     facts = facts.join(firsts, "order_id", "left")
+    old_fact = tables["fact_order"].read(committed["fact_order"])
     if old_fact is not None:
         earlier = old_fact.select("order_id", F.col("_first_run").alias("_old_first"))
         facts = facts.join(earlier, "order_id", "left")
@@ -349,35 +373,40 @@ def apply_runs(
     facts = facts.withColumn(
         "_first_run", F.coalesce("_old_first", "_batch_first", "_run")
     ).drop("_old_first", "_batch_first")
-    new["fact_order"] = _upsert_fact(old_fact, facts, state.fact_order, ["order_id"], fact_policy)
-    fact_order = spark.read.parquet(new["fact_order"])
-    lines = fact_order_detail_rows(details, fact_order, window_raw, first, last)
+    new["fact_order"] = _upsert_fact(
+        tables["fact_order"], committed["fact_order"], facts, fact_policy
+    )
+    fact_order = tables["fact_order"].read(committed["fact_order"] | {new["fact_order"]})
+    staged_lines = _in_runs(details, first, last)
+    lines = fact_order_detail_rows(staged_lines, fact_order, window_raw, first, last)
     new["fact_order_detail"] = _upsert_fact(
-        _read(spark, versions["fact_order_detail"]), lines, state.fact_order_detail,
-        ["order_detail_id"], fact_policy,
+        tables["fact_order_detail"], committed["fact_order_detail"], lines, fact_policy
     )
-    return new
+    return new, new_marks
 
 
 LEDGER_SCHEMA = (
-    "run_ts timestamp_ntz, headers string, details string, fact_order string, "
-    "fact_order_detail string"
+    "run_ts timestamp_ntz, headers int, details int, fact_order int, fact_order_detail int, "
+    "header_mark timestamp_ntz, detail_mark bigint"
 )
 
 
-def recorded_state(spark: SparkSession, state: IncrementalState) -> tuple[list, dict]:
-    """Completed runs and the table versions recorded with the last of them."""
+def recorded_state(spark: SparkSession, state: IncrementalState):
+    """Completed runs, the versions their jobs wrote (per table) and the latest marks."""
     if not table_exists(spark, state.ledger):
-        return [], {t: None for t in TABLES}
+        return [], {t: set() for t in TABLES}, {}
     rows = sorted(read_table(spark, state.ledger).collect(), key=lambda r: r["run_ts"])
+    committed = {t: {r[t] for r in rows} for t in TABLES}
     last = rows[-1]
-    return [r["run_ts"] for r in rows], {t: last[t] for t in TABLES}
+    marks = {"headers": last["header_mark"], "details": last["detail_mark"]}
+    return rows, committed, marks
 
 
 def current_tables(spark: SparkSession, state: IncrementalState) -> dict[str, DataFrame | None]:
-    """The four tables as recorded by the last completed run."""
-    _, versions = recorded_state(spark, state)
-    return {t: _read(spark, v) for t, v in versions.items()}
+    """The four tables as recorded by the last completed job."""
+    _, committed, _ = recorded_state(spark, state)
+    tables = state.tables(spark)
+    return {t: tables[t].read(committed[t]) for t in TABLES}
 
 
 def refresh_incremental(
@@ -391,25 +420,29 @@ def refresh_incremental(
 ) -> list:
     """Apply all pending runs (up to ``until``) in jobs of ``runs_per_job`` runs.
 
-    Returns the runs applied. Each job records its runs together with the
-    table versions it produced, so a stopped refresh resumes from the last
-    recorded job. ``stop_after_jobs`` ends early, as an interruption would.
+    Returns the runs applied. Each job records its runs with the versions it
+    wrote and the new marks, so a stopped refresh resumes after the last
+    recorded job and ignores whatever a stopped job left behind.
+    ``stop_after_jobs`` ends early, as an interruption would.
     """
     times = [t for t in load_times(raw) if until is None or t <= until]
-    done, versions = recorded_state(spark, state)
-    done_set = set(done)
-    pending = [t for t in times if t not in done_set]
+    rows, committed, marks = recorded_state(spark, state)
+    done = {r["run_ts"] for r in rows}
+    pending = [t for t in times if t not in done]
     last_done = max(done) if done else None
     size = runs_per_job or max(len(pending), 1)
-    ledger = [(t, *[versions[k] for k in TABLES]) for t in done]
+    ledger = [tuple(r) for r in rows]
     applied = []
     for n, i in enumerate(range(0, len(pending), size)):
         if stop_after_jobs is not None and n >= stop_after_jobs:
             break
         chunk = pending[i : i + size]
-        versions = apply_runs(spark, raw, state, versions, last_done, chunk[-1], policy)
-        ledger = [(t, *[versions[k] for k in TABLES]) for t, *_ in ledger] + [
-            (t, *[versions[k] for k in TABLES]) for t in chunk
+        versions, marks = apply_runs(spark, raw, state, committed, marks, last_done, chunk[-1],
+                                     policy)
+        committed = {t: committed[t] | {versions[t]} for t in TABLES}
+        ledger += [
+            (t, *[versions[k] for k in TABLES], marks.get("headers"), marks.get("details"))
+            for t in chunk
         ]
         publish_version(spark.createDataFrame(ledger, LEDGER_SCHEMA), state.ledger)
         applied.extend(chunk)

@@ -185,3 +185,80 @@ def check_schema(target_schema: StructType | None, batch: DataFrame, policy: str
     drift = [d for d in schema_drift(target_schema, batch.schema) if d[3] != "keep"]
     if drift:
         raise SchemaDriftError(f"batch schema differs from target: {drift}")
+
+
+class RangeVersionedTable:
+    """A keyed table laid out by key range and writing job.
+
+    Rows live under ``<path>/_range=<k>/_version=<v>/`` where ``k`` is the
+    key divided by ``width`` and ``v`` the job that wrote that range. A job
+    rewrites only the ranges its rows touch, under a fresh version number;
+    readers take, for each range, the newest version among the versions
+    the caller reports as committed. Versions of an interrupted job are
+    never committed and so never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.width = width
+
+    def range_of(self, key: Column) -> Column:
+        return F.floor(key / F.lit(self.width)).cast("bigint")
+
+    def _listing(self) -> dict[int, list[int]]:
+        fs, p = _fs(self.spark, self.path)
+        out: dict[int, list[int]] = {}
+        if not fs.exists(p):
+            return out
+        for r in fs.listStatus(p):
+            name = r.getPath().getName()
+            if not (r.isDirectory() and name.startswith("_range=")):
+                continue
+            versions = []
+            for v in fs.listStatus(r.getPath()):
+                vname = v.getPath().getName()
+                if v.isDirectory() and vname.startswith("_version="):
+                    versions.append(int(vname.split("=", 1)[1]))
+            out[int(name.split("=", 1)[1])] = versions
+        return out
+
+    def next_version(self) -> int:
+        versions = [v for vs in self._listing().values() for v in vs]
+        return max(versions, default=0) + 1
+
+    def read(self, committed: set[int], ranges=None) -> DataFrame | None:
+        """Current rows: per range, the newest committed version (optionally some ranges only)."""
+        folders = []
+        for k, versions in sorted(self._listing().items()):
+            if ranges is not None and k not in ranges:
+                continue
+            good = [v for v in versions if v in committed]
+            if good:
+                folders.append(f"{self.path}/_range={k}/_version={max(good)}")
+        if not folders:
+            return None
+        df = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return df.drop("_range", "_version")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Append rows as ``version`` of the ranges they fall in."""
+        laid_out = df.withColumn("_range", self.range_of(F.col(self.key))).withColumn(
+            "_version", F.lit(version)
+        )
+        laid_out.write.mode("append").partitionBy("_range", "_version").parquet(self.path)
+
+    def upsert(self, committed: set[int], batch: DataFrame, version: int, realign=None) -> None:
+        """Replace rows of the batch's keys and append the batch, rewriting touched ranges only.
+
+        ``realign`` (target, batch schema) -> target reshapes every range when
+        the batch schema differs, in which case all ranges are rewritten.
+        """
+        ranges = None
+        if realign is None:
+            ranges = {r[0] for r in batch.select(self.range_of(F.col(self.key))).distinct().collect()}
+        old = self.read(committed, ranges)
+        if old is not None and realign is not None:
+            old = realign(old, batch.schema)
+        self.write(upsert(old, batch, [self.key]), version)

@@ -1,6 +1,7 @@
 """Incremental maintenance: catch-up jobs equal literal run-by-run application."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -48,8 +49,8 @@ def _literal_headers(spark, raw, times):
 def test_catch_up_equals_run_by_run(spark, small_root):
     raw, until = _raw(spark, small_root)
     times = load_times(raw)
-    one_by_one = IncrementalState(tempfile.mkdtemp(prefix="inc-a-", dir="/tmp"))
-    at_once = IncrementalState(tempfile.mkdtemp(prefix="inc-b-", dir="/tmp"))
+    one_by_one = IncrementalState(tempfile.mkdtemp(prefix="inc-a-", dir="/tmp"), width=100)
+    at_once = IncrementalState(tempfile.mkdtemp(prefix="inc-b-", dir="/tmp"), width=1_000_000)
     refresh_incremental(spark, raw, one_by_one, runs_per_job=1)
     refresh_incremental(spark, raw, at_once)
     a, b = current_tables(spark, one_by_one), current_tables(spark, at_once)
@@ -63,8 +64,8 @@ def test_catch_up_equals_run_by_run(spark, small_root):
 
 def test_stop_and_resume_gives_same_tables(spark, small_root):
     raw, _ = _raw(spark, small_root)
-    full = IncrementalState(tempfile.mkdtemp(prefix="inc-c-", dir="/tmp"))
-    resumed = IncrementalState(tempfile.mkdtemp(prefix="inc-d-", dir="/tmp"))
+    full = IncrementalState(tempfile.mkdtemp(prefix="inc-c-", dir="/tmp"), width=100)
+    resumed = IncrementalState(tempfile.mkdtemp(prefix="inc-d-", dir="/tmp"), width=100)
     refresh_incremental(spark, raw, full, runs_per_job=3)
     first = refresh_incremental(spark, raw, resumed, runs_per_job=3, stop_after_jobs=1)
     assert len(first) == 3
@@ -75,13 +76,16 @@ def test_stop_and_resume_gives_same_tables(spark, small_root):
     a, b = current_tables(spark, full), current_tables(spark, resumed)
     for name in ("headers", "details", "fact_order", "fact_order_detail"):
         assert _same(a[name], b[name]), name
-    done, _ = recorded_state(spark, resumed)
+    done, committed, _ = recorded_state(spark, resumed)
     assert len(done) == len(load_times(raw))
+    # Each job touched only some key ranges: older ranges keep older versions.
+    versions = {p.name for p in Path(resumed.headers).glob("_range=*/_version=*")}
+    assert len(versions) > 1 and committed["headers"]
 
 
 def test_incremental_keys_unique_except_same_run_copies(spark, small_root):
     raw, _ = _raw(spark, small_root)
-    state = IncrementalState(tempfile.mkdtemp(prefix="inc-e-", dir="/tmp"))
+    state = IncrementalState(tempfile.mkdtemp(prefix="inc-e-", dir="/tmp"), width=100)
     refresh_incremental(spark, raw, state)
     tables = current_tables(spark, state)
     dup_runs = (

@@ -364,7 +364,11 @@ def apply_runs(
     # stored first run, else the earliest run of this job that kept it.
     firsts = header_kept.groupBy("order_id").agg(F.min(LOAD_TS).alias("_batch_first"))
     facts = facts.join(firsts, "order_id", "left")
-    old_fact = tables["fact_order"].read(committed["fact_order"])
+    order_table = tables["fact_order"]
+    job_ranges = {
+        r[0] for r in header_kept.select(order_table.range_of(F.col("order_id"))).distinct().collect()
+    }
+    old_fact = order_table.read(committed["fact_order"], job_ranges)
     if old_fact is not None:
         earlier = old_fact.select("order_id", F.col("_first_run").alias("_old_first"))
         facts = facts.join(earlier, "order_id", "left")
@@ -376,8 +380,13 @@ def apply_runs(
     new["fact_order"] = _upsert_fact(
         tables["fact_order"], committed["fact_order"], facts, fact_policy
     )
-    fact_order = tables["fact_order"].read(committed["fact_order"] | {new["fact_order"]})
     staged_lines = _in_runs(details, first, last)
+    line_ranges = {
+        r[0] for r in staged_lines.select(order_table.range_of(F.col("order_id"))).distinct().collect()
+    }
+    fact_order = order_table.read(committed["fact_order"] | {new["fact_order"]}, line_ranges)
+    if fact_order is None:
+        fact_order = facts.limit(0)
     lines = fact_order_detail_rows(staged_lines, fact_order, window_raw, first, last)
     new["fact_order_detail"] = _upsert_fact(
         tables["fact_order_detail"], committed["fact_order_detail"], lines, fact_policy

@@ -222,12 +222,15 @@ def remove_repeated_passages(
         "row binary, anchor long, content long, first long, last long, at long",
     )
     listed = stored(listed, "stretches")
+    # Tables that meet very frequent anchors or contents are stored first: Spark
+    # splits a hot key's rows over tasks only if it shuffles both sides as they are.
     anchors = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    shared = stored(listed.join(anchors.select("anchor"), "anchor", "left_semi"), "shared-stretches")
+    anchors = stored(anchors.select("anchor"), "shared-anchors")
+    shared = stored(listed.join(anchors, "anchor", "left_semi"), "shared-stretches")
 
-    contents = shared.groupBy(*_KEYS).agg(
+    contents = stored(shared.groupBy(*_KEYS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "last", "at")).alias("one")
-    )
+    ), "stretch-contents")
     whole = shared.join(contents.where("copies > 1").select(*_KEYS), _KEYS, "left_semi").select(
         "row", F.col("first").alias("start"), (F.col("last") + length).alias("end")
     )

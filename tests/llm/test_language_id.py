@@ -1,7 +1,7 @@
 import numpy as np
 
 from curbside.llm.language_id import (
-    WIDTH, ByteNetwork, _softmax, document_languages, held_out, identify_languages, train_language_network,
+    WIDTH, ByteNetwork, document_languages, identify_languages, train_language_network,
 )
 from pyspark.sql import functions as F
 

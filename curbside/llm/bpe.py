@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,72 +22,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curbside.llm.texts import as_bytes, blocks, documents, extended, mix, powers, prefix_hashes
+from curbside.llm.texts import (
+    SPACES, as_bytes, blocks, documents, extended, lower_ascii, mix, powers, prefix_hashes, separator_table,
+)
 
 WINDOW = 24
 MEAN_CHUNK = 1024
-_SPACE = b" \t\n\r"
+_BATCH = 2000
+_WHITE = separator_table(SPACES)
 
 
 class Coder:
-    """Encodes words and chunks once, and gives ids and decoded text in their final form.
+    """Encodes each word and each chunk once, as little-endian 32-bit ids.
 
-    Ids are packed as little-endian 32-bit numbers. Both caches are emptied when
-    they reach their limits.
+    Words are kept in two generations. When the younger one is full it becomes the
+    older one, whose words move up again when they are used; the rest is forgotten.
     """
 
-    def __init__(self, definition: str, most_words: int = 200_000, most_chunks: int = 8_000):
+    def __init__(self, definition: str, most_words: int = 250_000, most_chunks: int = 8_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.names = {i: f"{token} " for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.words: dict[bytes, tuple[bytes, str]] = {}
-        self.chunks: dict[bytes, tuple] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.names = [""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.names[i] = token
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
         self.most_words, self.most_chunks = most_words, most_chunks
 
-    def encode(self, text: bytes) -> tuple[bytes, str]:
-        """Ids and tokens (each followed by a space) of a text cut at white space only."""
-        pieces = text.split()
-        known = self.words
-        new = [w for w in dict.fromkeys(pieces) if w not in known]
-        if new:
-            if len(known) + len(new) > self.most_words:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = (np.array(coded.ids, "<u4").tobytes(), "".join(map(self.names.get, coded.ids)))
-        found = [known[w] for w in pieces]
-        return b"".join([f[0] for f in found]), "".join([f[1] for f in found])
-
-    def chunk(self, text: bytes) -> tuple[bytes, tuple[bytes, str], bytes] | None:
-        """The chunk's first and last partial words, and the encoding between; None if it has no space."""
-        if text in self.chunks:
-            return self.chunks[text]
-        first = next((i for i, byte in enumerate(text) if byte in _SPACE), None)
-        done = None
-        if first is not None:
-            last = max(text.rfind(bytes([space])) for space in _SPACE)
-            done = text[:first], self.encode(text[first:last]), text[last:]
-        if len(self.chunks) >= self.most_chunks:
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the words that are not known yet."""
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > self.most_words:
+            self.words, self.older, new = {}, self.words, words
+        again = new.intersection(self.older)
+        self.words.update((w, self.older[w]) for w in again)
+        new = list(new - again)
+        for at in range(0, len(new), _BATCH):
+            batch = new[at : at + _BATCH]
+            for word, coded in zip(batch, self.tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)):
+                ids = coded.ids
+                self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """Ids of texts that are given as lists of chunks."""
+        if len(self.chunks) > self.most_chunks:
             self.chunks.clear()
-        self.chunks[text] = done
-        return done
-
-    def document(self, chunks: Iterator[bytes]) -> tuple[bytes, str]:
-        """Encode a text from its chunks, and each word at a join from both of its parts."""
-        ids, tokens, open_word = [], [], []
-        for text in chunks:
-            done = self.chunk(text)
-            if done is None:
-                open_word.append(text)
-                continue
-            head, middle, tail = done
-            for coded in (self.encode(b"".join([*open_word, head])), middle):
-                ids.append(coded[0])
-                tokens.append(coded[1])
-            open_word = [tail]
-        coded = self.encode(b"".join(open_word))
-        return b"".join([*ids, coded[0]]), "".join([*tokens, coded[1]])[:-1]
+        new = {c: _words(c) for text in texts for c in text if c not in self.chunks}
+        self.learn({w for _, middle, _ in new.values() for w in middle or ()})
+        for chunk, (head, middle, tail) in new.items():
+            ids = None if middle is None else b"".join([self.words[w] for w in middle])
+            self.chunks[chunk] = head, ids, tail
+        rows = []
+        for text in texts:
+            # Words at joins and the ids between them take turns.
+            row, parts = [], []
+            for head, ids, tail in map(self.chunks.__getitem__, text):
+                parts.append(head)
+                if ids is not None:
+                    row += [b"".join(parts), ids]
+                    parts = [tail]
+            rows.append([*row, b"".join(parts)])
+        self.learn({w for row in rows for w in row[::2]})
+        for row in rows:
+            row[::2] = [self.words[w] for w in row[::2]]
+        return [b"".join(row) for row in rows]
+
+    def decode(self, ids: bytes) -> str:
+        names = self.names
+        return " ".join([names[i] for i in memoryview(ids).cast("I")])
+
+
+def _words(chunk: bytes) -> tuple[bytes, list[bytes] | None, bytes]:
+    """A chunk's first word, the words between and its last word; None between if it has no space.
+
+    The first or last is empty where the chunk begins or ends with white space.
+    """
+    words = chunk.split()
+    starts, ends = chunk[:1].isspace(), chunk[-1:].isspace()
+    if len(words) == 1 and not starts and not ends:
+        return chunk, None, b""
+    head = b"" if starts else words.pop(0)
+    tail = b"" if ends else words.pop()
+    return head, words, tail
+
+
+@lru_cache(maxsize=1)
+def _coder(definition: str) -> Coder:
+    """One coder for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Coder(definition)
+
+
+def simplified(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with the same tokens, but fewer different words to encode.
+
+    A-Z go to lower case, except before a byte beyond ASCII, which may be an accent
+    to be joined with the letter, and except where special tokens may occur. A full
+    stop or comma between an ASCII letter and white space gets a space before it.
+    """
+    if not len(data):
+        return data, offsets
+    after = np.r_[data[1:], np.uint8(32)]
+    lower = lower_ascii(data)
+    if b"<|" not in data.tobytes():
+        data = np.where(after < 128, lower, data)
+    letter = (lower >= 97) & (lower <= 122)
+    stop = np.flatnonzero(((data[1:] == 46) | (data[1:] == 44)) & letter[:-1] & _WHITE[after[1:]]) + 1
+    return np.insert(data, stop, 32), offsets + np.searchsorted(stop, offsets)
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray, mean: int = MEAN_CHUNK) -> np.ndarray:
@@ -109,8 +155,8 @@ def encode_documents(
     library, whose pre-tokenizer must drop white space. Its special tokens are
     recognised in the text, none are added, and nothing is truncated or padded.
 
-    Returns one row per input row: ``doc_id``, ``text``, ``carried`` (a struct of the
-    columns in ``carry``), ``ids`` (little-endian 32-bit numbers in one binary value)
+    Returns one row per input row: ``doc_id``, ``carried`` (a struct of the columns in
+    ``carry``), ``ids`` (little-endian 32-bit numbers in one binary value)
     and ``decoded``. A null or empty text has no ids and decodes to an empty one.
     Equal rows give equal results, and an empty table an empty one.
     """
@@ -120,21 +166,22 @@ def encode_documents(
         raise ValueError("the tokenizer must split texts into words and drop white space")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(definition)
+        coder = _coder(definition)
         for block in blocks(batches):
-            data, offsets = as_bytes(block.column("text"))
+            data, offsets = simplified(*as_bytes(block.column("text")))
             whole, ends = data.tobytes(), chunk_ends(data, offsets)
             at = np.searchsorted(ends, offsets, "right").tolist()
             starts, ends = [0, *ends.tolist()], ends.tolist()
-            coded = [coder.document(whole[starts[i] : ends[i]] for i in range(a, b) if starts[i] < ends[i])
-                     for a, b in zip(at[:-1], at[1:])]
+            ids = coder.encode([[whole[starts[i] : ends[i]] for i in range(a, b) if starts[i] < ends[i]]
+                                for a, b in zip(at[:-1], at[1:])])
             yield pa.record_batch(
-                [*block.columns, pa.array([c[0] for c in coded], pa.binary()), pa.array([c[1] for c in coded], pa.string())],
-                names=[*block.schema.names, "ids", "decoded"],
+                [block.column("doc_id"), block.column("carried"), pa.array(ids, pa.binary()),
+                 pa.array(map(coder.decode, ids), pa.string())],
+                names=["doc_id", "carried", "ids", "decoded"],
             )
 
     source = documents(docs, doc_id, text, carry)
-    return source.mapInArrow(run, extended(source, "ids binary, decoded string"))
+    return source.mapInArrow(run, extended(source, "ids binary, decoded string", drop=["text"]))
 
 
 def encoding_digest(spark, root: str) -> DataFrame:

@@ -11,8 +11,10 @@ def made_up_texts():
     """Random characters with many joins, odd white space, contractions and special tokens."""
     r = random.Random(3)
     parts = ["the", "Straße", "don't", "it'S", "é", "É", "日本語", "12345", "a_b--c", "<|endoftext|>", "ΟΔΟΣ", " ", " ",
-             " ", "  ", "\n", "\t", "!", "\x1c", "\x85", "🙂", "'", "ll", "ing", "́", "İ", "\x00"]
+             " ", "  ", "\n", "\t", "!", "\x1c", "\x85", "🙂", "'", "ll", "ing", "́", "İ", "\x00", "I\u0307", "H\u0331", "END", "<|ENDOFTEXT|>",
+             "stop. ", "A, ", "...", ".\n", "€. "]
     texts = ["".join(r.choice(parts) for _ in range(r.randint(1, 900))) for _ in range(80)]
+    texts += ["".join(r.choice(parts).replace("<|", "") for _ in range(300)) for _ in range(60)]
     return ["", None, " ", "x" * 30_000, "no end" * 900, *texts, *texts[:5]]
 
 
@@ -37,5 +39,5 @@ def test_small_chunks_and_caches_change_nothing():
     for text in filter(None, made_up_texts()):
         data = np.frombuffer(text.encode(), np.uint8)
         ends = [0, *chunk_ends(data, np.array([0, len(data)]), mean=7).tolist()]
-        ids, _ = coder.document(data[a:b].tobytes() for a, b in zip(ends, ends[1:]))
+        (ids,) = coder.encode([[data[a:b].tobytes() for a, b in zip(ends, ends[1:])]])
         assert np.frombuffer(ids, "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids

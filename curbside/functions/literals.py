@@ -28,6 +28,12 @@ def date_lit(value) -> Column:
     return F.lit(str(value)).cast("date")
 
 
+def clock_seconds(ts: Column) -> Column:
+    """Seconds (with fractions) of a ``timestamp_ntz`` since 1970, as its clock shows them in any session time zone."""
+    days = F.datediff(F.to_date(ts), date_lit("1970-01-01")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)
+
+
 def literal(value) -> Column:
     """A literal of the value's natural Spark type; datetimes become ``timestamp_ntz``."""
     if isinstance(value, dt.datetime):

@@ -49,6 +49,11 @@ def round_half_even(x: Column, places: int) -> Column:
     return F.rint(x * F.lit(factor)) / F.lit(factor)
 
 
+def finite_or_zero(x: Column) -> Column:
+    """The number, or 0.0 for NULL, NaN and infinities."""
+    return F.when(F.abs(x) < float("inf"), x).otherwise(0.0)
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean as a double from an exact decimal sum and a count."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))

@@ -95,5 +95,16 @@ def map_synonyms(
     return fallback if out is None else out.otherwise(fallback)
 
 
+def json_object(c: Column | str, fields: str) -> Column:
+    """The fields of a text that is one JSON object and nothing else, or NULL.
+
+    The parser stops at the end of a first object. Read as the only element of an
+    array, the text must also end there.
+    """
+    c = _col(c)
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{fields}>>")
+    return F.when(F.size(found) == 1, found[0])
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

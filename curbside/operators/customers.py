@@ -12,10 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.literals import date_lit, ts_lit
+from curbside.functions.components import connected_components
+from curbside.functions.literals import clock_seconds, date_lit
 
 VISIT_GAP_SECONDS = 120 * 60
-EPOCH = "1970-01-01 00:00:00"
 
 
 def customer_visit_sessions(orders: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
@@ -30,8 +30,7 @@ def customer_visit_sessions(orders: DataFrame, gap_seconds: int = VISIT_GAP_SECO
         "customer_id", "order_id", "truck_id", "order_total",
         F.col("order_timestamp").alias("ts"), F.to_date("order_timestamp").alias("day"),
     )
-    # Seconds since a fixed wall-clock origin, independent of any time zone.
-    o = o.withColumn("_sec", F.timestamp_diff("SECOND", ts_lit(EPOCH), F.col("ts")))
+    o = o.withColumn("_sec", clock_seconds(F.col("ts")))
     sec = F.col("_sec")
     days = Window.partitionBy("customer_id").orderBy("day")
     daily = o.groupBy("customer_id", "day").agg(F.max("_sec").alias("_day_last"))
@@ -68,47 +67,20 @@ def _contact_edges(members: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     return email.unionByName(phone).distinct()
 
 
-def customer_identity_resolution(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def customer_identity_resolution(members: DataFrame) -> DataFrame:
     """Connected components of members linked by a shared e-mail or phone.
 
-    Label propagation on the member-contact graph: each round, a contact
-    takes the smallest label among its members and a member the smallest
-    label among its contacts. Rounds stop when no label changes; each round's
-    labels are checkpointed to the shared checkpoint folder, which keeps the
-    plan short and lets a lost executor recompute from the last round.
+    Each contact links all its members to the smallest of them, which connects the
+    same members as links between all pairs would.
     """
-    edges = _contact_edges(members).checkpoint()
-    labels = members.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        contact_label = edges.join(labels, "customer_id").groupBy("contact").agg(
-            F.min("label").alias("contact_label")
-        )
-        offered = edges.join(contact_label, "contact").groupBy("customer_id").agg(
-            F.min("contact_label").alias("offered")
-        )
-        updated = labels.join(offered, "customer_id", "left").select(
-            "customer_id",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity resolution did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("identity_id"), "identity_size"
-    )
-
-
-CHURN_FEATURES = [
-    "recency_days", "frequency", "monetary", "avg_order_value", "tenure_days", "orders_30d",
-    "orders_90d", "spend_90d", "mobile_share", "lunch_share", "discount_share", "mean_gap_days",
-    "days_since_signup", "children_count",
-]
+    contacts = _contact_edges(members)
+    first = contacts.groupBy("contact").agg(F.min("customer_id").alias("first"))
+    links = contacts.join(first, "contact").where("customer_id <> first").select("customer_id", "first")
+    found = connected_components(links).select(F.col("node").alias("customer_id"), "component")
+    labels = members.select("customer_id").distinct().join(found, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("identity_id"))
+    sizes = labels.groupBy("identity_id").agg(F.count(F.lit(1)).alias("identity_size"))
+    return labels.join(sizes, "identity_id").select("customer_id", "identity_id", "identity_size")
 
 
 def churn_features(orders: DataFrame, members: DataFrame, cutoff: dt.date) -> DataFrame:

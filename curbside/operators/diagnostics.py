@@ -127,7 +127,9 @@ def menu_health_json_quarantine(raw_menu: DataFrame) -> DataFrame:
     (a quoted number or boolean counts as missing).
     """
     raw = F.col("menu_item_health_metrics_obj")
-    keys = F.json_object_keys(raw)
+    # Any one object passes, whatever its keys hold.
+    anything = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,string>>")
+    is_object = (F.size(anything) == 1) & anything[0].isNotNull()
     typed = F.from_json(raw, _TYPED_HEALTH, {"allowNonNumericNumbers": "false"})
     # Numbers must be JSON number tokens: a quoted value is rejected even when
     # the parser could coerce it, by checking the raw token after the key.
@@ -143,7 +145,7 @@ def menu_health_json_quarantine(raw_menu: DataFrame) -> DataFrame:
     reason = (
         F.when(raw.isNull(), "null")
         .when(F.trim(raw) == "", "blank")
-        .when(keys.isNull(), "malformed")
+        .when(~F.coalesce(is_object, F.lit(False)), "malformed")
         .when(~F.coalesce(complete, F.lit(False)), "incomplete")
     )
     return raw_menu.select("menu_id", "menu_item_id", reason.alias("reason")).where(

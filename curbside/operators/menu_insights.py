@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,22 +18,27 @@ def basket_items(orders: DataFrame, valid_lines: DataFrame, dim_items: DataFrame
     )
 
 
-def item_pair_affinity(baskets: DataFrame, min_support: int = 20) -> DataFrame:
+def item_pair_affinity(baskets: DataFrame, min_support: int = 20, together: int = 64) -> DataFrame:
     """Support, confidence and lift of items bought together, both directions.
 
     A pair can only reach ``min_support`` when each item alone does, so
     baskets are first cut to frequent items; each unordered pair is counted
-    once (a < b) and mirrored at the end. The basket self-join is bounded by
-    the distinct frequent items of one order.
+    once (a < b) and mirrored at the end. A basket meets itself in one task
+    for every ``together`` of its items, so very large baskets are split. ``baskets``
+    is read several times and should be a stored table.
     """
     item_counts = baskets.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("n"))
     total_baskets = baskets.select("order_id").distinct().count()
     frequent = item_counts.where(F.col("n") >= min_support)
     kept = baskets.join(frequent.select("menu_item_id"), "menu_item_id", "left_semi")
-    a = kept.select("order_id", F.col("menu_item_id").alias("item_a"))
-    b = kept.select("order_id", F.col("menu_item_id").alias("item_b"))
+    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("_parts"))
+    split = kept.join(sizes.where("_parts > 1"), "order_id", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    a = split.select("order_id", F.col("menu_item_id").alias("item_a"),
+                     F.pmod(F.xxhash64("menu_item_id"), F.col("_parts")).cast("int").alias("_part"))
+    b = split.select("order_id", F.col("menu_item_id").alias("item_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
     pairs = (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "_part"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("support"))
@@ -69,48 +74,43 @@ def daily_item_units(
 
 
 def daily_item_demand_forecast(
-    daily: DataFrame, history_end: dt.date, horizon_days: int = 14, weeks: int = 8
+    daily: DataFrame, history_end: dt.date, horizon_days: int = 14,
+    slow_days: int = 42, fast_days: int = 14, steadying_units: float = 5.0,
 ) -> DataFrame:
     """Seasonal forecast of daily units per item and brand for the next ``horizon_days``.
 
-    For each weekday the forecast is the item's mean units on that weekday
-    over the last ``weeks`` weeks, days without sales counting as zero,
-    scaled by the ratio of the last four weeks to the four before (bounded to
-    0.5-2). The calendar of days is generated per item from the sales table,
-    so the work grows with items times history, not with a fixed input.
+    For each weekday the forecast is the item's mean units on that weekday over its
+    whole history, in which a day counts half as much as one ``slow_days`` later. It is
+    scaled by the trend: the same mean over all weekdays with the shorter half-life
+    ``fast_days``, against the slow one. ``steadying_units`` is added to both sides of that
+    ratio, which keeps items with few sales near 1. Days without sales since an
+    item's first one count as zero.
     """
     end = F.lit(str(history_end)).cast("date")
-    start = F.date_sub(end, weeks * 7 - 1)
+    sold = daily.where(F.col("sales_date") <= end)
     # Each item has one brand (its current menu row), so the item is the key.
     brands = daily.select("menu_item_id", "truck_brand_name").distinct()
-    recent = daily.where((F.col("sales_date") >= start) & (F.col("sales_date") <= end)).select(
-        "menu_item_id", "sales_date", "units"
-    )
-    calendar = brands.select("menu_item_id").withColumn(
-        "sales_date", F.explode(F.sequence(start, end))
-    )
-    filled = calendar.join(recent, ["menu_item_id", "sales_date"], "left").withColumn(
-        "units", F.coalesce(F.col("units"), F.lit(0))
-    )
-    last4 = F.col("sales_date") > F.date_sub(end, 28)
-    earlier4 = ~last4 & (F.col("sales_date") > F.date_sub(end, 56))
-    trend = filled.groupBy("menu_item_id").agg(
-        F.sum(F.when(last4, F.col("units")).otherwise(0)).alias("_late"),
-        F.sum(F.when(earlier4, F.col("units")).otherwise(0)).alias("_early"),
-    ).select(
-        "menu_item_id",
-        F.when(
-            F.col("_early") > 0,
-            F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("_late") / F.col("_early"))),
-        ).otherwise(F.lit(1.0)).alias("trend_factor"),
-    )
-    seasonal = filled.groupBy("menu_item_id", F.dayofweek("sales_date").alias("_dow")).agg(
-        F.avg("units").alias("weekday_mean_units")
-    )
+    age = F.datediff(end, F.col("sales_date"))
+    slow, fast = (F.pow(F.lit(0.5), age / days) for days in (slow_days, fast_days))
+    weekday = F.dayofweek("sales_date").alias("_dow")
+    units = sold.groupBy("menu_item_id", weekday).agg(
+        F.sum(slow * F.col("units")).alias("_slow"), F.sum(fast * F.col("units")).alias("_fast"))
+    # The weights of all days since the first sale, sold or not: one row per item and day.
+    days = sold.groupBy("menu_item_id").agg(F.min("sales_date").alias("_first")).select(
+        "menu_item_id", F.explode(F.sequence("_first", end)).alias("sales_date"))
+    weights = days.groupBy("menu_item_id", weekday).agg(
+        F.sum(slow).alias("_slow_days"), F.sum(fast).alias("_fast_days"))
+    seasonal = weights.join(units, ["menu_item_id", "_dow"], "left").fillna(0.0, ["_slow", "_fast"])
+    total = lambda c: F.sum(c).over(Window.partitionBy("menu_item_id"))
+    level = lambda c: total(c) / total(f"{c}_days") * 7 + steadying_units
+    seasonal = seasonal.select(
+        "menu_item_id", "_dow", (F.col("_slow") / F.col("_slow_days")).alias("weekday_mean_units"),
+        (level("_fast") / level("_slow")).alias("trend_factor"))
     future = brands.withColumn(
         "forecast_date", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days)))
     ).withColumn("_dow", F.dayofweek("forecast_date"))
-    out = future.join(seasonal, ["menu_item_id", "_dow"], "left").join(trend, "menu_item_id", "left")
+    out = future.join(seasonal, ["menu_item_id", "_dow"], "left")
+    # An item first sold less than a week ago has no past day for some weekdays.
     mean = F.coalesce(F.col("weekday_mean_units"), F.lit(0.0))
     factor = F.coalesce(F.col("trend_factor"), F.lit(1.0))
     return out.select(

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.keys import left_lookup
+from curbside.functions.keys import UNKNOWN_KEY, left_lookup
 from curbside.functions.numeric import exact_mean
 from curbside.functions.ranking import positions
 
@@ -132,7 +132,8 @@ def channel_mix_by_month(orders: DataFrame) -> DataFrame:
 def brand_monthly_sales(fact_lines: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Monthly lines, units, net revenue and profit per truck brand."""
     orders = fact_orders.select("order_sk", F.trunc("order_date", "month").alias("month"))
-    lines = fact_lines.join(orders, "order_sk", "inner")
+    # Lines without an order share one key. They match nothing, so they need not meet in one task.
+    lines = fact_lines.where(F.col("order_sk") != UNKNOWN_KEY).join(orders, "order_sk", "inner")
     return lines.groupBy("truck_brand_name", "month").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS, surrogate_key
-from curbside.functions.literals import date_lit
-from curbside.functions.numeric import truncated_percent, truncated_quotient
+from curbside.functions.literals import clock_seconds, date_lit
+from curbside.functions.numeric import finite_or_zero, truncated_percent, truncated_quotient
 from curbside.functions.text import (
     blank_to_null,
     clean_email,
@@ -27,6 +27,7 @@ from curbside.functions.text import (
     contains_any,
     full_name,
     is_blank,
+    json_object,
     map_synonyms,
     norm,
     title_words,
@@ -218,7 +219,7 @@ def stg_menu(raw_menu: DataFrame) -> DataFrame:
     """Menu items with standard categories, margin, nutrition and diet flags."""
     cost = F.coalesce(F.col("cost_of_goods_usd"), F.lit(0).cast("decimal(10,2)"))
     price = F.coalesce(F.col("sale_price_usd"), F.lit(0).cast("decimal(10,2)"))
-    health = F.from_json(F.col("menu_item_health_metrics_obj"), HEALTH_SCHEMA)
+    health = json_object("menu_item_health_metrics_obj", HEALTH_SCHEMA)
     upper_name = F.upper("menu_item_name")
     base = raw_menu.where(
         F.col("menu_item_id").isNotNull() & ~is_blank("menu_item_name")
@@ -240,7 +241,7 @@ def stg_menu(raw_menu: DataFrame) -> DataFrame:
     )
     c, p = F.col("cost_of_goods_usd"), F.col("sale_price_usd")
     numbers = [
-        F.coalesce(F.col(f"_health.{key}").try_cast("double"), F.lit(0.0)).alias(name)
+        finite_or_zero(F.col(f"_health.{key}").try_cast("double")).alias(name)
         for key, name in HEALTH_NUMBERS
     ]
 
@@ -367,9 +368,8 @@ def meal_period(hour: Column) -> Column:
 
 def minutes_crossed(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (negative allowed)."""
-    return F.timestamp_diff(
-        "MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end)
-    ).cast("bigint")
+    minute = lambda ts: F.floor(clock_seconds(ts) / 60)
+    return (minute(end) - minute(start)).cast("bigint")
 
 
 STG_ORDER_HEADER_COLUMNS = [

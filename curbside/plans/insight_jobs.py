@@ -29,7 +29,11 @@ def _members(wh: Warehouse) -> DataFrame:
 
 def customer_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Visits of loyalty customers: orders at most two hours apart."""
-    return C.customer_visit_sessions(_wh(spark, root)["int_orders_enriched"]).select(
+    orders = _wh(spark, root).current_headers.where("customer_id is not null").select(
+        "customer_id", "order_id", "truck_id", "order_total", "order_timestamp")
+    # Several steps read the orders, by customer, by day and one by one.
+    orders = publish_table(orders, f"{work_dir(spark, 'visits')}/orders")
+    return C.customer_visit_sessions(orders).select(
         "customer_id", "visit_start", "visit_end", "orders", "spend", "trucks"
     )
 
@@ -56,14 +60,15 @@ def customer_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
     """K-means behaviour segments of loyalty customers with orders."""
     wh = _wh(spark, root)
     feats = C.behaviour_features(wh["int_orders_enriched"], wh.customer_order_history)
-    return C.customer_behaviour_clusters(feats)
+    # The features are read once for each fit and for the scores.
+    return C.customer_behaviour_clusters(publish_table(feats, f"{work_dir(spark, 'behaviour')}/features"))
 
 
 def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Support, confidence and lift of menu items bought together."""
     wh = _wh(spark, root)
     baskets = MI.basket_items(wh["int_orders_enriched"], wh.valid_lines, wh.keys_of("dim_menu_item"))
-    return MI.item_pair_affinity(baskets)
+    return MI.item_pair_affinity(publish_table(baskets, f"{work_dir(spark, 'baskets')}/items"))
 
 
 def daily_item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:

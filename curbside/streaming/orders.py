@@ -189,14 +189,36 @@ def stream_slow_service_alerts(spark: SparkSession, orders: BatchSink, paths: St
     return sink.read().drop(BATCH_COL)
 
 
-def stream_truck_operating_sessions(
-    spark: SparkSession, orders: BatchSink, paths: StreamPaths, gap: str = "60 minutes"
-) -> DataFrame:
-    """Per-truck session windows: orders less than ``gap`` apart share a session."""
-    sessions = (
-        sink_stream(spark, orders)
-        .where(F.col("truck_id").isNotNull())
-        .groupBy("truck_id", F.session_window("order_timestamp", gap).alias("s"))
+# Spark joins events that are exactly a session gap apart, so the gap stops just short of an hour.
+SESSION_GAP = "59 minutes 59 seconds 999999 microseconds"
+
+
+def merged_sessions(parts: DataFrame) -> DataFrame:
+    """Join a truck's partial sessions that are less than an hour apart.
+
+    A part has no gap of an hour within it, so a part that starts inside another
+    one belongs to the same session.
+    """
+    truck = Window.partitionBy("truck_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(truck.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("session_start") >= reached + F.expr("INTERVAL 60 MINUTES"), F.lit(True))
+    numbered = parts.withColumn("_new", starts).withColumn("_session", F.count_if("_new").over(truck))
+    return numbered.groupBy("truck_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+    ).drop("_session")
+
+
+def stream_truck_operating_sessions(spark: SparkSession, orders: BatchSink, paths: StreamPaths) -> DataFrame:
+    """Per-truck sessions of orders less than an hour apart.
+
+    Each batch stores the sessions of its own orders, so its work does not grow with
+    the stream. Reading the result merges parts that belong together, also
+    where a late order closes a gap.
+    """
+    parts = lambda batch: (
+        batch.where(F.col("truck_id").isNotNull())
+        .groupBy("truck_id", F.session_window("order_timestamp", SESSION_GAP).alias("s"))
         .agg(
             F.min("order_timestamp").alias("session_start"),
             F.max("order_timestamp").alias("session_end"),
@@ -210,15 +232,11 @@ def stream_truck_operating_sessions(
         "orders bigint, revenue decimal(20,2)"
     )
     sink = BatchSink(spark, paths.sink("truck_sessions"), schema)
-    # Sessions can merge when late orders arrive, so each batch restates the
-    # full result and readers take the latest batch.
     run_until_caught_up(
-        sessions.writeStream.outputMode("complete").foreachBatch(sink.write),
+        sink_stream(spark, orders).writeStream.foreachBatch(lambda batch, n: sink.write(parts(batch), n)),
         paths.checkpoint("truck_sessions"),
     )
-    out = sink.read()
-    last = out.agg(F.max(BATCH_COL)).first()[0]
-    return out.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
+    return merged_sessions(sink.read().drop(BATCH_COL))
 
 
 def stream_item_daily_units(
@@ -269,7 +287,12 @@ def stream_load_quality_monitor(spark: SparkSession, source: str, paths: StreamP
             batch.where(F.col("order_id").isNotNull()), ["order_id"],
             [c for c in raw_cols if c != "order_id"],
         ).select("order_id", LOAD_TS)
-        new = firsts.join(seen.read().select("order_id"), "order_id", "left_anti")
+        lo, hi = firsts.agg(F.min("order_id"), F.max("order_id")).first()
+        earlier = seen.read().select("order_id")
+        if lo is not None:
+            # Parquet statistics skip earlier batches without ids in this range.
+            earlier = earlier.where(F.col("order_id").between(lo, hi))
+        new = firsts.join(earlier, "order_id", "left_anti")
         new_per_load = new.groupBy(LOAD_TS).agg(F.count(F.lit(1)).alias("_new"))
         lag = F.datediff(F.to_date(LOAD_TS), F.to_date("order_ts"))
         per_load = batch.groupBy(LOAD_TS).agg(

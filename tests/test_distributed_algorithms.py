@@ -5,6 +5,7 @@ import math
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions.ranking import positions
@@ -140,7 +141,8 @@ def test_identity_resolution_matches_union_find(spark):
     assert got == _components(members)
 
 
-def test_item_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("together", [64, 2])
+def test_item_pairs_match_brute_force(spark, together):
     rng = random.Random(5)
     baskets = set()
     for order in range(400):
@@ -148,7 +150,7 @@ def test_item_pairs_match_brute_force(spark):
             baskets.add((order, item))
     df = spark.createDataFrame(sorted(baskets), "order_id long, menu_item_id long")
     got = {(r.item_a, r.item_b): (r.support, round(r.confidence, 9), round(r.lift, 9))
-           for r in MI.item_pair_affinity(df, min_support=20).collect()}
+           for r in MI.item_pair_affinity(df, 20, together).collect()}
     per_order = {}
     for o, i in baskets:
         per_order.setdefault(o, set()).add(i)

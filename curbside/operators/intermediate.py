@@ -71,11 +71,16 @@ def order_basket_totals(stg_details: DataFrame, stg_menu: DataFrame) -> DataFram
     An unknown menu item costs 0 and adds no category. Orders whose lines
     point to no header are kept.
     """
-    lines = valid_current_lines(stg_details).select(
+    return priced_baskets(valid_current_lines(stg_details), current_menu(stg_menu))
+
+
+def priced_baskets(valid_lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Totals per order of current valid lines and current menu rows."""
+    lines = valid_lines.select(
         "order_id", "menu_item_id", "quantity", "unit_price", "net_line_total",
         "line_discount_amount",
     )
-    menu = current_menu(stg_menu).select("menu_item_id", "item_category", "cost_of_goods_usd")
+    menu = menu.select("menu_item_id", "item_category", "cost_of_goods_usd")
     return basket_totals(lines.join(menu, "menu_item_id", "left"))
 
 
@@ -191,18 +196,21 @@ def int_orders_enriched_from(headers: DataFrame, basket: DataFrame) -> DataFrame
 
 
 def item_sales(stg_details: DataFrame, stg_headers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per menu item: units, revenue, discounts, order count and sales slices.
+    """Per menu item: units, revenue, discounts, order count and sales slices."""
+    return item_sales_of(valid_current_lines(stg_details), current_headers(stg_headers), as_of)
+
+
+def item_sales_of(valid_lines: DataFrame, headers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales per menu item of current valid lines.
 
-    Current valid lines inner-join current headers, so orphan lines drop
-    out. All slices are computed in the same single aggregation.
+    They inner-join current headers, so orphan lines drop out. All slices are
+    computed in the same single aggregation.
     """
-    lines = valid_current_lines(stg_details).select(
+    lines = valid_lines.select(
         "order_id", "menu_item_id", "quantity", "unit_price", "net_line_total",
         "line_discount_amount",
     )
-    headers = current_headers(stg_headers).select(
-        "order_id", "order_timestamp", "order_channel", "meal_period"
-    )
+    headers = headers.select("order_id", "order_timestamp", "order_channel", "meal_period")
     sold = lines.join(headers, "order_id", "inner")
     q = F.col("quantity").cast("double")
     recent = F.col("order_timestamp") >= _ts(as_of) - F.expr("INTERVAL 30 DAYS")
@@ -271,8 +279,12 @@ def int_menu_profitability(
     stg_menu: DataFrame, stg_details: DataFrame, stg_headers: DataFrame, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Every validly priced item with sales, realised margin, tiers and peak period."""
+    return menu_profitability_of(stg_menu, item_sales(stg_details, stg_headers, as_of))
+
+
+def menu_profitability_of(stg_menu: DataFrame, sales: DataFrame) -> DataFrame:
+    """Validly priced items with the given ``item_sales``."""
     items = current_menu(stg_menu.where("has_valid_pricing"))
-    sales = item_sales(stg_details, stg_headers, as_of)
     joined = items.join(sales, "menu_item_id", "left")
     filled = joined.select(
         *STG_MENU_COLUMNS,

@@ -362,11 +362,16 @@ def fact_order_detail(
     ``valid_lines`` are current staged lines that pass the validity rule.
     """
     orders = fact_order_df.select("order_id", "order_sk")
+    return line_facts(valid_lines.join(orders, "order_id", "left"), dim_menu_item_df)
+
+
+def line_facts(lines: DataFrame, dim_menu_item_df: DataFrame) -> DataFrame:
+    """The line fact for lines that carry their ``order_sk``, or NULL for an unknown order."""
     items = dim_menu_item_df.select(
         "menu_item_id", "menu_item_sk", F.col("cost_of_goods_usd").alias("_cost"),
         "item_category", "truck_brand_name", "is_vegetarian", "is_vegan", "is_gluten_free",
     )
-    df = valid_lines.join(orders, "order_id", "left").join(items, "menu_item_id", "left")
+    df = lines.join(items, "menu_item_id", "left")
     cost = (
         F.col("quantity") * F.coalesce(F.col("_cost"), F.lit(0).cast("decimal(10,2)"))
     ).cast("decimal(22,2)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators import diagnostics as D
 from curbside.operators import quality as Q
-from curbside.plans.models import MODEL_ORDER, Warehouse
+from curbside.plans.models import CURRENT_ROWS, MODEL_ORDER, Warehouse
 from curbside.session import work_dir
 from curbside.sources.feeds import FEED_ORDER, RawTables
 from curbside.sources.tables import publish_table
@@ -77,6 +77,9 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared check on the twenty models."""
     wh = _wh(spark, root)
+    # Models that others and several checks read, stored once each.
+    folder = work_dir(spark, "quality")
+    wh.store(["stg_order_headers", "stg_order_details", *CURRENT_ROWS, "int_orders_enriched"], folder)
     return Q.quality_report({m: wh[m] for m in MODEL_ORDER}, Q.DECLARED_RULES)
 
 

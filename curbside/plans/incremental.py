@@ -10,87 +10,61 @@ header or line feed is one run, in ascending order):
 2. staged headers: the same with ``order_timestamp`` as the mark and
    ``order_id`` as the key;
 3. order fact: recompute the orders whose header was staged in this run from
-   the staged tables and the master data loaded by ``T``, and upsert them;
+   the staged tables and the whole master data, and upsert them;
 4. line fact: compute the valid lines staged in this run, resolving the order
-   key against the order fact as it now stands and the item against the menu
-   dimension as of ``T``, and upsert them.
+   key against the orders staged by now and the item against the menu
+   dimension, and upsert them.
 
 A catch-up job applies any number of pending runs at once, exactly as if they
 ran one by one: the mark a run sees is the larger of the stored mark and the
-largest value among the earlier runs' cleaned rows, which is a running
-maximum over a table with one row per run. Every run's effect is therefore
-one equi-join and one filter, not one Spark job per load. The result of each
-job is published as a new version of each table and the completed runs are
-recorded last, so a job stopped at any point is simply run again: runs
-already applied leave nothing above the marks and rewrite identical rows.
+largest value among the earlier runs' cleaned rows. Each job writes one batch
+per table, and records its runs last together with the versions that make up
+each table. A job stopped at any point is simply run again: readers ignore what
+it left behind, and its version numbers are not used again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.keys import LOAD_TS, UNKNOWN_KEY, latest_per_key, surrogate_key
+from curbside.functions.keys import LOAD_TS, surrogate_key
 from curbside.functions.literals import literal, ts_lit
-from curbside.functions.numeric import truncated_percent
 from curbside.operators import intermediate as I
 from curbside.operators import marts as M
 from curbside.operators import staging as S
+from curbside.plans.models import Warehouse
 from curbside.sources.feeds import RawTables
-from curbside.sources.tables import (
-    RangeVersionedTable,
-    align_to_batch,
-    check_schema,
-    publish_version,
-    read_table,
-    schema_drift,
-    table_exists,
+from curbside.sources.tables import MaintainedTable, publish_version, read_table, table_exists
+
+KEYS = {
+    "headers": "order_id", "details": "order_detail_id",
+    "fact_order": "order_id", "fact_order_detail": "order_detail_id",
+}
+TABLES = tuple(KEYS)
+FACTS = ("fact_order", "fact_order_detail")
+LEDGER_SCHEMA = (
+    "run_ts timestamp_ntz, versions map<string,array<int>>, header_mark timestamp_ntz, detail_mark bigint"
 )
 
 
 @dataclass(frozen=True)
 class IncrementalState:
-    """Folders of the four maintained tables and the run ledger.
-
-    Each table is laid out by key range (``width`` keys per range) so a job
-    rewrites only the ranges it touches.
-    """
+    """Folders of the maintained tables and of the ledger of completed runs."""
 
     root: str
-    width: int = 1_000_000
-
-    @property
-    def headers(self) -> str:
-        return f"{self.root}/stg_order_headers"
-
-    @property
-    def details(self) -> str:
-        return f"{self.root}/stg_order_details"
-
-    @property
-    def fact_order(self) -> str:
-        return f"{self.root}/fact_order"
-
-    @property
-    def fact_order_detail(self) -> str:
-        return f"{self.root}/fact_order_detail"
+    most_batches: int = 20
 
     @property
     def ledger(self) -> str:
         return f"{self.root}/completed_runs"
 
-    def tables(self, spark: SparkSession) -> dict[str, RangeVersionedTable]:
-        return {
-            "headers": RangeVersionedTable(spark, self.headers, "order_id", self.width),
-            "details": RangeVersionedTable(spark, self.details, "order_detail_id", self.width),
-            "fact_order": RangeVersionedTable(spark, self.fact_order, "order_id", self.width),
-            "fact_order_detail": RangeVersionedTable(
-                spark, self.fact_order_detail, "order_detail_id", self.width
-            ),
-        }
+    def table(self, spark: SparkSession, name: str) -> MaintainedTable:
+        return MaintainedTable(spark, f"{self.root}/{name}", KEYS[name], most_batches=self.most_batches)
 
 
 def load_times(raw: RawTables) -> list[dt.datetime]:
@@ -105,59 +79,33 @@ def load_times(raw: RawTables) -> list[dt.datetime]:
     return [r[0] for r in stamps]
 
 
-def kept_by_runs(batch: DataFrame, prior_mark, mark_col: str) -> DataFrame:
-    """Rows each run keeps under a strict high-water mark on ``mark_col``.
+def kept_by_runs(batch: DataFrame, mark, mark_col: str) -> tuple[DataFrame, object]:
+    """Rows each run keeps under a strict high-water mark on ``mark_col``, and the new mark.
 
     ``batch`` holds the cleaned rows of the runs being applied, each stamped
-    with its run. A run's mark is the larger of ``prior_mark`` (the stored
-    table's maximum, None when empty) and the largest value of all earlier
-    runs in the batch. The per-run table has one row per load, so its
-    unpartitioned running maximum and the broadcast back are bounded by the
-    number of loads applied in one job.
+    with its run, and ``mark`` the largest value staged before (None if none).
+    There is one mark for each run, so the table of marks is small.
     """
-    per_run = batch.groupBy(LOAD_TS).agg(F.max(mark_col).alias("_run_max"))
-    earlier = Window.orderBy(LOAD_TS).rowsBetween(Window.unboundedPreceding, -1)
-    mark: Column = F.max("_run_max").over(earlier)
-    if prior_mark is not None:
-        mark = F.greatest(mark, literal(prior_mark))
-    marks = per_run.select(LOAD_TS, mark.alias("_mark"))
-    joined = batch.join(F.broadcast(marks), LOAD_TS, "inner")
-    return joined.where(F.col("_mark").isNull() | (F.col(mark_col) > F.col("_mark"))).drop("_mark")
-
-
-def last_run_rows(kept: DataFrame, key: list[str]) -> DataFrame:
-    """For each key, the kept rows of the last run that kept it (copies stay)."""
-    w = Window.partitionBy(*key)
+    per_run = batch.groupBy(LOAD_TS).agg(F.max(mark_col).alias("_mark"))
+    marks = []
+    for run, largest in sorted(map(tuple, per_run.collect())):
+        marks.append((run, mark))
+        mark = largest if mark is None else max(mark, largest)
+    table = batch.sparkSession.createDataFrame(marks, per_run.schema)
+    kept = batch.join(F.broadcast(table), LOAD_TS)
+    return kept.where(F.col("_mark").isNull() | (F.col(mark_col) > F.col("_mark"))).drop("_mark"), mark
+
+
+def last_run_rows(kept: DataFrame, key: str) -> DataFrame:
+    """For each key, the kept rows of the last run that kept it (copies stay), with both runs."""
+    w = Window.partitionBy(key)
     return (
-        kept.withColumn("_last", F.max(LOAD_TS).over(w))
-        .where(F.col(LOAD_TS) == F.col("_last"))
-        .drop("_last")
+        kept.withColumn("created_ts", F.min(LOAD_TS).over(w))
+        .withColumn("updated_ts", F.max(LOAD_TS).over(w))
+        .where(F.col(LOAD_TS) == F.col("updated_ts"))
     )
 
 
-def advance_staged(
-    table: RangeVersionedTable,
-    committed: set[int],
-    prior_mark,
-    batch: DataFrame,
-    mark_col: str,
-    policy: str = "fail",
-) -> tuple[int, DataFrame, object]:
-    """Apply the runs in ``batch`` to a staged table; only touched key ranges are rewritten.
-
-    Returns the version written, the rows the runs kept and the new mark
-    (the largest ``mark_col`` among the batch's cleaned rows and the prior mark).
-    """
-    sample = table.read(committed)
-    check_schema(sample.schema if sample is not None else None, batch, policy)
-    kept = kept_by_runs(batch, prior_mark, mark_col)
-    version = table.next_version()
-    table.upsert(committed, last_run_rows(kept, [table.key]), version)
-    batch_max = batch.agg(F.max(mark_col)).first()[0]
-    marks = [m for m in (prior_mark, batch_max) if m is not None]
-    return version, kept, (max(marks) if marks else None)
-
-
 def _in_runs(df: DataFrame, first, last) -> DataFrame:
     cond = F.col(LOAD_TS) <= ts_lit(last)
     if first is not None:
@@ -165,277 +113,104 @@ def _in_runs(df: DataFrame, first, last) -> DataFrame:
     return df.where(cond)
 
 
-def _first_seen(df: DataFrame, key: str, name: str) -> DataFrame:
-    """First load that delivered each id: the id exists in its dimension from then on."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(LOAD_TS).alias(name))
-
-
-def _menu_versions(stg_menu: DataFrame) -> DataFrame:
-    """Menu rows valid from their load until the item's next load.
-
-    One row per item and load (ties to the smallest columns), with
-    ``_valid_to`` the item's next load stamp; looking a line up needs an
-    equi-join on the item and a range test on the stamp.
-    """
-    cols = [c for c in I.STG_MENU_COLUMNS if c != "menu_item_id"]
-    per_load = latest_per_key(stg_menu, ["menu_item_id", LOAD_TS], cols)
-    nxt = Window.partitionBy("menu_item_id").orderBy(LOAD_TS)
-    return per_load.withColumn("_valid_to", F.lead(LOAD_TS).over(nxt))
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("created_ts", F.col(LOAD_TS)).withColumn("updated_ts", F.col(LOAD_TS))
 
 
-def _as_of_lookup(rows: DataFrame, at: str, versions: DataFrame, prefix: str) -> DataFrame:
-    """Left-join each row to the menu version in force at its time ``at``."""
-    v = versions.select(
-        *[F.col(c).alias(f"{prefix}{c}") for c in versions.columns if c != "menu_item_id"],
-        F.col("menu_item_id").alias(f"{prefix}menu_item_id"),
-    )
-    cond = (
-        (rows["menu_item_id"] == v[f"{prefix}menu_item_id"])
-        & (v[f"{prefix}{LOAD_TS}"] <= rows[at])
-        & (v[f"{prefix}_valid_to"].isNull() | (rows[at] < v[f"{prefix}_valid_to"]))
-    )
-    return rows.join(v, cond, "left")
+def _range(rows: DataFrame, column: str) -> tuple:
+    return tuple(rows.agg(F.min(column), F.max(column)).first())
 
 
-def fact_order_rows(
-    headers: DataFrame, details: DataFrame, raw: RawTables, first, last
-) -> DataFrame:
-    """Order-fact rows for the orders whose header was staged in runs (first, last].
+def fact_order_rows(staged: DataFrame, lines: DataFrame, raw: RawTables) -> DataFrame:
+    """The order fact of newly staged headers, with the lines staged by each header's run."""
+    runs = I.current_headers(staged).select("order_id", "created_ts", F.col(LOAD_TS).alias("_run"))
+    in_time = lines.join(runs.select("order_id", "_run"), "order_id").where(F.col(LOAD_TS) <= F.col("_run")).drop("_run")
+    models = Warehouse(raw)
+    models.use("stg_order_headers", staged)
+    models.use("stg_order_details", in_time)
+    created = runs.select("order_id", "created_ts")
+    return _stamped(models["fact_order"]).drop("created_ts").join(created, "order_id")
 
-    Each order is computed as of the run that staged it last: its lines are
-    the valid staged lines loaded by then, its items the menu rows in force
-    then, and its dimension keys those of ids delivered by then.
-    """
-    orders = I.current_headers(_in_runs(headers, first, last)).withColumnRenamed(LOAD_TS, "_run")
-    runs = orders.select("order_id", "_run")
-    lo, hi = runs.agg(F.min("order_id"), F.max("order_id")).first()
-    lines = details.where("is_valid_line_item")
-    if lo is not None:
-        # Lines arrive with their orders, so the staged lines of this job's
-        # orders sit in few row groups; the range lets Parquet skip the rest.
-        lines = lines.where(F.col("order_id").between(lo, hi))
-    in_time = lines.join(runs, "order_id", "inner").where(F.col(LOAD_TS) <= F.col("_run"))
-    current = I.current_lines(in_time)
-    menu = _menu_versions(S.stg_menu(raw.raw_menu))
-    priced = _as_of_lookup(current, "_run", menu, "_m_").select(
-        "order_id", "quantity", "unit_price", "net_line_total", "line_discount_amount",
-        F.col("_m_item_category").alias("item_category"),
-        F.col("_m_cost_of_goods_usd").alias("cost_of_goods_usd"),
-    )
-    basket = I.basket_totals(priced)
-    enriched = I.int_orders_enriched_from(orders.withColumnRenamed("_run", LOAD_TS), basket)
-    enriched = enriched.withColumn("_run", F.col(LOAD_TS))
-    trucks = _first_seen(S.stg_truck(raw.raw_truck), "truck_id", "_truck_seen")
-    locations = _first_seen(S.stg_locations(raw.raw_location), "location_id", "_location_seen")
-    customers = _first_seen(
-        S.stg_customer_loyalty(raw.raw_customer_loyalty), "customer_id", "_customer_seen"
-    )
-    keyed = (
-        enriched.join(trucks, "truck_id", "left")
-        .join(locations, "location_id", "left")
-        .join(customers, "customer_id", "left")
-    )
 
-    def sk(natural: str, seen: str) -> Column:
-        return F.when(F.col(seen) <= F.col("_run"), surrogate_key(natural)).otherwise(
-            F.lit(UNKNOWN_KEY)
-        )
-
-    return keyed.select(
-        surrogate_key("order_id").alias("order_sk"),
-        "order_id",
-        sk("truck_id", "_truck_seen").alias("truck_sk"),
-        sk("location_id", "_location_seen").alias("location_sk"),
-        sk("customer_id", "_customer_seen").alias("customer_sk"),
-        F.to_date("order_timestamp").alias("order_date"),
-        *M.FACT_ORDER_COLUMNS[6:],
-        *M.FACT_ORDER_EXTRA,
-        "truck_id", "location_id", "customer_id",
-        "_run",
-    )
-
-
-def fact_order_detail_rows(
-    details: DataFrame, fact_order: DataFrame, raw: RawTables, first, last
-) -> DataFrame:
-    """Line-fact rows for the valid lines staged in runs (first, last].
-
-    The order key resolves when the order entered the order fact in a run at
-    or before the line's run; the item resolves to the validly priced menu
-    version in force at the line's run.
-    """
-    lines = I.current_lines(_in_runs(details, first, last).where("is_valid_line_item"))
-    orders = fact_order.select(
-        "order_id", "order_sk", F.col("_first_run").alias("_order_first_run")
-    )
-    with_order = lines.join(orders, "order_id", "left")
-    valid_menu = _menu_versions(S.stg_menu(raw.raw_menu).where("has_valid_pricing"))
-    priced = _as_of_lookup(with_order, LOAD_TS, valid_menu, "_m_")
-    known_order = F.col("_order_first_run").isNotNull() & (F.col("_order_first_run") <= F.col(LOAD_TS))
-    known_item = F.col("_m_menu_item_id").isNotNull()
-    cost = (
-        F.col("quantity") * F.when(known_item, F.col("_m_cost_of_goods_usd")).otherwise(
-            F.lit(0).cast("decimal(10,2)")
-        )
-    ).cast("decimal(22,2)")
-    rows = priced.withColumn("line_cost_of_goods", cost).withColumn(
-        "line_profit",
-        (F.col("net_line_total") - F.col("line_cost_of_goods")).cast("decimal(24,4)"),
-    )
-    return rows.select(
-        surrogate_key("order_detail_id").alias("order_detail_sk"),
-        "order_detail_id",
-        F.when(known_order, F.col("order_sk")).otherwise(F.lit(UNKNOWN_KEY)).alias("order_sk"),
-        F.when(known_item, surrogate_key("menu_item_id")).otherwise(F.lit(UNKNOWN_KEY)).alias(
-            "menu_item_sk"
-        ),
-        "quantity", "unit_price", "line_total", "net_line_total", "line_cost_of_goods",
-        "line_profit",
-        truncated_percent(F.col("line_profit"), F.col("net_line_total"), 4, 4)
-        .cast("decimal(38,4)")
-        .alias("line_profit_margin_pct"),
-        F.col("_m_item_category").alias("item_category"),
-        F.col("_m_truck_brand_name").alias("truck_brand_name"),
-        *[
-            F.coalesce(F.col(f"_m_{f}"), F.lit(False)).alias(f)
-            for f in ["is_vegetarian", "is_vegan", "is_gluten_free"]
-        ],
-        *M.FACT_ORDER_DETAIL_EXTRA,
-        "order_id",
-        "menu_item_id",
-        F.col(LOAD_TS).alias("_run"),
-    )
-
-
-def _upsert_fact(
-    table: RangeVersionedTable, committed: set[int], batch: DataFrame, policy: str
-) -> int:
-    """Upsert fact rows; under ``sync_all_columns`` every range takes the batch's shape."""
-    current = table.read(committed)
-    realign = None
-    if current is not None and any(
-        d[3] != "keep" for d in schema_drift(current.schema, batch.schema)
-    ):
-        if policy == "fail":
-            check_schema(current.schema, batch, "fail")
-        realign = align_to_batch
-    version = table.next_version()
-    table.upsert(committed, batch, version, realign)
-    return version
-
-
-TABLES = ("headers", "details", "fact_order", "fact_order_detail")
+def fact_order_detail_rows(staged: DataFrame, headers: DataFrame | None, raw: RawTables) -> DataFrame:
+    """The line fact of newly staged lines; only orders staged by a line's run are known to it."""
+    lines = I.valid_current_lines(staged)
+    if headers is None:
+        lines = lines.withColumn("order_sk", F.lit(None).cast("string"))
+    else:
+        first = headers.groupBy("order_id").agg(F.min("created_ts").alias("_since"))
+        known = F.when(F.col("_since") <= F.col(LOAD_TS), surrogate_key("order_id"))
+        lines = lines.join(first, "order_id", "left").withColumn("order_sk", known).drop("_since")
+    return _stamped(M.line_facts(lines, Warehouse(raw).keys_of("dim_menu_item")))
 
 
 def apply_runs(
-    spark: SparkSession,
-    raw: RawTables,
-    state: IncrementalState,
-    committed: dict[str, set[int]],
-    marks: dict[str, object],
-    first,
-    last,
-    policy: str = "fail",
-    fact_policy: str = "sync_all_columns",
-) -> tuple[dict[str, int], dict[str, object]]:
-    """Apply every run with a load stamp in (first, last]; return versions and marks.
-
-    ``committed`` names, per table, the versions written by recorded jobs;
-    anything else on disk (a job that stopped half way) is ignored.
-    """
-    tables = state.tables(spark)
-    window_raw = raw.as_of_load(last)
-    header_batch = _in_runs(S.stg_order_headers(raw.raw_order_header), first, last)
-    detail_batch = _in_runs(S.stg_order_details(raw.raw_order_detail), first, last)
-    new: dict[str, int] = {}
-    new_marks: dict[str, object] = {}
-    new["details"], _, new_marks["details"] = advance_staged(
-        tables["details"], committed["details"], marks.get("details"), detail_batch,
-        "order_detail_id", policy,
-    )
-    new["headers"], header_kept, new_marks["headers"] = advance_staged(
-        tables["headers"], committed["headers"], marks.get("headers"), header_batch,
-        "order_timestamp", policy,
-    )
-    details = tables["details"].read(committed["details"] | {new["details"]})
-    staged_now = last_run_rows(header_kept, ["order_id"])
-    facts = fact_order_rows(staged_now, details, window_raw, first, last)
-    # An order enters the fact in the first run that staged its header: its
-    # stored first run, else the earliest run of this job that kept it.
-    firsts = header_kept.groupBy("order_id").agg(F.min(LOAD_TS).alias("_batch_first"))
-    facts = facts.join(firsts, "order_id", "left")
-    order_table = tables["fact_order"]
-    job_ranges = {
-        r[0] for r in header_kept.select(order_table.range_of(F.col("order_id"))).distinct().collect()
-    }
-    old_fact = order_table.read(committed["fact_order"], job_ranges)
-    if old_fact is not None:
-        earlier = old_fact.select("order_id", F.col("_first_run").alias("_old_first"))
-        facts = facts.join(earlier, "order_id", "left")
-    else:
-        facts = facts.withColumn("_old_first", ts_lit(None))
-    facts = facts.withColumn(
-        "_first_run", F.coalesce("_old_first", "_batch_first", "_run")
-    ).drop("_old_first", "_batch_first")
-    new["fact_order"] = _upsert_fact(
-        tables["fact_order"], committed["fact_order"], facts, fact_policy
-    )
-    staged_lines = _in_runs(details, first, last)
-    line_ranges = {
-        r[0] for r in staged_lines.select(order_table.range_of(F.col("order_id"))).distinct().collect()
+    spark: SparkSession, raw: RawTables, state: IncrementalState, versions: dict[str, list[int]],
+    marks: dict[str, object], first, last, tables: Collection[str] = TABLES,
+    policy: str = "fail", fact_policy: str = "sync_all_columns",
+) -> tuple[dict[str, list[int]], dict[str, object]]:
+    """Apply every run with a load stamp in (first, last]; return the new versions and marks."""
+    stored = {name: state.table(spark, name) for name in tables}
+    # Above all numbers that a recorded job or a stopped one has used for any table.
+    version = 1 + max([0, *(v for used in versions.values() for v in used), *(t.last_version() for t in stored.values())])
+    now, marks = dict(versions), dict(marks)
+
+    def add(name: str, rows: DataFrame, how: str) -> DataFrame:
+        now[name] = stored[name].add(versions.get(name, []), rows, version, how)
+        if now[name] == [version]:
+            # A merged table also holds older runs.
+            return _in_runs(stored[name].read([version]), first, last)
+        return stored[name].read([version])
+
+    feeds = {
+        "details": (S.stg_order_details, raw.raw_order_detail, "order_detail_id"),
+        "headers": (S.stg_order_headers, raw.raw_order_header, "order_timestamp"),
     }
-    fact_order = order_table.read(committed["fact_order"] | {new["fact_order"]}, line_ranges)
-    if fact_order is None:
-        fact_order = facts.limit(0)
-    lines = fact_order_detail_rows(staged_lines, fact_order, window_raw, first, last)
-    new["fact_order_detail"] = _upsert_fact(
-        tables["fact_order_detail"], committed["fact_order_detail"], lines, fact_policy
-    )
-    return new, new_marks
-
-
-LEDGER_SCHEMA = (
-    "run_ts timestamp_ntz, headers int, details int, fact_order int, fact_order_detail int, "
-    "header_mark timestamp_ntz, detail_mark bigint"
-)
+    staged = {}
+    for name, (clean, feed, mark_col) in feeds.items():
+        if name in stored:
+            kept, marks[name] = kept_by_runs(_in_runs(clean(feed), first, last), marks.get(name), mark_col)
+            staged[name] = add(name, last_run_rows(kept, KEYS[name]), policy)
+    if "fact_order" in stored:
+        # Lines arrive with their orders, so most staged lines lie outside the job's range of orders.
+        lines = stored["details"].read(now["details"]).where(
+            F.col("order_id").between(*map(literal, _range(staged["headers"], "order_id"))))
+        add("fact_order", fact_order_rows(staged["headers"], lines, raw), fact_policy)
+    if "fact_order_detail" in stored:
+        headers = stored["headers"].read(now["headers"], _range(staged["details"], "order_id"))
+        add("fact_order_detail", fact_order_detail_rows(staged["details"], headers, raw), fact_policy)
+    return now, marks
 
 
 def recorded_state(spark: SparkSession, state: IncrementalState):
-    """Completed runs, the versions their jobs wrote (per table) and the latest marks."""
+    """Completed runs, the versions that make up each table, and the latest marks."""
     if not table_exists(spark, state.ledger):
-        return [], {t: set() for t in TABLES}, {}
+        return [], {}, {}
     rows = sorted(read_table(spark, state.ledger).collect(), key=lambda r: r["run_ts"])
-    committed = {t: {r[t] for r in rows} for t in TABLES}
     last = rows[-1]
     marks = {"headers": last["header_mark"], "details": last["detail_mark"]}
-    return rows, committed, marks
+    return rows, {k: list(v) for k, v in last["versions"].items()}, marks
 
 
-def current_tables(spark: SparkSession, state: IncrementalState) -> dict[str, DataFrame | None]:
-    """The four tables as recorded by the last completed job."""
-    _, committed, _ = recorded_state(spark, state)
-    tables = state.tables(spark)
-    return {t: tables[t].read(committed[t]) for t in TABLES}
+def current_tables(spark: SparkSession, state: IncrementalState) -> dict[str, DataFrame]:
+    """The maintained tables as recorded by the last completed job."""
+    _, versions, _ = recorded_state(spark, state)
+    return {name: state.table(spark, name).read(used) for name, used in versions.items()}
 
 
 def refresh_incremental(
-    spark: SparkSession,
-    raw: RawTables,
-    state: IncrementalState,
-    until=None,
-    runs_per_job: int | None = None,
-    policy: str = "fail",
-    stop_after_jobs: int | None = None,
+    spark: SparkSession, raw: RawTables, state: IncrementalState, until=None,
+    runs_per_job: int | None = None, policy: str = "fail", stop_after_jobs: int | None = None,
+    tables: Collection[str] = TABLES,
 ) -> list:
     """Apply all pending runs (up to ``until``) in jobs of ``runs_per_job`` runs.
 
-    Returns the runs applied. Each job records its runs with the versions it
-    wrote and the new marks, so a stopped refresh resumes after the last
-    recorded job and ignores whatever a stopped job left behind.
+    Returns the runs applied. ``tables`` are those to maintain, the same ones in
+    every refresh of a state; both facts need the two staged tables.
     ``stop_after_jobs`` ends early, as an interruption would.
     """
     times = [t for t in load_times(raw) if until is None or t <= until]
-    rows, committed, marks = recorded_state(spark, state)
+    rows, versions, marks = recorded_state(spark, state)
     done = {r["run_ts"] for r in rows}
     pending = [t for t in times if t not in done]
     last_done = max(done) if done else None
@@ -446,13 +221,9 @@ def refresh_incremental(
         if stop_after_jobs is not None and n >= stop_after_jobs:
             break
         chunk = pending[i : i + size]
-        versions, marks = apply_runs(spark, raw, state, committed, marks, last_done, chunk[-1],
-                                     policy)
-        committed = {t: committed[t] | {versions[t]} for t in TABLES}
-        ledger += [
-            (t, *[versions[k] for k in TABLES], marks.get("headers"), marks.get("details"))
-            for t in chunk
-        ]
+        versions, marks = apply_runs(
+            spark, raw, state, versions, marks, last_done, chunk[-1], tables, policy)
+        ledger += [(t, versions, marks.get("headers"), marks.get("details")) for t in chunk]
         publish_version(spark.createDataFrame(ledger, LEDGER_SCHEMA), state.ledger)
         applied.extend(chunk)
         last_done = chunk[-1]

@@ -10,7 +10,7 @@ instead of recomputing its lineage).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,10 +18,13 @@ from curbside.operators import intermediate as I
 from curbside.operators import marts as M
 from curbside.operators import staging as S
 from curbside.sources.feeds import RawTables
-from curbside.sources.tables import publish_view, read_table, table_exists
+from curbside.sources.tables import publish_table, publish_view, read_table, table_exists
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1)
 
+# What several models read of the order feeds: one row per order, and per valid line.
+CURRENT_ROWS = ("current_headers", "valid_lines")
+
 MODEL_ORDER = [
     "stg_countries", "stg_franchises", "stg_locations", "stg_menu", "stg_truck",
     "stg_customer_loyalty", "stg_order_headers", "stg_order_details", "int_orders_enriched",
@@ -49,11 +52,13 @@ class Warehouse:
             ),
             "stg_order_headers": lambda: S.stg_order_headers(raw.raw_order_header),
             "stg_order_details": lambda: S.stg_order_details(raw.raw_order_detail),
-            "int_orders_enriched": lambda: I.int_orders_enriched(
-                self["stg_order_headers"], self["stg_order_details"], self["stg_menu"]
+            "current_headers": lambda: I.current_headers(self["stg_order_headers"]),
+            "valid_lines": lambda: I.valid_current_lines(self["stg_order_details"]),
+            "int_orders_enriched": lambda: I.int_orders_enriched_from(
+                self["current_headers"], self.order_basket_totals
             ),
-            "int_menu_profitability": lambda: I.int_menu_profitability(
-                self["stg_menu"], self["stg_order_details"], self["stg_order_headers"], as_of
+            "int_menu_profitability": lambda: I.menu_profitability_of(
+                self["stg_menu"], self.item_sales
             ),
             "int_customers_segmented": lambda: I.int_customers_segmented(
                 self["stg_customer_loyalty"], self["int_orders_enriched"], as_of
@@ -101,6 +106,11 @@ class Warehouse:
         self._models[name] = df
         self._stored.add(name)
 
+    def store(self, names: Sequence[str], folder: str) -> None:
+        """Write models under ``folder`` and let all others read them from there."""
+        for name in names:
+            self.use(name, publish_table(self[name], f"{folder}/{name}"))
+
     def register_views(self, names=None) -> None:
         """Expose models to Spark SQL as temporary views named after them."""
         for name in names or MODEL_ORDER:
@@ -126,7 +136,7 @@ class Warehouse:
     # Shared building blocks, exposed for reports and checks.
     @property
     def current_headers(self) -> DataFrame:
-        return I.current_headers(self["stg_order_headers"])
+        return self["current_headers"]
 
     @property
     def current_lines(self) -> DataFrame:
@@ -134,7 +144,7 @@ class Warehouse:
 
     @property
     def valid_lines(self) -> DataFrame:
-        return I.valid_current_lines(self["stg_order_details"])
+        return self["valid_lines"]
 
     @property
     def current_menu(self) -> DataFrame:
@@ -142,11 +152,11 @@ class Warehouse:
 
     @property
     def order_basket_totals(self) -> DataFrame:
-        return I.order_basket_totals(self["stg_order_details"], self["stg_menu"])
+        return I.priced_baskets(self["valid_lines"], self.current_menu)
 
     @property
     def item_sales(self) -> DataFrame:
-        return I.item_sales(self["stg_order_details"], self["stg_order_headers"], self.as_of)
+        return I.item_sales_of(self["valid_lines"], self["current_headers"], self.as_of)
 
     @property
     def customer_order_history(self) -> DataFrame:

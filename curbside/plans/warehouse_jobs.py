@@ -41,35 +41,36 @@ INCREMENTAL_LINE_FACT_COLUMNS = [
 ]
 
 
-def _incremental(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _incremental(spark: SparkSession, root: str, *tables: str) -> DataFrame:
+    """Maintain the given tables over all loads; return the last of them."""
     state = IncrementalState(work_dir(spark, "incremental"))
-    refresh_incremental(spark, RawTables(spark, root), state)
-    return current_tables(spark, state)
+    refresh_incremental(spark, RawTables(spark, root), state, tables=tables)
+    return current_tables(spark, state)[tables[-1]]
 
 
 def incremental_order_headers(spark: SparkSession, root: str) -> DataFrame:
     """Staged headers after applying every load with the order-time mark."""
-    return _incremental(spark, root)["headers"].select(*INCREMENTAL_HEADER_COLUMNS)
+    return _incremental(spark, root, "headers").select(*INCREMENTAL_HEADER_COLUMNS)
 
 
 def incremental_order_details(spark: SparkSession, root: str) -> DataFrame:
     """Staged lines after applying every load with the line-id mark."""
-    return _incremental(spark, root)["details"].select(*INCREMENTAL_LINE_COLUMNS)
+    return _incremental(spark, root, "details").select(*INCREMENTAL_LINE_COLUMNS)
 
 
 def incremental_fact_order(spark: SparkSession, root: str) -> DataFrame:
     """The order fact maintained load by load."""
-    return _incremental(spark, root)["fact_order"].select(*INCREMENTAL_ORDER_FACT_COLUMNS)
+    return _incremental(spark, root, "details", "headers", "fact_order").select(*INCREMENTAL_ORDER_FACT_COLUMNS)
 
 
 def incremental_fact_order_detail(spark: SparkSession, root: str) -> DataFrame:
     """The line fact maintained load by load."""
-    return _incremental(spark, root)["fact_order_detail"].select(*INCREMENTAL_LINE_FACT_COLUMNS)
+    return _incremental(spark, root, "details", "headers", "fact_order_detail").select(*INCREMENTAL_LINE_FACT_COLUMNS)
 
 
 def stale_incremental_facts(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose incremental fact differs from a one-pass rebuild."""
-    inc = _incremental(spark, root)["fact_order"].select(
+    inc = _incremental(spark, root, "details", "headers", "fact_order").select(
         "order_id",
         F.col("line_item_count").alias("incremental_lines"),
         F.col("total_items_ordered").alias("_inc_items"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -187,78 +187,69 @@ def check_schema(target_schema: StructType | None, batch: DataFrame, policy: str
         raise SchemaDriftError(f"batch schema differs from target: {drift}")
 
 
-class RangeVersionedTable:
-    """A keyed table laid out by key range and writing job.
+class MaintainedTable:
+    """A keyed table kept as the batches that its jobs have written.
 
-    Rows live under ``<path>/_range=<k>/_version=<v>/`` where ``k`` is the
-    key divided by ``width`` and ``v`` the job that wrote that range. A job
-    rewrites only the ranges its rows touch, under a fresh version number;
-    readers take, for each range, the newest version among the versions
-    the caller reports as committed. Versions of an interrupted job are
-    never committed and so never read.
+    A job writes its rows once, to ``<path>/_version=<n>/``. Readers name the
+    versions that count, and see each key's rows from the newest of these. A
+    batch is laid out by ranges of ``width`` keys and sorted, so Parquet
+    statistics skip what a range of keys doesn't need. After ``most_batches``
+    batches, or when columns change, a job writes the merged table instead.
+
+    ``created_ts`` is the first run that wrote a key and ``updated_ts`` the last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, width: int):
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int = 100_000, most_batches: int = 20):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.width = width
+        self.most_batches = most_batches
 
-    def range_of(self, key: Column) -> Column:
-        return F.floor(key / F.lit(self.width)).cast("bigint")
-
-    def _listing(self) -> dict[int, list[int]]:
+    def last_version(self) -> int:
+        """The largest version number in use, by finished or stopped jobs; 0 if none."""
         fs, p = _fs(self.spark, self.path)
-        out: dict[int, list[int]] = {}
         if not fs.exists(p):
-            return out
-        for r in fs.listStatus(p):
-            name = r.getPath().getName()
-            if not (r.isDirectory() and name.startswith("_range=")):
-                continue
-            versions = []
-            for v in fs.listStatus(r.getPath()):
-                vname = v.getPath().getName()
-                if v.isDirectory() and vname.startswith("_version="):
-                    versions.append(int(vname.split("=", 1)[1]))
-            out[int(name.split("=", 1)[1])] = versions
-        return out
-
-    def next_version(self) -> int:
-        versions = [v for vs in self._listing().values() for v in vs]
-        return max(versions, default=0) + 1
-
-    def read(self, committed: set[int], ranges=None) -> DataFrame | None:
-        """Current rows: per range, the newest committed version (optionally some ranges only)."""
-        folders = []
-        for k, versions in sorted(self._listing().items()):
-            if ranges is not None and k not in ranges:
-                continue
-            good = [v for v in versions if v in committed]
-            if good:
-                folders.append(f"{self.path}/_range={k}/_version={max(good)}")
-        if not folders:
-            return None
-        df = self.spark.read.option("basePath", self.path).parquet(*folders)
-        return df.drop("_range", "_version")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Append rows as ``version`` of the ranges they fall in."""
-        laid_out = df.withColumn("_range", self.range_of(F.col(self.key))).withColumn(
-            "_version", F.lit(version)
+            return 0
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return max((int(n.removeprefix("_version=")) for n in names if n.startswith("_version=")), default=0)
+
+    def _rows(self, versions: Sequence[int]) -> DataFrame:
+        folders = [f"{self.path}/_version={v}" for v in versions]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        per_key = Window.partitionBy(self.key)
+        return (
+            rows.withColumn("_last", F.max("_version").over(per_key))
+            .withColumn("created_ts", F.min("created_ts").over(per_key))
+            .where(F.col("_version") == F.col("_last"))
+            .drop("_version", "_last")
         )
-        laid_out.write.mode("append").partitionBy("_range", "_version").parquet(self.path)
 
-    def upsert(self, committed: set[int], batch: DataFrame, version: int, realign=None) -> None:
-        """Replace rows of the batch's keys and append the batch, rewriting touched ranges only.
+    def read(self, versions: Sequence[int], between: tuple | None = None) -> DataFrame | None:
+        """Current rows of the given versions, optionally of a range of keys only."""
+        if not versions:
+            return None
+        rows = self._rows(versions)
+        if between and between[0] is not None:
+            rows = rows.where(F.col(self.key).between(*between))
+        return rows.drop("_version") if len(versions) == 1 else self._newest(rows)
+
+    def add(self, versions: Sequence[int], batch: DataFrame, version: int, policy: str) -> list[int]:
+        """Write ``batch`` as ``version``; return the versions that make up the table from now on.
 
-        ``realign`` (target, batch schema) -> target reshapes every range when
-        the batch schema differs, in which case all ranges are rewritten.
+        If its columns differ from the table's, policy ``fail`` raises an error before
+        anything is written, and ``sync_all_columns`` gives all rows the batch's columns.
         """
-        ranges = None
-        if realign is None:
-            ranges = {r[0] for r in batch.select(self.range_of(F.col(self.key))).distinct().collect()}
-        old = self.read(committed, ranges)
-        if old is not None and realign is not None:
-            old = realign(old, batch.schema)
-        self.write(upsert(old, batch, [self.key]), version)
+        if versions:
+            stored = self._rows(versions[-1:]).drop("_version").schema
+            check_schema(stored, batch, policy)
+            drifted = any(d[3] != "keep" for d in schema_drift(stored, batch.schema))
+            if drifted or len(versions) >= self.most_batches:
+                batch = batch.withColumn("_version", F.lit(version))
+                batch = self._newest(align_to_batch(self._rows(versions), batch.schema).unionByName(batch))
+                versions = []
+        laid_out = batch.repartition(F.floor(F.col(self.key) / self.width)).sortWithinPartitions(self.key)
+        laid_out.write.mode("errorifexists").parquet(f"{self.path}/_version={version}")
+        return [*versions, version]

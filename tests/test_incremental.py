@@ -1,97 +1,134 @@
-"""Incremental maintenance: catch-up jobs equal literal run-by-run application."""
+"""Incremental maintenance against a plain loop over runs, with stops, merges and late rows."""
 
-import tempfile
-from pathlib import Path
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS
-from curbside.functions.literals import ts_lit
 from curbside.operators import staging as S
-from curbside.plans.incremental import (
-    IncrementalState,
-    current_tables,
-    load_times,
-    recorded_state,
-    refresh_incremental,
-)
+from curbside.plans import incremental as N
+from curbside.plans.models import Warehouse
 from curbside.sources.feeds import RawTables
-from curbside.sources.tables import upsert
-
-RUNS = 8
-
-
-def _raw(spark, small_root):
-    raw = RawTables(spark, small_root)
-    until = load_times(raw)[RUNS - 1]
-    return raw.as_of_load(until), until
-
-
-def _same(a, b):
-    cols = [c for c in a.columns if not c.startswith("_") or c == LOAD_TS]
-    a, b = a.select(*cols), b.select(*cols)
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def _literal_headers(spark, raw, times):
-    """Each run sees every raw row loaded so far and applies mark, filter and upsert."""
-    target = None
-    for t in times:
-        visible = S.stg_order_headers(raw.as_of_load(t).raw_order_header)
-        mark = target.agg(F.max("order_timestamp")).first()[0] if target is not None else None
-        kept = visible if mark is None else visible.where(F.col("order_timestamp") > ts_lit(mark))
-        kept = kept.withColumn(LOAD_TS, ts_lit(t))
-        target = upsert(target, kept, ["order_id"])
-        target = spark.createDataFrame(target.collect(), target.schema)
-    return target
-
-
-def test_catch_up_equals_run_by_run(spark, small_root):
-    raw, until = _raw(spark, small_root)
-    times = load_times(raw)
-    one_by_one = IncrementalState(tempfile.mkdtemp(prefix="inc-a-", dir="/tmp"), width=100)
-    at_once = IncrementalState(tempfile.mkdtemp(prefix="inc-b-", dir="/tmp"), width=1_000_000)
-    refresh_incremental(spark, raw, one_by_one, runs_per_job=1)
-    refresh_incremental(spark, raw, at_once)
-    a, b = current_tables(spark, one_by_one), current_tables(spark, at_once)
-    for name in ("headers", "details", "fact_order", "fact_order_detail"):
-        assert _same(a[name], b[name]), name
-    header_times = [t for t in times if raw.raw_order_header.where(F.col(LOAD_TS) == F.lit(t)).count()]
-    literal = _literal_headers(spark, raw, header_times)
-    got = a["headers"].drop(LOAD_TS)
-    assert _same(got, literal.drop(LOAD_TS))
-
-
-def test_stop_and_resume_gives_same_tables(spark, small_root):
-    raw, _ = _raw(spark, small_root)
-    full = IncrementalState(tempfile.mkdtemp(prefix="inc-c-", dir="/tmp"), width=100)
-    resumed = IncrementalState(tempfile.mkdtemp(prefix="inc-d-", dir="/tmp"), width=100)
-    refresh_incremental(spark, raw, full, runs_per_job=3)
-    first = refresh_incremental(spark, raw, resumed, runs_per_job=3, stop_after_jobs=1)
-    assert len(first) == 3
-    rest = refresh_incremental(spark, raw, resumed, runs_per_job=3)
-    assert len(first) + len(rest) == len(load_times(raw))
-    again = refresh_incremental(spark, raw, resumed, runs_per_job=3)
-    assert again == []
-    a, b = current_tables(spark, full), current_tables(spark, resumed)
-    for name in ("headers", "details", "fact_order", "fact_order_detail"):
-        assert _same(a[name], b[name]), name
-    done, committed, _ = recorded_state(spark, resumed)
-    assert len(done) == len(load_times(raw))
-    # Each job touched only some key ranges: older ranges keep older versions.
-    versions = {p.name for p in Path(resumed.headers).glob("_range=*/_version=*")}
-    assert len(versions) > 1 and committed["headers"]
-
-
-def test_incremental_keys_unique_except_same_run_copies(spark, small_root):
-    raw, _ = _raw(spark, small_root)
-    state = IncrementalState(tempfile.mkdtemp(prefix="inc-e-", dir="/tmp"), width=100)
-    refresh_incremental(spark, raw, state)
-    tables = current_tables(spark, state)
-    dup_runs = (
-        tables["headers"].groupBy("order_id").agg(F.count_distinct(LOAD_TS).alias("runs"))
-        .where("runs > 1").count()
-    )
-    assert dup_runs == 0
-    for name, key in (("fact_order", "order_id"), ("fact_order_detail", "order_detail_id")):
-        assert tables[name].groupBy(key).count().where("count > 1").count() == 0
+
+
+def smallest(rows, key, columns):
+    """One row per key: the smallest remaining columns win, nulls last."""
+    best = {}
+    order = lambda r: tuple((r[c] is None, r[c] if r[c] is not None else 0) for c in columns)
+    for r in sorted(rows, key=order):
+        best.setdefault(r[key], r)
+    return best
+
+
+def run_by_run(raw):
+    """The staged tables and facts after one run for each load, on plain dictionaries."""
+    models = Warehouse(raw)
+    cost = {r.menu_item_id: r.cost_of_goods_usd for r in models.current_menu.collect()}
+    in_menu = {r.menu_item_id: r.cost_of_goods_usd for r in models.keys_of("dim_menu_item").collect()}
+    feeds = {}
+    for name, df in (("headers", S.stg_order_headers(raw.raw_order_header)), ("lines", S.stg_order_details(raw.raw_order_detail))):
+        for r in df.collect():
+            feeds.setdefault(r[LOAD_TS], {"headers": [], "lines": []})[name].append(r)
+    lines, headers, facts, line_facts = {}, {}, {}, {}
+    line_mark = time_mark = None
+    for run in sorted(feeds):
+        new_lines = [r for r in feeds[run]["lines"] if line_mark is None or r.order_detail_id > line_mark]
+        new_headers = [r for r in feeds[run]["headers"] if time_mark is None or r.order_timestamp > time_mark]
+        line_mark = max([r.order_detail_id for r in feeds[run]["lines"]] + ([] if line_mark is None else [line_mark]), default=None)
+        time_mark = max([r.order_timestamp for r in feeds[run]["headers"]] + ([] if time_mark is None else [time_mark]), default=None)
+        valid = [r for r in new_lines if r.is_valid_line_item]
+        current = smallest(valid, "order_detail_id", S.STG_ORDER_DETAIL_COLUMNS[1:])
+        lines.update(current)
+        headers.update({r.order_id: sum(x.order_id == r.order_id for x in new_headers) for r in new_headers})
+        by_order = {}
+        for r in lines.values():
+            by_order.setdefault(r.order_id, []).append(r)
+        for order in {r.order_id for r in new_headers}:
+            own = by_order.get(order, [])
+            profit = sum((r.net_line_total - r.quantity * cost.get(r.menu_item_id, Decimal(0)) for r in own), Decimal(0))
+            facts[order] = (len(own), sum(r.quantity for r in own), profit)
+        for i, r in current.items():
+            known = r.menu_item_id in in_menu
+            profit = r.net_line_total - r.quantity * in_menu.get(r.menu_item_id, Decimal(0))
+            line_facts[i] = (r.order_id in headers, known, profit)
+    return headers, facts, line_facts
+
+
+def observed(tables):
+    headers = {r.order_id: r["count"] for r in tables["headers"].groupBy("order_id").count().collect()}
+    facts = {r.order_id: (r.line_item_count, r.total_items_ordered, r.order_profit) for r in tables["fact_order"].collect()}
+    lines = {r.order_detail_id: (r.order_sk != "-1", r.menu_item_sk != "-1", r.line_profit)
+             for r in tables["fact_order_detail"].collect()}
+    return headers, facts, lines
+
+
+@pytest.fixture(scope="module")
+def raw(spark, data_dir):
+    whole = RawTables(spark, f"{data_dir}/sf0.001")
+    # Master data arrives with the last loads, so its tables are read whole.
+    class Early(RawTables):
+        def table(self, name):
+            df = super().table(name)
+            return df.where(F.col(LOAD_TS) < "2023-05-01") if name.startswith("raw_order") else df
+    return Early(spark, whole.root)
+
+
+@pytest.fixture(scope="module")
+def expected(raw):
+    return run_by_run(raw)
+
+
+def test_one_job_equals_run_by_run(spark, raw, expected, tmp_path):
+    state = N.IncrementalState(str(tmp_path))
+    N.refresh_incremental(spark, raw, state)
+    tables = N.current_tables(spark, state)
+    assert observed(tables) == expected
+    assert tables["fact_order"].count() == len(expected[1])
+    assert any(not known for known, _, _ in expected[2].values())
+
+
+def test_many_jobs_stops_and_merges_equal_run_by_run(spark, raw, expected, tmp_path):
+    state = N.IncrementalState(str(tmp_path), most_batches=2)
+    runs = len(N.load_times(raw))
+    size = runs // 5 + 1
+    first = N.refresh_incremental(spark, raw, state, runs_per_job=size, stop_after_jobs=2)
+    rest = N.refresh_incremental(spark, raw, state, runs_per_job=size)
+    assert len(first) + len(rest) == runs
+    assert N.refresh_incremental(spark, raw, state) == []
+    tables = N.current_tables(spark, state)
+    assert observed(tables) == expected
+    stamps = tables["headers"].agg(F.count_if(F.col("created_ts") > F.col("updated_ts")), F.count_if(F.col("created_ts").isNull())).first()
+    assert tuple(stamps) == (0, 0)
+
+
+def test_rows_of_a_stopped_job_stay_unseen(spark, raw, tmp_path, monkeypatch):
+    """The second load has no headers; the third job stops before it is recorded."""
+    times = N.load_times(raw)[:3]
+
+    class ThreeLoads(RawTables):
+        def table(self, name):
+            df = raw.table(name)
+            if name.startswith("raw_order"):
+                df = df.where(F.col(LOAD_TS) <= F.lit(times[2]))
+            return df.where(F.col(LOAD_TS) != F.lit(times[1])) if name == "raw_order_header" else df
+
+    some = ThreeLoads(spark, raw.root)
+    state, whole = N.IncrementalState(f"{tmp_path}/a"), N.IncrementalState(f"{tmp_path}/b")
+    N.refresh_incremental(spark, some, state, runs_per_job=1, stop_after_jobs=2)
+    before = observed(N.current_tables(spark, state))
+    monkeypatch.setattr(N, "publish_version", lambda *a: (_ for _ in ()).throw(RuntimeError("made-up stop")))
+    with pytest.raises(RuntimeError):
+        N.refresh_incremental(spark, some, state, runs_per_job=1)
+    monkeypatch.undo()
+    assert observed(N.current_tables(spark, state)) == before
+    N.refresh_incremental(spark, some, state, runs_per_job=1)
+    N.refresh_incremental(spark, some, whole)
+    assert observed(N.current_tables(spark, state)) == observed(N.current_tables(spark, whole)) != before
+
+
+def test_a_job_writes_one_file_per_table_at_this_size(spark, raw, tmp_path):
+    N.refresh_incremental(spark, raw, N.IncrementalState(str(tmp_path)), tables=["details", "headers", "fact_order"])
+    for name in ("details", "headers", "fact_order"):
+        assert len(list(tmp_path.glob(f"{name}/_version=*/part-*.parquet"))) == 1
+    assert not (tmp_path / "fact_order_detail").exists()

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from curbside.functions.keys import LOAD_TS
 from curbside.plans import warehouse as W
 from curbside.plans.incremental import IncrementalState, current_tables, refresh_incremental
-from curbside.plans.jobs import MODEL_COLUMNS
 from curbside.plans.models import Warehouse
 from curbside.session import work_dir
 from curbside.sources.feeds import RawTables
-from curbside.sources.tables import align_to_batch, publish_table, schema_drift, write_clustered
+from curbside.sources.tables import write_clustered
 
 FULL_AS_OF = dt.datetime(2024, 7, 1)
 
@@ -111,13 +110,6 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return W.refresh_warehouse(spark, RawTables(spark, root), work_dir(spark, "warehouse"))
 
 
-def load_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Write the raw tables as CSV feeds, reload them typed, and audit the load."""
-    base = work_dir(spark, "feeds")
-    W.write_feeds_as_csv(RawTables(spark, root), f"{base}/incoming")
-    return W.load_raw_feeds(spark, f"{base}/incoming", f"{base}/raw")
-
-
 def write_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Store staged headers by order month, sorted by order id; per-month summary."""
     headers = Warehouse.from_folder(spark, root)["stg_order_headers"].drop(LOAD_TS)
@@ -133,33 +125,3 @@ def write_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
         F.max("order_id").alias("max_order_id"),
         F.sum("order_total").cast("decimal(20,2)").alias("total"),
     )
-
-
-def drifted_batch(headers: DataFrame) -> DataFrame:
-    """The staged headers with one retyped, one removed and one new column."""
-    return (
-        headers.withColumn("discount_percentage", F.col("discount_percentage").cast("double"))
-        .drop("shift_end_time")
-        .withColumn("tip_amount", F.lit(None).cast("decimal(10,2)"))
-    )
-
-
-def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
-    """Compare a drifted header batch with the stored target and sync the target.
-
-    The target is stored first; the batch differs by a retyped, a removed and
-    a new column. The report lists every column's action; the target is then
-    rewritten with the batch's columns (sync-all-columns policy).
-    """
-    headers = Warehouse.from_folder(spark, root)["stg_order_headers"].select(
-        *MODEL_COLUMNS["stg_order_headers"]
-    )
-    path = f"{work_dir(spark, 'schema_drift')}/stg_order_headers"
-    target = publish_table(headers, path)
-    batch = drifted_batch(headers)
-    report = spark.createDataFrame(
-        schema_drift(target.schema, batch.schema),
-        "column_name string, target_type string, batch_type string, action string",
-    )
-    publish_table(align_to_batch(target, batch.schema), path)
-    return report

@@ -187,6 +187,22 @@ def check_schema(target_schema: StructType | None, batch: DataFrame, policy: str
         raise SchemaDriftError(f"batch schema differs from target: {drift}")
 
 
+def sync_columns(path: str, batch: DataFrame, policy: str) -> DataFrame:
+    """Compare a batch's columns with a stored table's, and apply the policy.
+
+    Under ``fail`` a difference raises an error before anything is written. Under
+    ``sync_all_columns`` the table gets exactly the batch's columns. Returns what
+    happens to each column.
+    """
+    spark = batch.sparkSession
+    target = read_table(spark, path)
+    check_schema(target.schema, batch, policy)
+    report = schema_drift(target.schema, batch.schema)
+    if any(action != "keep" for *_, action in report):
+        publish_table(align_to_batch(target, batch.schema), path)
+    return spark.createDataFrame(report, "column_name string, target_type string, batch_type string, action string")
+
+
 class MaintainedTable:
     """A keyed table kept as the batches that its jobs have written.
 

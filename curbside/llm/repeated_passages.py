@@ -56,6 +56,9 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple]:
     """Row, anchor hash, content hash, first start, last start and anchor of each stretch.
 
+    Periodic text gives the same stretch over and over. Such a run is listed once, with
+    the number of stretches and the last start of them all.
+
     Long blocks are cut where needed. A stretch that is cut has another content
     than its whole copies, and is then settled in the third step.
     """
@@ -77,19 +80,23 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[t
         first, last = first[fits[first]], last[fits[first]]
         row, at = row[first], anchor[first]
         content = substring_hashes(prefix, first, last + length)
-        base = cut - offsets[row]
-        yield row, parts[at], content, base + first, base + last, base + at
+        again = (row[1:] == row[:-1]) & (content[1:] == content[:-1]) & (first[1:] == last[:-1] + 1)
+        run = np.flatnonzero(np.r_[True, ~again][: len(row)])
+        times = np.diff(np.r_[run, len(row)])
+        base = cut - offsets[row[run]]
+        until = base + last[run + times - 1]
+        yield row[run], parts[at[run]], content[run], base + first[run], base + last[run], base + at[run], times, until
 
 
 def _list_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             rows = block.column("row")
-            for row, anchor, content, first, last, at in _stretches(*as_bytes(block.column("text")), length):
+            for row, anchor, content, *numbers in _stretches(*as_bytes(block.column("text")), length):
                 yield pa.record_batch(
                     [rows.take(pa.array(row)), *(pa.array(x.view(np.int64)) for x in (anchor, content)),
-                     *(pa.array(x.astype(np.int64)) for x in (first, last, at))],
-                    names=["row", *_KEYS, "first", "last", "at"],
+                     *(pa.array(x.astype(np.int64)) for x in numbers)],
+                    names=["row", *_KEYS, "first", "last", "at", "times", "until"],
                 )
     return run
 
@@ -219,20 +226,20 @@ def remove_repeated_passages(
         F.unhex(F.md5("text")), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")))
     listed = docs.where(F.octet_length("text") >= length).select("row", "text").mapInArrow(
         _list_stretches(length),
-        "row binary, anchor long, content long, first long, last long, at long",
+        "row binary, anchor long, content long, first long, last long, at long, times long, until long",
     )
     listed = stored(listed, "stretches")
     # Tables that meet very frequent anchors or contents are stored first: Spark
     # splits a hot key's rows over tasks only if it shuffles both sides as they are.
-    anchors = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    anchors = listed.groupBy("anchor").agg(F.sum("times").alias("_n")).where("_n > 1")
     anchors = stored(anchors.select("anchor"), "shared-anchors")
     shared = stored(listed.join(anchors, "anchor", "left_semi"), "shared-stretches")
 
     contents = stored(shared.groupBy(*_KEYS).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "last", "at")).alias("one")
+        F.sum("times").alias("copies"), F.min(F.struct("row", "first", "last", "at")).alias("one")
     ), "stretch-contents")
     whole = shared.join(contents.where("copies > 1").select(*_KEYS), _KEYS, "left_semi").select(
-        "row", F.col("first").alias("start"), (F.col("last") + length).alias("end")
+        "row", F.col("first").alias("start"), (F.col("until") + length).alias("end")
     )
     # Only anchors with a stretch that has no whole copy need a closer look.
     edges = contents.groupBy("anchor").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.components import connected_components
+from curbside.functions.keys import LOAD_TS
 from curbside.functions.literals import clock_seconds, date_lit
 
 VISIT_GAP_SECONDS = 120 * 60
@@ -236,3 +237,56 @@ def customer_behaviour_clusters(features: DataFrame, k: int = 5, seed: int = 23)
         F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)).alias("distance_to_centre"),
         *CLUSTER_FEATURES,
     )
+
+
+def merged_member_records(identities: DataFrame, members: DataFrame, orders: DataFrame) -> DataFrame:
+    """One profile per person: the newest known value of each detail, and all orders.
+
+    ``identities`` maps every ``customer_id`` to its ``identity_id``. Records are compared
+    by load, then by smaller customer id.
+    """
+    known = members.join(identities.select("customer_id", "identity_id"), "customer_id")
+    age = F.struct(F.col(LOAD_TS), -F.col("customer_id"))
+
+    def newest(column: str, usable: Column | None = None) -> Column:
+        value = F.col(column)
+        there = value.isNotNull() & (F.trim(value.cast("string")) != "")
+        there = there & usable if usable is not None else there
+        return F.max_by(value, F.when(there, age)).alias(column)
+
+    profiles = known.groupBy("identity_id").agg(
+        F.count(F.lit(1)).alias("member_count"), newest("customer_name", F.col("has_complete_name")),
+        *[newest(c) for c in ("email", "phone_number", "birthday_date", "city_name", "country_name")],
+        F.min("sign_up_date").alias("first_sign_up_date"),
+    )
+    # One row per customer before customers are gathered into people.
+    spent = orders.where("customer_id is not null").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("order_total").alias("_spent"),
+        F.max(F.to_date("order_timestamp")).alias("_last"))
+    totals = spent.join(identities, "customer_id").groupBy("identity_id").agg(
+        F.sum("_orders").alias("_orders"), F.sum("_spent").alias("_spent"), F.max("_last").alias("last_order_date"))
+    return profiles.join(totals, "identity_id", "left").select(
+        *profiles.columns, F.coalesce("_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce("_spent", F.lit(0)).cast("decimal(20,2)").alias("total_spent"), "last_order_date")
+
+
+def signup_funnel(members: DataFrame, orders: DataFrame, as_of: dt.date, steps: int = 5) -> DataFrame:
+    """Per sign-up month, how many members reach each of their first ``steps`` orders, and how soon."""
+    signed = members.where(F.col("sign_up_date") <= date_lit(as_of)).select(
+        "customer_id", "sign_up_date", F.trunc("sign_up_date", "month").alias("signup_month"))
+    bought = orders.where("customer_id is not null").select("customer_id", "order_id", "order_timestamp")
+    bought = bought.join(signed, "customer_id").where(F.to_date("order_timestamp") >= F.col("sign_up_date"))
+    in_time = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
+    reached = bought.withColumn("step", F.row_number().over(in_time)).where(F.col("step") <= steps).select(
+        "signup_month", "step", F.datediff(F.to_date("order_timestamp"), "sign_up_date").alias("_days"))
+    reached = reached.unionByName(signed.select("signup_month", F.lit(0).alias("step"), F.lit(0).alias("_days")))
+    counted = reached.groupBy("signup_month", "step", "_days").agg(F.count(F.lit(1)).alias("_n")).groupBy(
+        "signup_month", "step").agg(F.sum("_n").alias("members"), F.percentile("_days", 0.5, F.col("_n")).alias("median_days"))
+    grid = signed.select("signup_month").distinct().withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    filled = grid.join(counted, ["signup_month", "step"], "left").withColumn("members", F.coalesce("members", F.lit(0)).cast("bigint"))
+    month = Window.partitionBy("signup_month").orderBy("step")
+    before = F.lag("members").over(month)
+    return filled.select(
+        "signup_month", "step", "members",
+        (F.col("members") / F.first("members").over(month)).alias("share_of_signups"),
+        F.when(before > 0, F.col("members") / F.nullif(before, F.lit(0))).alias("step_conversion"), "median_days")

@@ -171,3 +171,35 @@ def ingestion_audit(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def profile_columns(table: str, df: DataFrame) -> DataFrame:
+    """Rows, missing and distinct values, range and most common value of every column.
+
+    All columns are counted in one pass, as pairs of column and value that each task sums
+    up before they are shuffled. Numbers are compared as numbers, other types by their
+    text, which sorts like them.
+    """
+    cells = []
+    for n, field in enumerate(df.schema.fields):
+        numeric = field.dataType.typeName() in ("integer", "long", "decimal", "double")
+        number = F.col(field.name).cast("decimal(38,2)") if numeric else F.lit(None).cast("decimal(38,2)")
+        cells.append(F.struct(F.lit(n).alias("n"), number.alias("number"), F.col(field.name).cast("string").alias("text")))
+    counted = df.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.n", "c.number", "c.text").agg(
+        F.count(F.lit(1)).alias("rows"))
+    there, value = F.col("text").isNotNull(), F.struct("number", "text")
+    found = counted.groupBy("n").agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.when(~there, F.col("rows"))), F.lit(0)).alias("null_count"),
+        F.coalesce(F.sum(F.when(F.trim("text") == "", F.col("rows"))), F.lit(0)).alias("blank_count"),
+        F.count_if(there).alias("distinct_count"),
+        F.min(F.when(there, value)).alias("_min"), F.max(F.when(there, value)).alias("_max"),
+        F.min(F.when(there, F.struct((-F.col("rows")).alias("rows"), "number", "text"))).alias("_top"),
+    )
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return found.select(
+        F.lit(table).alias("table_name"), F.get(names, F.col("n")).alias("column_name"),
+        "row_count", "null_count", "blank_count", "distinct_count",
+        F.col("_min.text").alias("min_value"), F.col("_max.text").alias("max_value"),
+        F.col("_top.text").alias("most_common_value"),
+        F.coalesce(-F.col("_top.rows"), F.lit(0)).alias("most_common_count"))

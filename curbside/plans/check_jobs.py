@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,3 +109,8 @@ def menu_health_json_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows per raw table loaded on the run date."""
     return D.ingestion_audit(spark, _raw(spark, root), DEFAULT_RUN_DATE)
+
+
+def profile_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of the eight raw feeds."""
+    return reduce(DataFrame.unionByName, (D.profile_columns(name, df) for name, df in _raw(spark, root).items()))

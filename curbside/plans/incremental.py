@@ -26,7 +26,7 @@ it left behind, and its version numbers are not used again.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +39,7 @@ from curbside.operators import marts as M
 from curbside.operators import staging as S
 from curbside.plans.models import Warehouse
 from curbside.sources.feeds import RawTables
-from curbside.sources.tables import MaintainedTable, publish_version, read_table, table_exists
+from curbside.sources.tables import MaintainedTable, publish_table, publish_version, read_table, table_exists
 
 KEYS = {
     "headers": "order_id", "details": "order_detail_id",
@@ -228,3 +228,37 @@ def refresh_incremental(
         applied.extend(chunk)
         last_done = chunk[-1]
     return applied
+
+
+def repair_facts(
+    spark: SparkSession, state: IncrementalState, rebuilt: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Bring both maintained facts in line with ``rebuilt`` ones; return every changed row.
+
+    Rows are compared in ``columns``, two nulls being equal. The rebuilt rows are written
+    beside the maintained ones, and readers see either all earlier rows or all repaired
+    ones, since both facts change with one entry of the ledger. A repair that stops
+    before is simply run again.
+    """
+    rows, versions, _ = recorded_state(spark, state)
+    now, changes = dict(versions), []
+    for name in FACTS:
+        table, key = state.table(spark, name), KEYS[name]
+        version = 1 + max(table.last_version(), *versions[name])
+        table.add([], _stamped(rebuilt[name]), version, "fail")
+        values = F.struct(*columns[name])
+        old = table.read(versions[name]).groupBy(F.col(key).alias("row_id")).agg(
+            F.count(F.lit(1)).alias("_copies"), F.first(values).alias("_old"))
+        new = table.read([version]).select(F.col(key).alias("row_id"), values.alias("_new"))
+        action = (
+            F.when(F.col("_copies").isNull(), "insert").when(F.col("_new").isNull(), "delete")
+            .when((F.col("_copies") > 1) | ~F.col("_old").eqNullSafe(F.col("_new")), "update")
+        )
+        changes.append(old.join(new, "row_id", "full").select(
+            F.lit(name).alias("fact_name"), "row_id", action.alias("action")).where("action is not null"))
+        now[name] = [version]
+    log = publish_table(changes[0].unionByName(changes[1]), f"{state.root}/repairs")
+    if log.limit(1).count():
+        ledger = [(r["run_ts"], now, r["header_mark"], r["detail_mark"]) for r in rows]
+        publish_version(spark.createDataFrame(ledger, LEDGER_SCHEMA), state.ledger)
+    return log

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import customers as C
+from curbside.operators import history as H
 from curbside.operators import menu_insights as MI
 from curbside.plans.jobs import STG_CUSTOMER_LOYALTY
 from curbside.plans.models import Warehouse
 from curbside.session import work_dir
+from curbside.sources.feeds import RawTables
 from curbside.sources.tables import publish_table
 from curbside.functions.keys import latest_per_key
 
@@ -79,3 +82,42 @@ def daily_item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return MI.daily_item_demand_forecast(daily, end)
 
 
+def merge_member_records(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per person; the map from customers to people is stored beside it."""
+    wh = _wh(spark, root)
+    folder = work_dir(spark, "people")
+    members = publish_table(_members(wh), f"{folder}/members")
+    identities = publish_table(C.customer_identity_resolution(members), f"{folder}/customer_to_person")
+    return C.merged_member_records(identities, members, wh.current_headers)
+
+
+def loyalty_signup_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Steps from sign-up to the fifth order, per sign-up month."""
+    wh = _wh(spark, root)
+    return C.signup_funnel(_members(wh), wh.current_headers, AS_OF)
+
+
+def menu_item_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """List-price periods of each menu item and the units sold in each."""
+    wh = _wh(spark, root)
+    archive = spark.read.parquet(f"{root}/menu_price_archive.parquet")
+    return H.menu_item_price_changes(archive, wh.valid_lines, wh.current_headers)
+
+
+TRACKED = {
+    "truck": "truck_id", "franchise": "franchise_id", "location": "location_id",
+    "menu_item": "menu_item_id", "customer": "customer_id",
+}
+
+
+def track_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of all master data; each dimension's history is stored with its raw columns."""
+    feeds = {"menu_item": "raw_menu", "customer": "raw_customer_loyalty"}
+    raw, folder = RawTables(spark, root), work_dir(spark, "history")
+    parts = []
+    for name, key in TRACKED.items():
+        history = publish_table(H.versions(raw.table(feeds.get(name, f"raw_{name}")), key), f"{folder}/{name}")
+        parts.append(history.select(
+            F.lit(name).alias("dimension"), F.col(key).alias("natural_id"), "version", "valid_from", "valid_to",
+            "is_current", "changed_columns"))
+    return reduce(DataFrame.unionByName, parts)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS
 from curbside.plans import warehouse as W
-from curbside.plans.incremental import IncrementalState, current_tables, refresh_incremental
+from curbside.plans.incremental import (
+    IncrementalState, current_tables, refresh_incremental, repair_facts,
+)
+from curbside.plans.jobs import MODEL_COLUMNS
 from curbside.plans.models import Warehouse
 from curbside.session import work_dir
 from curbside.sources.feeds import RawTables
@@ -100,6 +103,13 @@ def stale_incremental_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repair_incremental_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain both facts over all loads, repair them from a full rebuild, and list what changed."""
+    state = IncrementalState(work_dir(spark, "repair"))
+    refresh_incremental(spark, RawTables(spark, root), state)
+    return repair_facts(spark, state, Warehouse.from_folder(spark, root, FULL_AS_OF), MODEL_COLUMNS)
+
+
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Build and store all twenty models; rows per model."""
     return W.build_warehouse(spark, RawTables(spark, root), work_dir(spark, "warehouse"))

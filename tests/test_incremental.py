@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.keys import LOAD_TS
 from curbside.operators import staging as S
 from curbside.plans import incremental as N
+from curbside.plans.jobs import MODEL_COLUMNS
 from curbside.plans.models import Warehouse
 from curbside.sources.feeds import RawTables
 
@@ -132,3 +133,20 @@ def test_a_job_writes_one_file_per_table_at_this_size(spark, raw, tmp_path):
     for name in ("details", "headers", "fact_order"):
         assert len(list(tmp_path.glob(f"{name}/_version=*/part-*.parquet"))) == 1
     assert not (tmp_path / "fact_order_detail").exists()
+
+
+def test_repair_leaves_the_rebuilt_facts(spark, raw, tmp_path):
+    state = N.IncrementalState(str(tmp_path))
+    N.refresh_incremental(spark, raw, state)
+    before, full = N.current_tables(spark, state), Warehouse(raw)
+    log = N.repair_facts(spark, state, full, MODEL_COLUMNS).collect()
+    now = N.current_tables(spark, state)
+    for name, key in (("fact_order", "order_id"), ("fact_order_detail", "order_detail_id")):
+        rows = {which: {r[key]: r for r in df[name].select(*MODEL_COLUMNS[name]).collect()}
+                for which, df in (("old", before), ("new", now), ("full", full))}
+        assert rows["new"] == rows["full"]
+        old, new = rows["old"], rows["new"]
+        want = {i: "insert" if i not in old else "delete" if i not in new else "update"
+                for i in old.keys() | new.keys() if old.get(i) != new.get(i)}
+        assert {r.row_id: r.action for r in log if r.fact_name == name} == want != {}
+    assert N.repair_facts(spark, state, full, MODEL_COLUMNS).count() == 0

@@ -15,10 +15,14 @@ UNKNOWN_KEY = "-1"
 NULL_KEY_SPREAD = 1024
 
 
-def surrogate_key(c: Column | str) -> Column:
-    """Lower-case hex MD5 of the id written as decimal text."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.md5(col.cast("string"))
+# Stands for NULL in surrogate keys.
+NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+
+
+def surrogate_key(*parts: Column | str) -> Column:
+    """Lower-case hex MD5 of the parts as text, joined by ``-``."""
+    columns = [F.col(c) if isinstance(c, str) else c for c in parts]
+    return F.md5(F.concat_ws("-", *[F.coalesce(c.cast("string"), F.lit(NULL_KEY_PART)) for c in columns]))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], tie_columns: Sequence[str]) -> DataFrame:

@@ -36,6 +36,7 @@ class Rule:
     max_value: float | None = None
     parent: str | None = None
     parent_field: str | None = None
+    scope: str | None = None  # an SQL condition; other rows are not checked
 
 
 def _out_of_range(c: Column, lo, hi) -> Column:
@@ -143,6 +144,8 @@ def _tagged_rows(df: DataFrame, checks: list[tuple[int, Rule]]) -> DataFrame:
             cond, value = c.isNotNull() & ~c.isin(list(r.values)), c.cast("string")
         else:
             cond, value = c.isNotNull(), c.cast("string")
+        if r.scope:
+            cond = cond & F.expr(r.scope)
         elems.append(F.when(cond, F.struct(F.lit(i).alias("check"), value.alias("v"),
                                            F.lit(0).alias("side"))))
     tuples = F.filter(F.array(*elems), lambda x: x.isNotNull())
@@ -216,8 +219,8 @@ def _av(table: str, col: str, values) -> Rule:
     return Rule(table, col, "accepted_values", tuple(values))
 
 
-def _ar(table: str, col: str, lo=None, hi=None) -> Rule:
-    return Rule(table, col, "accepted_range", min_value=lo, max_value=hi)
+def _ar(table: str, col: str, lo=None, hi=None, scope: str | None = None) -> Rule:
+    return Rule(table, col, "accepted_range", min_value=lo, max_value=hi, scope=scope)
 
 
 FLAG = (False, True)
@@ -290,7 +293,7 @@ DECLARED_RULES: list[Rule] = [
     *_uq("dim_city", "city_id"),
     *_nn("dim_city", "city_id", "country_sk"),
     Rule("dim_city", "country_sk", "relationships", parent="dim_country", parent_field="country_sk"),
-    _ar("dim_city", "population", 0, 50_000_000),
+    _ar("dim_city", "population", 0, 50_000_000, "population is not null"),
     *_nn("dim_city", "timezone"),
     _av("dim_city", "timezone", ("America/New_York", "America/Toronto", "Europe/London",
                                  "Europe/Paris", "Europe/Berlin", "Asia/Tokyo",
@@ -323,7 +326,7 @@ DECLARED_RULES: list[Rule] = [
     *_nn("dim_truck", "operational_category"),
     _av("dim_truck", "operational_category", ("Established Performer", "Growing Operation",
                                               "New Launch", "Pre-Launch", "Inactive")),
-    _ar("dim_truck", "vehicle_year", 1900, 2030),
+    _ar("dim_truck", "vehicle_year", 1900, 2030, "vehicle_year is not null"),
     *_nn("dim_truck", "is_electric_vehicle"),
     _av("dim_truck", "is_electric_vehicle", FLAG),
     *_uq("dim_customer", "customer_sk"),
@@ -339,7 +342,7 @@ DECLARED_RULES: list[Rule] = [
         ("Digital Only", "Digital Preferred", "Multi-Channel", "Traditional Preferred")),
     *_nn("dim_customer", "estimated_lifetime_value"),
     _ar("dim_customer", "estimated_lifetime_value", 0, 200_000),
-    _ar("dim_customer", "age", 13, 120),
+    _ar("dim_customer", "age", 13, 120, "age is not null"),
     *_uq("dim_menu_item", "menu_item_sk"),
     *_nn("dim_menu_item", "menu_item_sk"),
     *_uq("dim_menu_item", "menu_item_id"),
@@ -352,7 +355,7 @@ DECLARED_RULES: list[Rule] = [
         ("Star", "Cash Cow", "Loss Leader", "Dog", "Question Mark")),
     *_nn("dim_menu_item", "dietary_options_score"),
     _ar("dim_menu_item", "dietary_options_score", 0, 3),
-    _ar("dim_menu_item", "calories", 50, 2000),
+    _ar("dim_menu_item", "calories", 50, 2000, "calories is not null"),
     *_uq("fact_order", "order_sk"),
     *_nn("fact_order", "order_sk"),
     *_uq("fact_order", "order_id"),

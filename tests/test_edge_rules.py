@@ -1,10 +1,12 @@
 """Rules at their borders: session gaps, clock changes, and text around JSON."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.functions.keys import surrogate_key
 from curbside.operators import customers as C
 from curbside.operators import staging as S
 from curbside.operators.diagnostics import menu_health_json_quarantine
@@ -60,3 +62,12 @@ def test_a_gap_of_an_hour_starts_a_session(spark):
                           F.lit(1).alias("orders"), F.lit(2).alias("revenue"))
     got = {(r.session_start, r.session_end, r.orders) for r in merged_sessions(parts).collect()}
     assert got == {(at(0), at(0), 1), (at(60), at(119, 59), 2), (at(300), at(400), 3)}
+
+
+def test_surrogate_keys_of_several_columns(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (None, None)], "i long, t string")
+    md5 = lambda text: hashlib.md5(text.encode()).hexdigest()
+    null = "_dbt_utils_surrogate_key_null_"
+    got = df.select(surrogate_key("i"), surrogate_key("i", "t")).collect()
+    assert [tuple(r) for r in got] == [
+        (md5("1"), md5("1-a")), (md5("1"), md5(f"1-{null}")), (md5(null), md5(f"{null}-{null}"))]

@@ -124,6 +124,7 @@ def test_quality_report_catches_planted_violations(spark):
         Q.Rule("m", "qty", "accepted_range", min_value=1, max_value=99),
         Q.Rule("m", "id", "relationships", parent="p", parent_field="id"),
         Q.Rule("m", "meal", "not_null"),
+        Q.Rule("m", "qty", "unique", scope="meal = 'Brunch'"),
     ]
     report = {(r.column_name, r.check_name): (r.failures, r.passed)
               for r in Q.quality_report({"m": model, "p": parent}, rules).collect()}
@@ -134,6 +135,7 @@ def test_quality_report_catches_planted_violations(spark):
         ("qty", "accepted_range"): (2, False),
         ("id", "relationships"): (1, False),
         ("meal", "not_null"): (1, False),
+        ("qty", "unique"): (0, True),
     }
     clean = spark.createDataFrame([(1, "Lunch", 5)], "id long, meal string, qty int")
     verdicts = Q.quality_report({"m": clean, "p": parent}, rules).collect()

@@ -4,12 +4,14 @@ import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.functions.keys import LOAD_TS, earliest_per_key
 from curbside.functions.literals import ts_lit
 from curbside.operators import staging as S
 from curbside.sources.feeds import FEEDS, RawTables
 from curbside.streaming import orders as O
+from curbside.streaming import sinks
 
 
 def _split_feed(spark, raw, name, folder):
@@ -75,3 +77,18 @@ def test_downstream_streams_match_batch_definitions(spark, small_root):
         "_new", F.lag("order_id").over(w).isNull() | (gap >= 3600))
     assert sessions.count() == starts.where("_new").count()
     assert sessions.agg(F.sum("orders")).first()[0] == starts.count()
+
+
+def test_a_long_stream_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGED", 3)
+    sink = sinks.BatchSink(spark, str(tmp_path / "sink"), StructType.fromDDL("n long"))
+    for batch in range(31):
+        if batch != 4:  # a batch without output
+            sink.write(spark.createDataFrame([(batch,), (-batch,)], "n long"), batch)
+    # Batches 0 to 26 lie in one folder, 27 to 29 in another, and the last one in its own.
+    single, merged = sink._cover(0, None)
+    assert (len(single), len(merged)) == (1, 2)
+    want = sorted((n, abs(n)) for b in range(31) if b != 4 for n in (b, -b))
+    assert sorted(map(tuple, sink.read().collect())) == want
+    sink.write(spark.createDataFrame([(99,)], "n long"), 26)  # a replay of a committed batch
+    assert sink.read().count() == len(want)

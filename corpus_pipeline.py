@@ -47,7 +47,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if all of their group lack one.
     """
     groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = first.select(F.col("doc_id").alias("_first")).distinct()
     return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
@@ -69,7 +70,8 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (little-endian 32-bit numbers) of each document, and the text that they decode to."""
     found = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), carry=["lang", "source"])
-    return found.select("doc_id", "carried.lang", "carried.source", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "decoded")
+    tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return found.select("doc_id", "carried.lang", "carried.source", tokens, "ids", "decoded")
 
 
 STAGES = [

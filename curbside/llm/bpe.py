@@ -62,7 +62,8 @@ class Coder:
         new = list(new - again)
         for at in range(0, len(new), _BATCH):
             batch = new[at : at + _BATCH]
-            for word, coded in zip(batch, self.tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)):
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)
+            for word, coded in zip(batch, found):
                 ids = coded.ids
                 self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
 

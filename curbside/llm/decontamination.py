@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from curbside.llm.fm_index import FMIndex
 from curbside.llm.texts import (
-    as_bytes, blocks, documents, lower_ascii, mix, prefix_hashes, separator_table, substring_hashes, words,
+    as_bytes, blocks, documents, lower_ascii, mix, prefix_hashes, separator_table, steps,
+    substring_hashes, words,
 )
 
 # Words are runs of ASCII digits and letters and of all characters beyond ASCII.
@@ -70,7 +71,9 @@ class Phrases:
         joined = np.zeros(len(hashes) + 1, bool)
         both = np.flatnonzero(known[:-1] & known[1:]) + 1
         pair = mix(hashes[both - 1] * np.uint64(3) + hashes[both])
-        joined[both] = self.pairs[np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)] == pair if len(self.pairs) else False
+        if len(self.pairs):
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            joined[both] = self.pairs[found] == pair
         joined[first] = False
         # Runs of words that also follow each other in the benchmark.
         begin = np.flatnonzero(known & ~joined[:-1])
@@ -81,14 +84,14 @@ class Phrases:
         if not len(begin):
             return none, none
         # Each run is followed by a mark, so that no phrase crosses its end.
-        place = np.repeat(begin, size + 1) + np.arange((size + 1).sum()) - np.repeat(np.cumsum(size + 1) - size - 1, size + 1)
+        place = np.repeat(begin, size + 1) + steps(size + 1)
         text = number[np.minimum(place, len(hashes) - 1)] + 2
         text[np.cumsum(size + 1) - 1] = 1
         index = FMIndex(text)
         low, high = index.search(self.words, self.lengths)
         count = high - low
         phrase = np.repeat(np.arange(len(count)), count)
-        rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[phrase]
+        rows = steps(count) + low[phrase]
         return phrase, place[index.locate(rows)]
 
 

@@ -22,7 +22,8 @@ _tags = lambda names: frozenset(names.split())
 VOID = _tags("area base br col embed hr img input link meta param source track wbr")
 RAW = _tags("script style textarea title xmp iframe noembed noframes")
 HEAD = _tags("base link meta noscript script style template title")
-HIDDEN = _tags("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg rp")
+HIDDEN = _tags(
+    "head script style template title noscript iframe noembed noframes datalist object audio video canvas svg rp")
 # Blocks with an empty line around them, and blocks that just start a new line.
 SPACED = _tags("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure fieldset hr")
 BLOCKS = SPACED | _tags(
@@ -91,12 +92,12 @@ def parse(html: str) -> Node:
         if not tag or tag == "html":
             continue
         if closing:
-            places = [i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag][:1]
-            above = {n.tag for n in open_[places[0] + 1 :]} if places else set()
-            # A table's cell isn't left, nor a block ended, by the end of what lies around it.
-            if places and not (above & (CELLS if tag in BLOCKS and tag not in _TABLE_PARTS | {"table"} else frozenset())) and (
-                    tag in BLOCKS or not above & BLOCKS):
-                del open_[places[0] :]
+            place = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
+            if place is not None:
+                # The end of an inline element doesn't end blocks in it, nor that of a block a table's cell.
+                kept = BLOCKS if tag not in BLOCKS else CELLS if tag not in _TABLE_PARTS | {"table"} else frozenset()
+                if kept.isdisjoint(n.tag for n in open_[place + 1 :]):
+                    del open_[place:]
             elif tag == "br":
                 open_[-1].children.append(Node("br", {}))
             continue
@@ -150,7 +151,8 @@ def _hidden_selectors(root: Node) -> frozenset[str]:
             for names, rule in _RULE.findall("".join(node.children)):
                 if _UNSEEN.search(rule):
                     found.update(n.strip() for n in names.split(","))
-        todo += [c for c in node.children if isinstance(c, Node)] if node.tag in ("html", "head", "body", "style") else []
+        if node.tag in ("html", "head", "body"):
+            todo += [c for c in node.children if isinstance(c, Node)]
     return frozenset(n for n in found if re.fullmatch(r"[.#]?[\w-]+", n))
 
 
@@ -161,7 +163,8 @@ def _is_hidden(node: Node, selectors: frozenset[str]) -> bool:
     if selectors and (node.tag in selectors or f"#{a.get('id')}" in selectors
                       or any(f".{c}" in selectors for c in a.get("class", "").split())):
         return True
-    return bool(a) and ("hidden" in a or bool(_UNSEEN.search(a.get("style", ""))) or (node.tag == "dialog" and "open" not in a))
+    closed = node.tag == "dialog" and "open" not in a
+    return closed or "hidden" in a or bool(_UNSEEN.search(a.get("style", "")))
 
 
 def _number(value: str | None, default: int, most: int = 1000) -> int:
@@ -248,7 +251,8 @@ def render(root: Node) -> str:
             if not tables[-1]:
                 tables[-1].append([])
             a = node.attributes
-            tables[-1][-1].append((flows.pop().lines, max(1, _number(a.get("colspan"), 1)), max(1, _number(a.get("rowspan"), 1, 65534))))
+            across, down = _number(a.get("colspan"), 1), _number(a.get("rowspan"), 1, 65534)
+            tables[-1][-1].append((flows.pop().lines, max(1, across), max(1, down)))
         elif tag in ("li", "blockquote", "dd"):
             mark = "  "
             if tag == "li":
@@ -257,8 +261,8 @@ def render(root: Node) -> str:
                     lists[-1][1] = _number(node.attributes.get("value"), lists[-1][1], 10**9)
                     mark = f"{lists[-1][1]}. "
                     lists[-1][1] += 1
-            lines = flows.pop().lines
-            flows[-1].put([(" " * len(mark) if n or tag != "li" else mark) + line if line else "" for n, line in enumerate(lines)])
+            first, indent, lines = mark, " " * len(mark), flows.pop().lines
+            flows[-1].put([(indent if n else first) + line if line else "" for n, line in enumerate(lines)])
             flows[-1].gap = max(flows[-1].gap, int(tag == "blockquote"))
     flows[0].end_line()
     return "\n".join(flows[0].lines).replace("\xa0", " ")
@@ -268,7 +272,9 @@ def visible_text(html: str) -> str:
     return render(parse(html))
 
 
-def extract_text(pages: DataFrame, page_id: str = "page_id", html: str = "html", carry: Sequence[str] = ()) -> DataFrame:
+def extract_text(
+    pages: DataFrame, page_id: str = "page_id", html: str = "html", carry: Sequence[str] = ()
+) -> DataFrame:
     """The visible text of every page.
 
     Returns one row per input row: ``doc_id`` (the page's id), ``carried`` (a struct of the

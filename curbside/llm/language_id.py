@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.texts import as_bytes, blocks, documents, extended
+from curbside.llm.texts import as_bytes, blocks, documents, extended, steps
 
 WIDTH = 64
 UNDETERMINED = "und"
@@ -27,10 +27,10 @@ def _forward(gates: np.ndarray, state_weights: np.ndarray, codes: np.ndarray, ke
 
     Sigmoids are written as hyperbolic tangents, so one call serves both gates.
     """
-    steps, n = codes.shape
+    length, n = codes.shape
     size = state_weights.shape[0]
-    states = np.zeros((steps + 1, n, size), np.float32)
-    for t in range(steps):
+    states = np.zeros((length + 1, n, size), np.float32)
+    for t in range(length):
         old = states[t]
         read = gates[codes[t]]
         held = old @ state_weights
@@ -84,7 +84,9 @@ class ByteNetwork:
             "out": normal(2 * size, len(self.languages)), "bias": np.zeros(len(self.languages), np.float32),
         }
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, rounds: int = 500, batch: int = 256, rate: float = 0.02) -> None:
+    def fit(
+        self, windows: np.ndarray, labels: np.ndarray, rounds: int = 500, batch: int = 256, rate: float = 0.02
+    ) -> None:
         """Adam steps over random batches of ``windows`` (one per row) and their language numbers."""
         r = np.random.default_rng(2)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -129,15 +131,15 @@ class ByteNetwork:
         length = np.diff(offsets)
         count = -(-length // WIDTH)
         row = np.repeat(np.arange(len(length)), count)
-        begin = offsets[row] + WIDTH * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
+        begin = offsets[row] + WIDTH * steps(count)
         filled = np.minimum(offsets[row + 1] - begin, WIDTH)
         padded = np.r_[data, np.zeros(WIDTH, np.uint8)]
         total = np.zeros((len(length), len(self.languages)))
-        steps = np.arange(WIDTH)[:, None]
+        place = np.arange(WIDTH)[:, None]
         for at in range(0, len(row), _TOGETHER):
             part = slice(at, at + _TOGETHER)
-            inside = steps < filled[part]
-            found = self.position_probabilities(padded[begin[part] + steps] * inside)
+            inside = place < filled[part]
+            found = self.position_probabilities(padded[begin[part] + place] * inside)
             np.add.at(total, row[part], (found * inside[:, :, None]).sum(0))
         return total / np.maximum(length, 1)[:, None]
 
@@ -151,8 +153,10 @@ def _windows(per_text: int):
             at = (offsets[:-1, None] + (last[:, None] * np.linspace(0, 1, per_text)).astype(np.int64)).ravel()
             padded = np.r_[data, np.zeros(WIDTH, np.uint8)]
             row = np.repeat(np.arange(block.num_rows), per_text)
-            found = [padded[a : min(a + WIDTH, end)].tobytes().ljust(WIDTH, b"\0") for a, end in zip(at, offsets[row + 1])]
-            yield pa.record_batch([block.column("lang").take(pa.array(row)), pa.array(found, pa.binary())], names=["lang", "window"])
+            ends = np.minimum(at + WIDTH, offsets[row + 1])
+            found = [padded[a:b].tobytes().ljust(WIDTH, b"\0") for a, b in zip(at, ends)]
+            lang = block.column("lang").take(pa.array(row))
+            yield pa.record_batch({"lang": lang, "window": pa.array(found, pa.binary())})
     return run
 
 
@@ -202,8 +206,9 @@ def identify_languages(
         names = np.array(network.languages, object)
         for block in blocks(batches):
             found = network.document_probabilities(*as_bytes(block.column("text")))
+            best = pa.array(names[found.argmax(1)], pa.string())
             yield pa.record_batch(
-                [*block.columns, pa.array(names[found.argmax(1)], pa.string()), pa.array(np.minimum(found.max(1), 1.0))],
+                [*block.columns, best, pa.array(np.minimum(found.max(1), 1.0))],
                 names=[*block.schema.names, "lang_pred", "score"],
             )
 

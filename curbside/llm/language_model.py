@@ -63,7 +63,7 @@ def _summed(word: np.ndarray, kind: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
 def _gathered(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
     kinds = {"word": pa.int64(), "kind": pa.int32(), "n": pa.int64(), "part": pa.int32(), "weights": pa.binary()}
-    return pa.record_batch([pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()], names=list(kinds))
+    return pa.record_batch({k: pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()})
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +92,15 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum each part's weights over all tasks, in order of the parts."""
     part, total = None, None
+    summed = lambda: pa.record_batch({"part": pa.array([part], pa.int32()), "weights": pa.array([total.tobytes()])})
     for batch in batches:
         for now, weights in zip(batch.column("part").to_pylist(), batch.column("weights")):
             found = np.frombuffer(weights.as_py(), np.float32).astype(np.float64)
             if now != part and part is not None:
-                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([total.tobytes()])], names=["part", "weights"])
+                yield summed()
             part, total = now, found if now != part else total + found
     if part is not None:
-        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([total.tobytes()])], names=["part", "weights"])
+        yield summed()
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
@@ -161,7 +162,8 @@ def _score_blocks(model: LanguageModel, buckets: int):
             cut = np.flatnonzero(np.r_[True, np.diff(bucket) != 0][: len(word)])
             ends = np.r_[cut[1:], len(word)][: len(cut)]
             at = np.r_[first, len(rare)]
-            asked = [(word[a:b].tobytes(), many[a:b].tobytes(), row[at[a] : at[b]].tobytes()) for a, b in zip(cut, ends)]
+            asked = [(word[a:b].tobytes(), many[a:b].tobytes(), row[at[a] : at[b]].tobytes())
+                     for a, b in zip(cut, ends)]
             n = len(cut)
             yield pa.record_batch([
                 pa.array(np.full(n, number)), pa.nulls(n, pa.int32()), pa.nulls(n, block.column("doc_id").type),
@@ -171,7 +173,8 @@ def _score_blocks(model: LanguageModel, buckets: int):
     return run
 
 
-_SCORED = ["block", "row", "doc_id", "n_tokens", "n_known", "words_score", "class_score", "bucket", "words", "many", "rows"]
+_OWN = ["block", "row", "doc_id", "n_tokens", "n_known", "words_score", "class_score"]
+_SCORED = [*_OWN, "bucket", "words", "many", "rows"]
 
 
 def _answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
@@ -213,7 +216,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     counts = model.counts.select("word", "n", F.shiftrightunsigned("word", 64 - bits).cast("int").alias("bucket"))
     answers = asked.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(
         _answer, "block long, row int, n_known long, words_score double")
-    own = scored.where("bucket is null").select("block", "row", "doc_id", "n_tokens", "n_known", "words_score", "class_score")
+    own = scored.where("bucket is null").select(*_OWN)
     summed = own.unionByName(answers, allowMissingColumns=True).groupBy("block", "row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.sum("words_score").alias("_words"), F.max("class_score").alias("_classes"))

@@ -50,7 +50,10 @@ class Tokens:
         """Weight rows of each token's features; a text's start is a class of its own."""
         n = len(self.row)
         place = np.arange(n) - self.first[self.row]
-        before = lambda values, k, none: np.where(place >= k, np.r_[np.full(min(k, n), none, values.dtype), values[:-k or None]][:n], none)
+
+        def before(values: np.ndarray, k: int, none: int) -> np.ndarray:
+            return np.where(place >= k, values[np.maximum(np.arange(n) - k, 0)], none)
+
         word = (self.hash >> np.uint64(40)).astype(np.int64)
         kinds = [before(self.kind, k, CLASSES) for k in (1, 2, 3, 4)]
         pair = lambda a, b: a * (CLASSES + 1) + b

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from curbside.llm.suffixes import Suffixes
 from curbside.llm.texts import (
-    as_bytes, blocks, documents, extended, mix, powers, prefix_hashes, stored, substring_hashes, whole_groups,
+    as_bytes, blocks, documents, extended, mix, powers, prefix_hashes, steps, stored, substring_hashes,
+    whole_groups,
 )
 
 # Positions in a block are kept in the low bits of the hashes that are compared.
@@ -116,7 +117,7 @@ def _repeated_starts(
     sides = [side.sort(group) for side in (left, right)]
     count = last - first + 1
     stretch = np.repeat(np.arange(len(first)), count)
-    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[stretch]
+    start = steps(count) + first[stretch]
     before = at[stretch] - start
     names = [_class_at(order, common, stretch, need)
              for (order, common), need in zip(sides, (before, length - before))]
@@ -172,7 +173,7 @@ def _string_hashes(length: int):
             first, last = (block.column(c).to_numpy() for c in ("first", "last"))
             count = last - first + 1
             stretch = np.repeat(np.arange(len(first)), count)
-            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            step = steps(count)
             begin = offsets[stretch] + step
             prefix = prefix_hashes(data)
             half = begin + length // 2
@@ -247,9 +248,9 @@ def remove_repeated_passages(
     ).where("_fewest = 1 and surroundings > 1")
     texts = docs.select("row", F.col("text").alias("_text"))
     open_ = contents.join(edges, "anchor").select("anchor", "surroundings", "one.*")
+    begin, size = F.col("first") + 1, F.col("last") - F.col("first") + length
     open_ = open_.join(texts, "row").withColumn(
-        "text", F.substring("_text", F.col("first").cast("int") + 1, (F.col("last") - F.col("first") + length).cast("int"))
-    ).drop("_text").dropDuplicates(["row", "first", "last"])
+        "text", F.substring("_text", begin.cast("int"), size.cast("int"))).drop("_text").dropDuplicates(["row", "first", "last"])
     open_ = stored(open_, "open-stretches")
     settled = open_.where(F.col("surroundings") <= largest_group).drop("surroundings").repartition(
         "anchor").sortWithinPartitions("anchor").mapInArrow(

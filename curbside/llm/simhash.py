@@ -13,7 +13,7 @@ vantage-point trees, which triangle bounds prune.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -60,7 +60,7 @@ def simhash_fingerprints(docs: DataFrame, words: int = 3, doc_id: str = "doc_id"
             data, at = as_bytes(block.column("text"))
             whole = lower_ascii(data).tobytes()
             marks = [fingerprint(whole[a:b], words) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.record_batch([block.column("doc_id"), pa.array(marks, pa.int64())], names=["doc_id", "fingerprint"])
+            yield pa.record_batch({"doc_id": block.column("doc_id"), "fingerprint": pa.array(marks, pa.int64())})
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -131,7 +131,8 @@ def _link(distance: int):
                 i = i[np.bitwise_count(marks[i] ^ marks[i + step]) <= distance]
                 pairs.append(np.stack([i, i + step], 1))
             for at, n in zip(first[size > LEAF].tolist(), size[size > LEAF].tolist()):
-                pairs.append(np.array([(at + i, at + j) for i, j in _forest(marks[at : at + n], distance)], int).reshape(-1, 2))
+                links = list(_forest(marks[at : at + n], distance))
+                pairs.append(np.array(links, int).reshape(-1, 2) + at)
             i, j = np.concatenate(pairs).T
             yield pa.record_batch([pa.array(signed[i]), pa.array(signed[j])], names=["a", "b"])
     return run
@@ -156,7 +157,8 @@ def near_duplicate_groups(
     spread = distinct.select("fingerprint", F.explode(_shards(F.col("fingerprint"), distance, spare)).alias("shard"))
     links = spread.repartition("shard").sortWithinPartitions("shard").mapInArrow(_link(distance), "a long, b long")
     joined = connected_components(links).withColumnRenamed("node", "fingerprint")
-    member = distinct.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    member = distinct.join(joined, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
     named = member.groupBy("component").agg(F.min("first").alias("component_id"))
     names = member.select("fingerprint", "component").join(named, "component").drop("component")
     return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from curbside.llm.texts import powers, prefix_hashes
+from curbside.llm.texts import powers, prefix_hashes, steps
 
 
 class Suffixes:
@@ -91,8 +91,7 @@ class Suffixes:
     def _verified(self, order: np.ndarray, common: np.ndarray) -> bool:
         at = np.flatnonzero(common > 0)
         n = common[at]
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        a, b = (np.repeat(self.starts[order[x]], n) + step for x in (at - 1, at))
+        a, b = (np.repeat(self.starts[order[x]], n) + steps(n) for x in (at - 1, at))
         return bool((self.data[a] == self.data[b]).all())
 
 

@@ -101,6 +101,11 @@ def substring_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mix((prefix[ends] - prefix[starts]) * up[starts] + (ends - starts).astype(np.uint64))
 
 
+def steps(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... up to each count, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def separator_table(separators: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(separators)] = True

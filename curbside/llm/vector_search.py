@@ -58,7 +58,8 @@ def _choose_pivot(pivots: np.ndarray):
         for batch in batches:
             scores = _products(_matrix(batch.column("vector"), pivots.shape[1]), pivots)
             found = scores.argmax(1) if len(pivots) else np.zeros(batch.num_rows)
-            yield pa.record_batch([*batch.columns, pa.array(found.astype(np.int32))], names=[*batch.schema.names, "pivot"])
+            found = pa.array(found.astype(np.int32))
+            yield pa.record_batch([*batch.columns, found], names=[*batch.schema.names, "pivot"])
     return run
 
 
@@ -158,7 +159,8 @@ def top_k(
     turns = max(1, -(-asking // queries_together))
     turn = F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int").alias("turn")
     index = near.select("vec_id", "vector", "block", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
-    asked = near.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).dropDuplicates(["query_id"])
+    asked = near.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    asked = asked.dropDuplicates(["query_id"])
 
     def visit(wanting: DataFrame, again: bool) -> DataFrame:
         visits = wanting.mapInArrow(_choose_blocks(most, least, first_blocks, again), (

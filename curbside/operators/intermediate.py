@@ -334,13 +334,6 @@ def menu_profitability_of(stg_menu: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-HISTORY_COLUMNS = [
-    "total_orders", "total_spent", "avg_order_value", "first_order_date", "last_order_date",
-    "avg_days_between_orders", "days_since_last_order", "mobile_orders", "lunch_orders",
-    "discounted_orders", "orders_last_90_days", "spent_last_90_days",
-]
-
-
 def customer_order_history(orders_enriched: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer id: order count, spend, dates, mean gap, recency and counters.
 

@@ -21,9 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint, passed boolean"
-
-
 @dataclass(frozen=True)
 class Rule:
     """One declared check on a model column."""

@@ -7,7 +7,6 @@ windows run over pre-aggregated rows rather than raw orders.
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -455,11 +454,6 @@ def sampled_order_audit(orders: DataFrame, fraction: float = 0.01, seed: int = 7
     return keep.select("order_id", "truck_id", "order_total", "order_timestamp")
 
 
-def sample_size(n: int, fraction: float) -> int:
-    """The per-stratum sample size used by ``sampled_order_audit``."""
-    return math.ceil(n * Decimal(str(fraction)))
-
-
 def order_total_reconciliation(current_headers: DataFrame, current_lines: DataFrame) -> DataFrame:
     """Current orders whose header amount differs from the sum of their lines by over 0.01."""
     lines = current_lines.groupBy("order_id").agg(

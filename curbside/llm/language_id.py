@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.texts import as_bytes, blocks, documents, extended, steps
+from curbside.llm.texts import as_bytes, blocks, documents, extended, few_rows_at_once, steps
 
 WIDTH = 64
 UNDETERMINED = "und"
@@ -170,7 +170,7 @@ def train_language_network(
     or language are left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    usable = few_rows_at_once(labelled).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     ranked = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
     chosen = ranked.where(F.col("_n") <= texts_per_language).select("doc_id").distinct()
     # A few hundred ids for each language.

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from curbside.llm.language_id import held_out
 from curbside.llm.maxent import CLASSES, FEATURES, Tokens, Trainer, class_log_probabilities, new_weights
-from curbside.llm.texts import blocks, stored
+from curbside.llm.texts import blocks, few_rows_at_once, stored
 
 FREQUENT = 1 << 14
 # Tokens that a bucket of rare words takes in, about.
 _BUCKET = 2_000_000
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 600_000
 _PARTS = 512
 _GATHERED = "word long, kind int, n long, part int, weights binary"
 
@@ -109,7 +109,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     Words are runs of bytes other than ASCII white space, with A-Z in lower case. Each
     text, null ones among them, adds one end token.
     """
-    gathered = stored(docs.select("text").mapInArrow(_gather, _GATHERED), "words-and-weights")
+    gathered = stored(few_rows_at_once(docs).select("text").mapInArrow(_gather, _GATHERED), "words-and-weights")
     counts = stored(gathered.where("word is not null").groupBy("word").agg(
         F.min("kind").alias("kind"), F.sum("n").alias("n")), "word-counts")
     tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
@@ -137,7 +137,7 @@ def _score_blocks(model: LanguageModel, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for block in blocks(batches, limit=4_000_000):
+        for block in blocks(batches):
             number += 1
             tokens = Tokens(block.column("text"))
             rows = block.num_rows
@@ -206,7 +206,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     table gives an empty result.
     """
     buckets = 1 << max(6, (model.total // _BUCKET).bit_length())
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = few_rows_at_once(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.mapInArrow(_score_blocks(model, buckets), (
         f"block long, row int, doc_id {kind}, n_tokens long, n_known long, words_score double, class_score double, "

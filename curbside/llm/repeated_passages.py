@@ -37,7 +37,7 @@ from curbside.llm.texts import (
 )
 
 # Positions in a block are kept in the low bits of the hashes that are compared.
-_PLACE_BITS = 20
+_PLACE_BITS = 18
 _PLACE = np.uint64((1 << _PLACE_BITS) - 1)
 _KEYS = ["anchor", "content"]
 
@@ -152,7 +152,7 @@ def _class_at(order: np.ndarray, common: np.ndarray, item: np.ndarray, depth: np
 
 def _settle_edges(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", 4096):
+        for table in whole_groups(batches, "anchor", 1024):
             group, first, last, at = (table.column(c).to_numpy() for c in ("anchor", "first", "last", "at"))
             data, offsets = as_bytes(table.column("text").combine_chunks())
             stretch, start = _repeated_starts(data, offsets, group, first, last, at, length)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.components import connected_components
-from curbside.llm.texts import as_bytes, blocks, lower_ascii, stored, whole_groups
+from curbside.llm.texts import as_bytes, blocks, few_rows_at_once, lower_ascii, stored, whole_groups
 
 # Any fixed value serves as the vantage point of all rings.
 VANTAGE = 0x5A17C3E96B3D0F28
@@ -62,7 +62,7 @@ def simhash_fingerprints(docs: DataFrame, words: int = 3, doc_id: str = "doc_id"
             marks = [fingerprint(whole[a:b], words) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.record_batch({"doc_id": block.column("doc_id"), "fingerprint": pa.array(marks, pa.int64())})
 
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = few_rows_at_once(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, fingerprint long")
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from curbside.session import work_dir
 
 BLOCK_BYTES = 2_000_000
+BATCH_ROWS = 2_000
 
 # ASCII white space: the bytes that separate words unless an operator says otherwise.
 SPACES = b"\t\n\x0b\x0c\r "
@@ -70,20 +71,20 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``n`` of each."""
     if len(_POWERS.get("up", ())) < n:
-        size = max(n, BLOCK_BYTES * 2)
-        up = np.full(size, _BASE, np.uint64)
-        up[0] = 1
-        down = np.full(size, pow(_BASE, -1, 2**64), np.uint64)
-        down[0] = 1
-        _POWERS["up"], _POWERS["down"] = np.cumprod(up), np.cumprod(down)
+        size = max(n, BLOCK_BYTES) * 9 // 8
+        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
+            table = np.full(size, base, np.uint64)
+            table[0] = 1
+            _POWERS[name] = np.cumprod(table, out=table)
     return _POWERS["up"], _POWERS["down"]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes (modulo 2**64) of all prefixes, the empty one first."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * powers(len(data) + 1)[1][: len(data)], out=out[1:])
-    return out
+    np.take(_BYTE_VALUE, data, out=out[1:])
+    out[1:] *= powers(len(data) + 1)[1][: len(data)]
+    return np.cumsum(out, out=out)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -161,6 +162,18 @@ def whole_groups(
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def few_rows_at_once(df: DataFrame) -> DataFrame:
+    """Let Spark hand tasks at most ``BATCH_ROWS`` rows at once, as texts can be long.
+
+    This lowers the session's Arrow batch size if it is larger, since both the executor
+    and its Python worker hold whole batches.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
+    return df
+
+
 def documents(df: DataFrame, doc_id: str, text: str, carry: Sequence[str]) -> DataFrame:
     """``doc_id`` and ``text`` under these names, and the columns to carry along as one struct.
 
@@ -168,7 +181,7 @@ def documents(df: DataFrame, doc_id: str, text: str, carry: Sequence[str]) -> Da
     operator's own ones this way.
     """
     columns = [F.col(doc_id).alias("doc_id"), F.col(text).alias("text")]
-    return df.select(*columns, F.struct(*[F.col(c) for c in carry], F.lit(0).alias("_")).alias("carried"))
+    return few_rows_at_once(df).select(*columns, F.struct(*[F.col(c) for c in carry], F.lit(0).alias("_")).alias("carried"))
 
 
 def extended(df: DataFrame, columns: str, drop: Sequence[str] = ()) -> StructType:

@@ -219,7 +219,8 @@ def remove_repeated_passages(
     order) and ``carried`` (a struct of the columns named in ``carry``).
     Repeats are judged on the input texts; no copy is spared. A null text is
     empty. A text shorter than ``length`` stays whole. Repeated rows repeat each
-    other's text. An empty table gives an empty result. ``length`` must be 5 or more.
+    other's text. An empty table gives an empty result. ``length`` must
+    lie between 5 and 100,000.
     """
     docs = documents(docs, doc_id, text, carry).withColumn(
         "text", F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -87,7 +87,7 @@ class Phrases:
         place = np.repeat(begin, size + 1) + steps(size + 1)
         text = number[np.minimum(place, len(hashes) - 1)] + 2
         text[np.cumsum(size + 1) - 1] = 1
-        index = FMIndex(text)
+        index = FMIndex(text, len(self.vocabulary) + 1)
         low, high = index.search(self.words, self.lengths)
         count = high - low
         phrase = np.repeat(np.arange(len(count)), count)

@@ -46,17 +46,18 @@ class WaveletRanks:
 class FMIndex:
     """Backward search over words numbered from 1.
 
-    Every ``sample``-th place of the text keeps its suffix position. The others
-    are found by stepping back to the nearest of these.
+    Phrases may hold word numbers up to ``largest``, or up to the text's own largest
+    one if that is higher. Every ``sample``-th place of the text keeps its suffix position.
+    The others are found by stepping back to the nearest of these.
     """
 
-    def __init__(self, text: np.ndarray, sample: int = 8):
+    def __init__(self, text: np.ndarray, largest: int = 0, sample: int = 8):
         text = np.r_[text, 0].astype(np.int64)
         order = suffix_array(text)
         self.last = text[order - 1]
-        bits = max(1, int(text.max()).bit_length())
-        self.ranks = WaveletRanks(self.last, bits)
-        self.smaller = np.r_[0, np.cumsum(np.bincount(text, minlength=1 << bits))]
+        largest = max(largest, int(text.max()))
+        self.ranks = WaveletRanks(self.last, max(1, largest.bit_length()))
+        self.smaller = np.r_[0, np.cumsum(np.bincount(text, minlength=largest + 1))]
         self.position = np.where(order % sample == 0, order, -1)
 
     def _back(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -65,8 +66,7 @@ class FMIndex:
     def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of suffixes that start with each phrase.
 
-        A row of ``phrases`` ends with its last word at the right edge. Words the
-        text cannot hold must not occur in it.
+        A row of ``phrases`` ends with its last word at the right edge.
         """
         low = np.zeros(len(phrases), np.int64)
         high = np.full(len(phrases), len(self.last))

@@ -57,6 +57,14 @@ def test_verdict_repeated_rows_and_empty_tables(spark):
     assert find_benchmark_text(docs, bench.limit(0)).where("n_hit = 0").count() == 3
 
 
+def test_short_document_against_a_large_vocabulary(spark):
+    # Made-up words; each item has words that no other holds.
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(6))) for i in range(700)]
+    docs = spark.createDataFrame([(1, f"so {items[345][1]} ends")], "doc_id long, text string")
+    got = find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string"), 5).collect()
+    assert [(x.n_words, x.n_hit, x["items"]) for x in got] == [(8, 6, ["345"])]
+
+
 def test_index_locates_all_occurrences():
     r = np.random.default_rng(1)
     text = r.integers(1, 4, 400)

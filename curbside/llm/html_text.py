@@ -16,6 +16,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from curbside.llm.style_sheets import Styles, on_screen
 from curbside.llm.texts import blocks, documents, extended
 
 _tags = lambda names: frozenset(names.split())
@@ -23,7 +24,10 @@ VOID = _tags("area base br col embed hr img input link meta param source track w
 RAW = _tags("script style textarea title xmp iframe noembed noframes")
 HEAD = _tags("base link meta noscript script style template title")
 HIDDEN = _tags(
-    "head script style template title noscript iframe noembed noframes datalist object audio video canvas svg rp")
+    "head script style template title noscript iframe noembed noframes datalist object audio video canvas rp "
+    "defs symbol clippath mask marker pattern metadata desc")
+# In a drawing, only text elements and HTML show text.
+_WRITTEN = _tags("text foreignobject b big code em i s small span strike strong sub sup u")
 # Blocks with an empty line around them, and blocks that just start a new line.
 SPACED = _tags("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure fieldset hr")
 BLOCKS = SPACED | _tags(
@@ -49,8 +53,6 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
 _WIDEST = 60
 
 
@@ -109,6 +111,8 @@ def parse(html: str) -> Node:
             end(*_PARAGRAPH)
         node = Node(tag, _attributes(rest))
         open_[-1].children.append(node)
+        if rest.endswith("/") and tag not in VOID and (tag == "svg" or any(n.tag == "svg" for n in open_)):
+            continue
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             body = html[at : stop.start() if stop else len(html)]
@@ -142,29 +146,16 @@ class Flow:
         self.gap = max(self.gap, gap)
 
 
-def _hidden_selectors(root: Node) -> frozenset[str]:
-    """Tags, ``.classes`` and ``#ids`` that the page's own style sheets hide."""
-    found, todo = set(), [root]
+def _styles(root: Node) -> Styles:
+    """The page's own style sheets, as far as they are meant for a screen."""
+    found, todo = [], [root]
     while todo:
         node = todo.pop()
-        if node.tag == "style":
-            for names, rule in _RULE.findall("".join(node.children)):
-                if _UNSEEN.search(rule):
-                    found.update(n.strip() for n in names.split(","))
-        if node.tag in ("html", "head", "body"):
-            todo += [c for c in node.children if isinstance(c, Node)]
-    return frozenset(n for n in found if re.fullmatch(r"[.#]?[\w-]+", n))
-
-
-def _is_hidden(node: Node, selectors: frozenset[str]) -> bool:
-    if node.tag in HIDDEN:
-        return True
-    a = node.attributes
-    if selectors and (node.tag in selectors or f"#{a.get('id')}" in selectors
-                      or any(f".{c}" in selectors for c in a.get("class", "").split())):
-        return True
-    closed = node.tag == "dialog" and "open" not in a
-    return closed or "hidden" in a or bool(_UNSEEN.search(a.get("style", "")))
+        if node.tag == "style" and on_screen(node.attributes.get("media", "")):
+            found.append("".join(node.children))
+        elif node.tag == "head" or node.tag not in HIDDEN:
+            todo += [c for c in reversed(node.children) if isinstance(c, Node)]
+    return Styles(found)
 
 
 def _number(value: str | None, default: int, most: int = 1000) -> int:
@@ -204,19 +195,36 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
 
 def render(root: Node) -> str:
     """The visible text of a tree."""
-    selectors = _hidden_selectors(root)
+    styles = _styles(root)
     flows, tables, lists = [Flow()], [], []
-    todo: list[tuple[Node | str, bool]] = [(root, False)]
+    # Each with its parents, whether it is visible, and whether text at this place of a drawing shows.
+    todo: list[tuple[Node | str, bool, tuple, bool, bool]] = [(root, False, (), True, True)]
     while todo:
-        node, done = todo.pop()
+        node, done, parents, visible, written = todo.pop()
         flow = flows[-1]
         if isinstance(node, str):
-            flow.pieces.append(node)
+            if visible and written:
+                flow.pieces.append(node)
             continue
         tag = node.tag
         if not done:
-            if _is_hidden(node, selectors):
+            if tag in HIDDEN:
+                continue
+            line = (node, parents)
+            a = node.attributes
+            if a or styles.rules:
+                displayed, own = styles.of(line, "hidden" in a or tag == "dialog" and "open" not in a)
+                if not displayed:
+                    continue
+                visible = visible if own is None else own
+            elif tag == "dialog":
                 continue
+            if tag == "svg":
+                written = False
+            elif not written and (tag in _WRITTEN or tag in BLOCKS):
+                written = True
+            if tag == "text":
+                flow.pieces.append(" ")
             if tag == "br":
                 if flow.kept:
                     flow.pieces.append("\n")
@@ -235,9 +243,11 @@ def render(root: Node) -> str:
                 flow.kept += 1
             if tag in ("li", "blockquote", "dd") or tag in CELLS and tables:
                 flows.append(Flow())
-            todo.append((node, True))
-            todo += [(child, False) for child in reversed(node.children)]
+            todo.append((node, True, parents, visible, written))
+            todo += [(child, False, line, visible, written) for child in reversed(node.children)]
             continue
+        if tag == "text":
+            flow.pieces.append(" ")
         if tag in BLOCKS:
             flow.end_line(int(tag in SPACED and not (len(lists) > 1 and tag in ("ul", "ol", "menu"))))
         if tag in ("ul", "ol", "menu"):

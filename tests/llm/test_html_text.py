@@ -22,6 +22,22 @@ CASES = {
     "<p>open <a href='>'>link</a> <b>never closed": "open link never closed",
     "x <a href=\"lost>quote</a> y": "x quote y",
     "": "",
+    "<style>@media print { .nav { display: none } } @media (max-width: 600px) {.nav{display:none}}</style><p class=nav>menu": "menu",
+    "<style media=print>p{display:none}</style><p>a": "a",
+    "<style>@media screen and (min-width: 600px) { .small { display: none } }</style><p class=small>no</p>yes": "yes",
+    "<style>.a, .b {display:none} /* .a{} */ .a {display:block}</style><p class=a>yes<p class=b>no": "yes",
+    "<style>.hidden{display:none} @media (width >= 48em){.md\\:block{display:block}}</style><p class='hidden md:block'>yes": "yes",
+    "<style>#x{display:none} p{display:block} .y{display:none!important} .y.y{display:block}</style><p id=x>no<p class=y>no<p>yes": "yes",
+    "<style>nav ul > li.sub {display:none}</style><nav><ul><li class=sub>no<li>yes</ul></nav><ul><li class=sub>kept</ul>":
+        "- yes\n\n- kept",
+    "<style>.m{display:none} .m:hover{display:block} .n:not(.m){display:flex}</style><p class='n m'>no<p class=n>yes": "yes",
+    "<style>p:first-child{display:none}</style><p>a<p>b": "a\n\nb",
+    "<style>.t{visibility:hidden} .t b{visibility:visible}</style><p class=t>no <b>yes</b>": "yes",
+    "<style>@import url(x); .a { .b {display:none} }</style><p class=b>yes<div class=a><i class=b>no</i></div>": "yes",
+    "<p hidden style='display:none; display:block'>yes": "yes",
+    "Sales<svg viewBox='0 0 9 9'><title>no</title><defs/><path d='M0'/><text x=1>Mon<tspan>day</tspan></text><text>12</text></svg>up":
+        "Sales Monday 12 up",
+    "<svg/>a<svg><g>no</g><foreignObject><p>b</p></foreignObject></svg>": "a\n\nb",
 }
 
 

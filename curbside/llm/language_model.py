@@ -1,4 +1,9 @@
-"""Log probabilities of texts under a unigram base and a hashed maximum-entropy model.
+"""Log probabilities of texts under a unigram base and a model of their context.
+
+The context model starts from a hashed maximum-entropy model of word classes, whose
+size is fixed, and a word's share of its class. The counts of all neighbouring words
+then pull this towards what followed the word before in training: the more often that
+word was seen, the more they weigh. So what context tells grows with the corpus.
 
 Training reads the corpus once. Each task counts its words and makes gradient
 steps on its own texts. The counts are summed and the weights averaged, each
@@ -8,7 +13,9 @@ Scoring needs the count of every word, in a vocabulary that grows with the corpu
 Only words that make up at least one in ``FREQUENT`` of all tokens are sent to every
 task; there cannot be more than ``FREQUENT`` of them. For the rest, a block of
 documents asks for its words in packed form, spread by hash over buckets that also
-hold the counts. What comes back are sums for each document.
+hold the counts. What comes back are sums for each document. Pairs are counted and
+asked for in the same buckets: those that end in a rare word stand in the word's
+bucket, the others are spread by both words.
 """
 
 from __future__ import annotations
@@ -24,19 +31,22 @@ from pyspark.sql import functions as F
 
 from curbside.llm.language_id import held_out
 from curbside.llm.maxent import CLASSES, FEATURES, Tokens, Trainer, class_log_probabilities, new_weights
-from curbside.llm.texts import blocks, few_rows_at_once, stored
+from curbside.llm.texts import blocks, few_rows_at_once, mix, stored
 
 FREQUENT = 1 << 14
-# Tokens that a bucket of rare words takes in, about.
-_BUCKET = 2_000_000
+# Tokens that a bucket takes in, about.
+_BUCKET = 1_000_000
+# The context model's start weighs as much as so many sightings of the word before.
+PRIOR = 1000
+_HALF = np.uint64(32)
 _MOST_WORDS = 600_000
 _PARTS = 512
-_GATHERED = "word long, kind int, n long, part int, weights binary"
+_GATHERED = "word long, kind int, n long, part int, weights binary, pairs binary, times binary"
 
 
 @dataclass
 class LanguageModel:
-    """Model weights, token totals for each class, the most frequent words, and the table of all."""
+    """Model weights, token totals for each class, the most frequent words, and the tables of all words and pairs."""
 
     weights: np.ndarray
     tokens: np.ndarray
@@ -44,6 +54,7 @@ class LanguageModel:
     frequent: np.ndarray
     frequent_counts: np.ndarray
     counts: DataFrame
+    pairs: DataFrame
 
     @property
     def total(self) -> int:
@@ -54,6 +65,11 @@ class LanguageModel:
         return self.total + 0.5 * (int(self.words.sum()) + 1)
 
 
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Half of each word's hash; the second word's comes first, so a key tells its bucket."""
+    return word >> _HALF << _HALF | before >> _HALF
+
+
 def _summed(word: np.ndarray, kind: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(word)
     first = np.flatnonzero(np.r_[True, np.diff(word[order]) != 0][: len(word)])
@@ -62,7 +78,8 @@ def _summed(word: np.ndarray, kind: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
 
 def _gathered(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
-    kinds = {"word": pa.int64(), "kind": pa.int32(), "n": pa.int64(), "part": pa.int32(), "weights": pa.binary()}
+    kinds = {"word": pa.int64(), "kind": pa.int32(), "n": pa.int64(), "part": pa.int32(), "weights": pa.binary(),
+             "pairs": pa.binary(), "times": pa.binary()}
     return pa.record_batch({k: pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()})
 
 
@@ -74,6 +91,8 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer.learn(tokens)
         held.append(_summed(tokens.hash.view(np.int64), tokens.kind, np.ones(len(tokens.row), np.int64)))
         size += len(held[-1][0])
+        pairs, times = np.unique(pair_keys(tokens.before(), tokens.hash), return_counts=True)
+        yield _gathered(pairs=[pairs.tobytes()], times=[times.astype(np.int32).tobytes()])
         if size > _MOST_WORDS:
             held = [_summed(*map(np.concatenate, zip(*held)))]
             size = len(held[0][0])
@@ -126,7 +145,33 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     if found:
         table = np.frombuffer(b"".join(w for _, w in found)).reshape(FEATURES, weights.shape[1], -1)
         weights = (table[:, :, :-1] / np.maximum(table[:, :, -1:], 1)).astype(np.float32)
-    return LanguageModel(weights, tokens, words, frequent[order], top["n"].to_numpy()[order], counts)
+    return LanguageModel(weights, tokens, words, frequent[order], top["n"].to_numpy()[order], counts,
+                         gathered.where("pairs is not null").select("pairs", "times"))
+
+
+def _cuts(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal values."""
+    cut = np.flatnonzero(np.r_[True, np.diff(bucket) != 0][: len(bucket)])
+    return cut, np.r_[cut[1:], len(bucket)][: len(cut)]
+
+
+def _spread_pairs(frequent: np.ndarray, shift: np.uint64):
+    """Deal the counted pairs of each block out to the buckets."""
+    halves = np.unique(frequent >> _HALF)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs, times in zip(batch.column("pairs"), batch.column("times")):
+                pairs, times = np.frombuffer(pairs.as_buffer(), np.uint64), np.frombuffer(times.as_buffer(), np.int32)
+                bucket = (np.where(np.isin(pairs >> _HALF, halves), mix(pairs), pairs) >> shift).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                bucket, pairs, times = bucket[order], pairs[order], times[order]
+                cut, ends = _cuts(bucket)
+                yield pa.record_batch([
+                    pa.array(bucket[cut]), pa.array([pairs[a:b].tobytes() for a, b in zip(cut, ends)], pa.binary()),
+                    pa.array([times[a:b].tobytes() for a, b in zip(cut, ends)], pa.binary()),
+                ], names=["bucket", "pairs", "times"])
+    return run
 
 
 def _score_blocks(model: LanguageModel, buckets: int):
@@ -144,55 +189,90 @@ def _score_blocks(model: LanguageModel, buckets: int):
             place = np.minimum(np.searchsorted(frequent, tokens.hash), max(len(frequent) - 1, 0))
             known = frequent[place] == tokens.hash if len(frequent) else np.zeros(len(place), bool)
             per_row = lambda at, values: np.bincount(tokens.row[at], values, rows).astype(np.float64)
-            choice = class_log_probabilities(weights, tokens.features(), tokens.kind) / np.log(10) - shares[tokens.kind]
+            # What the start gives a word for each of its sightings, times its weight.
+            start = PRIOR * np.exp(class_log_probabilities(weights, tokens.features(), tokens.kind))
+            start /= 10 ** shares[tokens.kind]
+            seen = counts[place[known]] if len(frequent) else np.zeros(0)
             yield pa.record_batch([
                 pa.array(np.full(rows, number)), pa.array(np.arange(rows, dtype=np.int32)), block.column("doc_id"),
                 pa.array(np.diff(tokens.first)), pa.array(per_row(known, None).astype(np.int64)),
-                pa.array(per_row(known, np.log10(counts[place[known]] + 0.5) if len(frequent) else np.zeros(0))),
-                pa.array(per_row(slice(None), choice)),
-                pa.nulls(rows, pa.int32()), *(pa.nulls(rows, pa.binary()) for _ in range(3)),
+                pa.array(per_row(known, np.log10(seen + 0.5))), pa.array(per_row(known, -np.log10(seen + PRIOR))),
+                pa.nulls(rows, pa.int32()), *(pa.nulls(rows, pa.binary()) for _ in _ASKED),
             ], names=_SCORED)
+
+            def questions(bucket: np.ndarray, asked: list[tuple]) -> pa.RecordBatch:
+                n = len(bucket)
+                return pa.record_batch([
+                    pa.array(np.full(n, number)), pa.nulls(n, pa.int32()), pa.nulls(n, block.column("doc_id").type),
+                    *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
+                    pa.array(bucket), *(pa.array([x[i] for x in asked], pa.binary()) for i in range(len(_ASKED))),
+                ], names=_SCORED)
+
+            before = tokens.before()
             rare = np.flatnonzero(~known)
             rare = rare[np.argsort(tokens.hash[rare], kind="stable")]
             word = tokens.hash[rare]
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][: len(word)])
             word, many = word[first], np.diff(np.r_[first, len(rare)]).astype(np.int32)
-            row = tokens.row[rare].astype(np.int32)
-            bucket = (word >> shift).astype(np.int32) if buckets > 1 else np.zeros(len(word), np.int32)
-            cut = np.flatnonzero(np.r_[True, np.diff(bucket) != 0][: len(word)])
-            ends = np.r_[cut[1:], len(word)][: len(cut)]
+            row, prior = tokens.row.astype(np.int32), start.astype(np.float32)
+            half = (before[rare] >> _HALF).astype(np.uint32)
+            bucket = (word >> shift).astype(np.int32)
+            cut, ends = _cuts(bucket)
             at = np.r_[first, len(rare)]
-            asked = [(word[a:b].tobytes(), many[a:b].tobytes(), row[at[a] : at[b]].tobytes())
-                     for a, b in zip(cut, ends)]
-            n = len(cut)
-            yield pa.record_batch([
-                pa.array(np.full(n, number)), pa.nulls(n, pa.int32()), pa.nulls(n, block.column("doc_id").type),
-                *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
-                pa.array(bucket[cut]), *(pa.array([x[i] for x in asked], pa.binary()) for i in range(3)),
-            ], names=_SCORED)
+            yield questions(bucket[cut], [
+                (word[a:b].tobytes(), many[a:b].tobytes(), row[rare[at[a] : at[b]]].tobytes(),
+                 half[at[a] : at[b]].tobytes(), prior[rare[at[a] : at[b]]].tobytes()) for a, b in zip(cut, ends)])
+            often = np.flatnonzero(known)
+            pair = pair_keys(before[often], tokens.hash[often])
+            prior = (start[often] * (seen + 0.5)).astype(np.float32)
+            bucket = (mix(pair) >> shift).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bucket, pair, prior, row = bucket[order], pair[order], prior[order], row[often[order]]
+            cut, ends = _cuts(bucket)
+            yield questions(bucket[cut], [
+                (None, None, row[a:b].tobytes(), pair[a:b].tobytes(), prior[a:b].tobytes()) for a, b in zip(cut, ends)])
     return run
 
 
-_OWN = ["block", "row", "doc_id", "n_tokens", "n_known", "words_score", "class_score"]
-_SCORED = [*_OWN, "bucket", "words", "many", "rows"]
+_OWN = ["block", "row", "doc_id", "n_tokens", "n_known", "words_score", "context_score"]
+_ASKED = ["words", "many", "rows", "pairs", "priors"]
+_SCORED = [*_OWN, "bucket", *_ASKED]
 
 
 def _answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
-    """Sums for the documents that ask about the words of one bucket."""
-    word, n = counts["word"].to_numpy().view(np.uint64), counts["n"].to_numpy()
-    order = np.argsort(word)
-    word, n = np.r_[word[order], np.uint64(2**64 - 1)], np.r_[n[order], 0]
+    """Sums for the documents that ask about the words and pairs of one bucket."""
+    def table(keys: np.ndarray, n: np.ndarray):
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        n = np.add.reduceat(n, first, dtype=np.int64) if len(first) else n
+        keys, n = np.r_[keys[first], np.uint64(2**64 - 1)], np.r_[n, 0]
+
+        def count(wanted: np.ndarray) -> np.ndarray:
+            place = np.searchsorted(keys, wanted)
+            return np.where(keys[place] == wanted, n[place], 0)
+        return count
+
+    joined = lambda name, kind: np.frombuffer(b"".join(x for x in counts[name].to_pylist() if x is not None), kind)
+    word_count = table(*(counts[c].drop_null().to_numpy().view(k) for c, k in (("word", np.uint64), ("n", np.int64))))
+    pair_count = table(joined("pairs", np.uint64), joined("times", np.int32))
     out = []
-    for block, words, many, rows in zip(*(asked[c].to_pylist() for c in ("block", "words", "many", "rows"))):
-        wanted = np.frombuffer(words, np.uint64)
-        place = np.searchsorted(word, wanted)
-        found = np.where(word[place] == wanted, n[place], 0)
-        found, row = np.repeat(found, np.frombuffer(many, np.int32)), np.frombuffer(rows, np.int32)
+    for block, words, many, rows, pairs, priors in zip(*(asked[c].to_pylist() for c in ("block", *_ASKED))):
+        row, prior = np.frombuffer(rows, np.int32), np.frombuffer(priors, np.float32).astype(np.float64)
         present = np.unique(row)
-        out.append((np.full(len(present), block), present, np.bincount(row, found > 0)[present].astype(np.int64),
-                    np.bincount(row, np.log10(found + 0.5))[present]))
-    columns = map(np.concatenate, zip(*out)) if out else (np.zeros(0, t) for t in (np.int64, np.int32, np.int64, float))
-    return pa.table(dict(zip(("block", "row", "n_known", "words_score"), columns)))
+        total = lambda values: np.bincount(row, values)[present].astype(np.float64)
+        if words is None:
+            known = base = np.zeros(len(present))
+            context = total(np.log10(pair_count(np.frombuffer(pairs, np.uint64)) + prior))
+        else:
+            wanted, many = np.frombuffer(words, np.uint64), np.frombuffer(many, np.int32)
+            found = np.repeat(word_count(wanted), many)
+            pair = np.repeat(wanted, many) >> _HALF << _HALF | np.frombuffer(pairs, np.uint32).astype(np.uint64)
+            known, base = total(found > 0), total(np.log10(found + 0.5))
+            context = total(np.log10(pair_count(pair) + prior * (found + 0.5)) - np.log10(found + PRIOR))
+        out.append((np.full(len(present), block), present, known.astype(np.int64), base, context))
+    columns = map(np.concatenate, zip(*out)) if out else (np.zeros(0, t) for t in (np.int64, np.int32, np.int64, float, float))
+    return pa.table(dict(zip(("block", "row", "n_known", "words_score", "context_score"), columns)))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,8 +280,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
 
     Returns one row per input row: ``doc_id``, ``n_tokens`` (its words and the end),
     ``n_known`` (those seen in training), ``base_score`` (each token by its smoothed
-    share of all training tokens) and ``score`` (each token by the probability of its
-    class after the words before it, and its smoothed share of that class). A null text
+    share of all training tokens) and ``score`` (each token by how often it followed the one
+    before in training, on top of the probability of its class after the words before it
+    and its smoothed share of that class). A null text
     is an empty one and has only its end. Repeated rows each get a row, and an empty
     table gives an empty result.
     """
@@ -209,21 +290,24 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     docs = few_rows_at_once(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.mapInArrow(_score_blocks(model, buckets), (
-        f"block long, row int, doc_id {kind}, n_tokens long, n_known long, words_score double, class_score double, "
-        "bucket int, words binary, many binary, rows binary")), "scored-blocks")
-    asked = scored.where("bucket is not null").select("block", "bucket", "words", "many", "rows")
+        f"block long, row int, doc_id {kind}, n_tokens long, n_known long, words_score double, context_score double, "
+        "bucket int, words binary, many binary, rows binary, pairs binary, priors binary")), "scored-blocks")
+    asked = scored.where("bucket is not null").select("block", "bucket", *_ASKED)
     bits = (buckets - 1).bit_length()
     counts = model.counts.select("word", "n", F.shiftrightunsigned("word", 64 - bits).cast("int").alias("bucket"))
+    pairs = model.pairs.mapInArrow(
+        _spread_pairs(model.frequent, np.uint64(64 - bits)), "bucket int, pairs binary, times binary")
+    counts = counts.unionByName(pairs, allowMissingColumns=True)
     answers = asked.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(
-        _answer, "block long, row int, n_known long, words_score double")
+        _answer, "block long, row int, n_known long, words_score double, context_score double")
     own = scored.where("bucket is null").select(*_OWN)
     summed = own.unionByName(answers, allowMissingColumns=True).groupBy("block", "row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("words_score").alias("_words"), F.max("class_score").alias("_classes"))
+        F.sum("words_score").alias("_words"), F.sum("context_score").alias("score"))
     return summed.select(
         "doc_id", "n_tokens", "n_known",
         (F.col("_words") - F.col("n_tokens") * float(np.log10(model.base_size))).alias("base_score"),
-        (F.col("_words") + F.col("_classes")).alias("score"),
+        "score",
     )
 
 

@@ -46,6 +46,10 @@ class Tokens:
         self.kind = np.zeros(len(ending), np.int64)
         self.kind[~ending] = 1 + (last * 40503 >> 4) % (CLASSES - 1)
 
+    def before(self) -> np.ndarray:
+        """Hash of the token before each; a text's first word follows an ``END``."""
+        return np.r_[END, self.hash[:-1]]
+
     def features(self) -> np.ndarray:
         """Weight rows of each token's features; a text's start is a class of its own."""
         n = len(self.row)

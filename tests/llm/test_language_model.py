@@ -61,3 +61,37 @@ def test_odd_rows(spark, monkeypatch):
     assert score_texts(docs.limit(0), model).count() == 0
     untrained = train_language_model(docs.limit(0))
     assert score_texts(docs, untrained).where("n_known = 0").count() == len(rows)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    # Made-up texts: all words end alike, and each is always followed by the same one.
+    words = [f"{a}{b}{c}ing" for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmn"]
+    texts = [" ".join(words[(i + k) % 500] for k in range(500)) for i in range(0, 500, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, " ".join(words[7:57])), (2, " ".join(words[57:7:-1]))], "doc_id long, text string")
+    for frequent in (language_model.FREQUENT, 4):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(language_model, "FREQUENT", frequent)
+            got = {r.doc_id: r.score / r.n_tokens for r in score_texts(asked, train_language_model(docs)).collect()}
+        assert got[1] > got[2] + 0.5
+
+
+@pytest.mark.parametrize("frequent", [language_model.FREQUENT, 4])
+def test_scores_equal_plain_counting_of_pairs(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    texts = ["a b a c", "b a", "c b b", "a b", ""]
+    model = train_language_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    followed = Counter(pair for t in texts for pair in zip([None, *token_list(t)], token_list(t)))
+    counts = Counter(t for text in texts for t in token_list(text))
+    asked = ["a b c", "c never a", "", "b b"]
+    got = score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    for row in got:
+        words = token_list(asked[row.doc_id])
+        tokens = Tokens(pa.array([asked[row.doc_id]]))
+        classes = np.exp(class_log_probabilities(model.weights, tokens.features(), tokens.kind))
+        want = 0
+        for before, word, kind, share in zip([None, *words], words, tokens.kind, classes):
+            size = max(model.tokens[kind] + 0.5 * (model.words[kind] + 1), 1)
+            start = share * (counts[word] + 0.5) / size
+            want += math.log10((followed[before, word] + language_model.PRIOR * start) / (counts[before] + language_model.PRIOR))
+        assert row.score == pytest.approx(want, rel=1e-6)

@@ -41,15 +41,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: that with the smallest id.
 
-    Exact repeats of that document's row go as well. Documents without an id stay only
-    if all of their group lack one.
+    Of several texts with this id, the one with the smallest hash stays. Exact repeats of
+    the row go as well. A document without an id stays only if all of its group lack one.
     """
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), "text"), doc_id="row")
+    first = groups.select("component_id.id", "component_id.content").distinct()
+    chosen = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("content"))
+    return docs.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

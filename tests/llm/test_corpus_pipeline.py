@@ -34,6 +34,16 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in out} == set(left) and all(4 * r.n_tokens == len(r.ids) for r in out)
 
 
+def test_one_document_stays_of_each_group(spark):
+    # Made-up texts: two groups without ids, and an id that stands for texts of two groups.
+    r = random.Random(3)
+    one, two, three, four = (" ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(300)) for _ in range(4))
+    rows = [(None, one), (None, one + "!"), (None, two), (None, two + "!"), (5, three), (6, three + "!"), (5, four), (4, four + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text.rstrip("!")) for r in corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(None, one), (None, two), (5, three), (4, four)], key=str)
+
+
 def test_empty_documents(spark, tmp_path):
     made_up_tables(spark, str(tmp_path))
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)

@@ -55,10 +55,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; a character that a cut splits goes too."""
-    found = remove_repeated_passages(docs, carry=_rest(docs))
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("spans") > 0, left).otherwise(F.col("text").cast("string"))
-    out = _restored(found.withColumn("text", text), docs)
+    found = remove_repeated_passages(docs, carry=_rest(docs), whole_characters=True)
+    out = _restored(found.withColumn("text", F.col("kept").cast("string")), docs)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -187,13 +187,25 @@ def _string_hashes(length: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _widened(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The range with the whole of the UTF-8 characters that its edges split."""
+    inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    while start and inside(start):
+        start -= 1
+    while inside(end):
+        end += 1
+    return start, end
+
+
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Merge each row's spans and take them out of its text."""
     for block in blocks(batches):
         kept, merged = [], []
         for text, spans in zip(block.column("text"), block.column("spans").to_pylist()):
             text, runs = text.as_py() or b"", []
             for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+                if whole_characters:
+                    start, end = _widened(text, start, end)
                 if runs and start <= runs[-1]["end"]:
                     runs[-1]["end"] = max(runs[-1]["end"], end)
                 else:
@@ -210,7 +222,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(
     docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text",
-    carry: Sequence[str] = (), largest_group: int = 4096,
+    carry: Sequence[str] = (), largest_group: int = 4096, whole_characters: bool = False,
 ) -> DataFrame:
     """Take every byte out of ``text`` that a repeated string of ``length`` bytes covers.
 
@@ -220,7 +232,8 @@ def remove_repeated_passages(
     Repeats are judged on the input texts; no copy is spared. A null text is
     empty. A text shorter than ``length`` stays whole. Repeated rows repeat each
     other's text. An empty table gives an empty result. ``length`` must
-    lie between 5 and 100,000.
+    lie between 5 and 100,000. With ``whole_characters``, a UTF-8 character goes as a
+    whole if a removed range splits it.
     """
     docs = documents(docs, doc_id, text, carry).withColumn(
         "text", F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -266,7 +279,7 @@ def remove_repeated_passages(
     spans = whole.unionByName(settled).unionByName(counted).groupBy("row").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
     found = docs.join(spans, "row", "left").select("doc_id", "text", "carried", "spans")
-    return found.mapInArrow(_cut, extended(found, "kept binary"))
+    return found.mapInArrow(lambda batches: _cut(batches, whole_characters), extended(found, "kept binary"))
 
 
 def repeated_passage_digest(spark, root: str) -> DataFrame:

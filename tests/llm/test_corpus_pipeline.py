@@ -44,6 +44,15 @@ def test_one_document_stays_of_each_group(spark):
     assert sorted(left, key=str) == sorted([(None, one), (None, two), (5, three), (4, four)], key=str)
 
 
+def test_cuts_split_no_character_and_spare_all_others(spark):
+    # Made-up texts: é and è share their first byte, è and ê surround the passage, and one text holds U+FFFD.
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=500))
+    rows = [(1, f"\ufffd one é{passage}é 1", 0), (2, f"two è{passage}ê 2", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: ("\ufffd one é 1", 9), 2: ("two è 2", 7)}
+
+
 def test_empty_documents(spark, tmp_path):
     made_up_tables(spark, str(tmp_path))
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)

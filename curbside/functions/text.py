@@ -99,11 +99,22 @@ def json_object(c: Column | str, fields: str) -> Column:
     """The fields of a text that is one JSON object and nothing else, or NULL.
 
     The parser stops at the end of a first object. Read as the only element of an
-    array, the text must also end there.
+    array, the text must also end there, unless its own bracket ends the array.
     """
-    c = _col(c)
-    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{fields}>>")
-    return F.when(F.size(found) == 1, found[0])
+    found = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<{fields}>>")
+    return F.when((F.size(found) == 1) & is_json_object(c), found[0])
+
+
+def is_json_object(c: Column | str) -> Column:
+    """Whether a text is one JSON object and nothing else; false for NULL.
+
+    It must parse both as the only element of an array and as the only value of an
+    object, since text behind it could end one of them early but not both.
+    """
+    element = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<map<string,string>>")
+    value = F.from_json(F.concat(F.lit('{"k":'), _col(c), F.lit("}")), "k map<string,string>")["k"]
+    alone = (F.size(element) == 1) & element[0].isNotNull() & value.isNotNull()
+    return F.coalesce(alone, F.lit(False))
 
 
 def _col(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS
 from curbside.functions.literals import date_lit
+from curbside.functions.text import is_json_object
 from curbside.sources.feeds import FEEDS
 
 
@@ -127,9 +128,6 @@ def menu_health_json_quarantine(raw_menu: DataFrame) -> DataFrame:
     (a quoted number or boolean counts as missing).
     """
     raw = F.col("menu_item_health_metrics_obj")
-    # Any one object passes, whatever its keys hold.
-    anything = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,string>>")
-    is_object = (F.size(anything) == 1) & anything[0].isNotNull()
     typed = F.from_json(raw, _TYPED_HEALTH, {"allowNonNumericNumbers": "false"})
     # Numbers must be JSON number tokens: a quoted value is rejected even when
     # the parser could coerce it, by checking the raw token after the key.
@@ -145,7 +143,7 @@ def menu_health_json_quarantine(raw_menu: DataFrame) -> DataFrame:
     reason = (
         F.when(raw.isNull(), "null")
         .when(F.trim(raw) == "", "blank")
-        .when(~F.coalesce(is_object, F.lit(False)), "malformed")
+        .when(~is_json_object(raw), "malformed")
         .when(~F.coalesce(complete, F.lit(False)), "incomplete")
     )
     return raw_menu.select("menu_id", "menu_item_id", reason.alias("reason")).where(
@@ -176,7 +174,7 @@ def ingestion_audit(
 def profile_columns(table: str, df: DataFrame) -> DataFrame:
     """Rows, missing and distinct values, range and most common value of every column.
 
-    All columns are counted in one pass, as pairs of column and value that each task sums
+    A column of an empty table has a row with zeros. All columns are counted in one pass, as pairs of column and value that each task sums
     up before they are shuffled. Numbers are compared as numbers, other types by their
     text, which sorts like them.
     """
@@ -196,10 +194,11 @@ def profile_columns(table: str, df: DataFrame) -> DataFrame:
         F.min(F.when(there, value)).alias("_min"), F.max(F.when(there, value)).alias("_max"),
         F.min(F.when(there, F.struct((-F.col("rows")).alias("rows"), "number", "text"))).alias("_top"),
     )
-    names = F.array(*[F.lit(c) for c in df.columns])
-    return found.select(
-        F.lit(table).alias("table_name"), F.get(names, F.col("n")).alias("column_name"),
-        "row_count", "null_count", "blank_count", "distinct_count",
+    names = df.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, df.columns))).alias("n", "column_name"))
+    number = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+    return names.join(found, "n", "left").select(
+        F.lit(table).alias("table_name"), "column_name",
+        *map(number, ("row_count", "null_count", "blank_count", "distinct_count")),
         F.col("_min.text").alias("min_value"), F.col("_max.text").alias("max_value"),
         F.col("_top.text").alias("most_common_value"),
         F.coalesce(-F.col("_top.rows"), F.lit(0)).alias("most_common_count"))

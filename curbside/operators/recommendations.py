@@ -72,7 +72,7 @@ def _best_items(ids: np.ndarray, factors: np.ndarray, share: np.ndarray, count:
 
 
 def recommend_items(
-    purchases: DataFrame, items: DataFrame, count: int = 5, rank: int = 12, popularity: float = 1.0,
+    purchases: DataFrame, items: DataFrame, count: int = 5, rank: int = 12, popularity: float = 6.0,
     items_together: int = 50_000,
 ) -> DataFrame:
     """The ``count`` items not bought yet that each member of ``purchases`` is most likely to buy.

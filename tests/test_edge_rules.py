@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbside.functions.keys import surrogate_key
 from curbside.operators import customers as C
 from curbside.operators import staging as S
-from curbside.operators.diagnostics import menu_health_json_quarantine
+from curbside.operators.diagnostics import menu_health_json_quarantine, profile_columns
 from curbside.streaming.orders import SESSION_GAP, merged_sessions
 from tests.helpers import raw_rows
 
@@ -42,13 +42,13 @@ FULL = ('{"calories": 5, "protein_g": 1, "carbs_g": 1, "fat_g": 1, "sodium_mg":
 
 
 def test_json_must_be_one_object_and_nothing_else(spark):
-    texts = {1: FULL, 2: FULL + " and more", 3: FULL + "," + FULL, 4: FULL[:-5], 5: '{"calories": "NaN", "extra": {"a": [1]}}', 6: "[1]", 7: "{}"}
+    texts = {1: FULL, 2: FULL + " and more", 3: FULL + "," + FULL, 4: FULL[:-5], 5: '{"calories": "NaN", "extra": {"a": [1]}}', 6: "[1]", 7: "{}", 8: FULL + "] x"}
     rows = [{"menu_id": i, "menu_item_id": i, "menu_item_name": "Tea", "menu_item_health_metrics_obj": t} for i, t in texts.items()]
     raw = raw_rows(spark, "raw_menu", rows)
     reasons = {r.menu_id: r.reason for r in menu_health_json_quarantine(raw).collect()}
-    assert reasons == {2: "malformed", 3: "malformed", 4: "malformed", 5: "incomplete", 6: "malformed", 7: "incomplete"}
+    assert reasons == {2: "malformed", 3: "malformed", 4: "malformed", 5: "incomplete", 6: "malformed", 7: "incomplete", 8: "malformed"}
     menu = {r.menu_item_id: (r.calories, r.is_vegetarian) for r in S.stg_menu(raw).collect()}
-    assert menu == {1: (5.0, True), **{i: (0.0, False) for i in range(2, 8)}}
+    assert menu == {1: (5.0, True), **{i: (0.0, False) for i in range(2, 9)}}
 
 
 def test_a_gap_of_an_hour_starts_a_session(spark):
@@ -71,3 +71,9 @@ def test_surrogate_keys_of_several_columns(spark):
     got = df.select(surrogate_key("i"), surrogate_key("i", "t")).collect()
     assert [tuple(r) for r in got] == [
         (md5("1"), md5("1-a")), (md5("1"), md5(f"1-{null}")), (md5(null), md5(f"{null}-{null}"))]
+
+
+def test_empty_feed_still_has_a_profile(spark):
+    rows = profile_columns("feed", spark.createDataFrame([], "a int, b string")).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("feed", name, 0, 0, 0, 0, None, None, None, 0) for name in ("a", "b")]

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from curbside.operators import customers as C
 from curbside.operators import history as H
 from curbside.operators import menu_insights as MI
-from curbside.plans.jobs import STG_CUSTOMER_LOYALTY
+from curbside.operators import record_links as R
+from curbside.operators import sales_levels
+from curbside.plans.jobs import STG_CUSTOMER_LOYALTY, STG_FRANCHISES
 from curbside.plans.models import Warehouse
 from curbside.session import work_dir
 from curbside.sources.feeds import RawTables
@@ -121,3 +123,15 @@ def track_dimension_history(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("dimension"), F.col(key).alias("natural_id"), "version", "valid_from", "valid_to",
             "is_current", "changed_columns"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def link_reregistered_people(spark: SparkSession, root: str) -> DataFrame:
+    """Members and franchise owners who probably registered again under a new id."""
+    wh = _wh(spark, root)
+    owners = latest_per_key(wh["stg_franchises"], ["franchise_id"], STG_FRANCHISES[1:])
+    return R.link_records(R.people_records(_members(wh), owners))
+
+
+def truck_sales_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each truck's daily orders kept one level."""
+    return sales_levels.truck_sales_levels(_wh(spark, root).current_headers)

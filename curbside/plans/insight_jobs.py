@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import customers as C
 from curbside.operators import history as H
+from curbside.operators import item_sequences
 from curbside.operators import menu_insights as MI
 from curbside.operators import record_links as R
 from curbside.operators import sales_levels
@@ -135,3 +136,10 @@ def link_reregistered_people(spark: SparkSession, root: str) -> DataFrame:
 def truck_sales_levels(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which each truck's daily orders kept one level."""
     return sales_levels.truck_sales_levels(_wh(spark, root).current_headers)
+
+
+def member_item_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Items that at least a tenth of loyalty customers buy one after another."""
+    wh = _wh(spark, root)
+    baskets = MI.basket_items(wh.current_headers, wh.valid_lines, wh.keys_of("dim_menu_item"))
+    return item_sequences.item_sequences(item_sequences.purchases_in_order(baskets, wh.current_headers))

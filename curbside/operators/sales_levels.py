@@ -76,5 +76,7 @@ def truck_sales_levels(orders: DataFrame) -> DataFrame:
     days = orders.where(F.col("truck_id").isNotNull() & F.col("order_timestamp").isNotNull()).groupBy(
         "truck_id", F.to_date("order_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.coalesce((F.sum("order_total") * 100).cast("bigint"), F.lit(0)).alias("cents"))
-    return days.groupBy("truck_id").applyInArrow(_levels, (
+    # A few bytes of days take long to search, so their number of tasks must not shrink with their size.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return days.repartition(tasks, "truck_id").groupBy("truck_id").applyInArrow(_levels, (
         "truck_id long, level_start date, level_end date, daily_orders double, daily_revenue double, change double"))

@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators import order_habits
+from curbside.operators import discount_effect, location_ranking, order_habits
 from curbside.plans.models import Warehouse
 from curbside.plans.reference_sql import REFERENCE_SQL
+from curbside.session import work_dir
+from curbside.sources.tables import publish_table
 
 AS_OF = dt.date(2024, 7, 1)
 
@@ -24,6 +26,33 @@ def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return order_habits.sales_subtotals(wh["int_orders_enriched"], wh["dim_location"])
 
 
+def rank_locations_by_customer_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Locations by how strongly loyalty customers are drawn to them from other locations."""
+    wh = Warehouse.from_folder(spark, root)
+    orders = wh.current_headers.where("customer_id is not null").join(
+        wh.keys_of("dim_location").select("location_id"), "location_id", "left_semi").select(
+        "customer_id", "order_id", "order_timestamp", "location_id")
+    orders = publish_table(orders, f"{work_dir(spark, 'location-visits')}/orders")
+    return location_ranking.rank_locations(orders, location_ranking.customer_moves(orders))
+
+
+def measure_discount_effect(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Pairs of a discounted and a similar full-price order, and whether each customer came back within ``days``.
+
+    The pairs, the difference in return rates and the balance of the groups are stored as ``pairs``,
+    ``effect`` and ``balance`` in one folder.
+    """
+    folder = work_dir(spark, "discount-effect")
+    orders = Warehouse.from_folder(spark, root)["int_orders_enriched"].where("customer_id is not null").select(
+        "customer_id", "order_id", "order_timestamp", "discount_percentage", "calculated_order_total", "total_items_ordered")
+    traits = publish_table(discount_effect.orders_with_return(
+        publish_table(orders, f"{folder}/orders"), AS_OF - dt.timedelta(days=days + 1), days), f"{folder}/traits")
+    pairs = publish_table(discount_effect.pair_similar_orders(traits), f"{folder}/pairs")
+    publish_table(discount_effect.return_effect(pairs), f"{folder}/effect")
+    publish_table(discount_effect.group_balance(traits, pairs), f"{folder}/balance")
+    return pairs
+
+
 WAITS_SQL = f"""
 WITH o AS (
   SELECT order_channel, CAST(order_timestamp AS DATE) AS day,

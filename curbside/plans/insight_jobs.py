@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators import anonymous_members
 from curbside.operators import customers as C
 from curbside.operators import history as H
 from curbside.operators import item_sequences
@@ -143,3 +144,18 @@ def member_item_sequences(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     baskets = MI.basket_items(wh.current_headers, wh.valid_lines, wh.keys_of("dim_menu_item"))
     return item_sequences.item_sequences(item_sequences.purchases_in_order(baskets, wh.current_headers))
+
+
+def publish_anonymous_members(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Members' segments without ids; every published place, age group and gender is shared by ``k`` members.
+
+    The released rows are stored as ``members``, and what each round released as ``rounds``.
+    """
+    wh, folder = _wh(spark, root), work_dir(spark, "anonymous")
+    segments = ["customer_segment", "digital_engagement_level", "price_sensitivity", "customer_value_tier"]
+    members = publish_table(
+        _members(wh).select("customer_id", *anonymous_members.KNOWN).join(
+            wh["dim_customer"].select("customer_id", *segments), "customer_id", "left"), f"{work_dir(spark, 'known')}/members")
+    rounds = anonymous_members.release_rounds(members, k)
+    publish_table(anonymous_members.round_report(rounds), f"{folder}/rounds")
+    return publish_table(anonymous_members.anonymous_members(members, rounds, segments), f"{folder}/members")

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.plans.reference_sql import REFERENCE_SQL
 from curbside.session import work_dir
 from curbside.sources.tables import _fs
 from curbside.streaming import orders as O
+from curbside.streaming.closed_days import stream_close_truck_days as close_truck_days
 
 ORDER_INGEST = [
     "order_id", "truck_id", "customer_id", "order_channel", "order_timestamp", "served_timestamp",
@@ -84,3 +86,30 @@ def stream_load_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+def stream_close_truck_days(spark: SparkSession, root: str, grace_days: int = 7) -> DataFrame:
+    """Sales days booked once, ``grace_days`` later, with later arrivals as corrections."""
+    source = feed_source(spark, root, "raw_order_header")
+    return close_truck_days(spark, source, _paths(spark, "stream_close_truck_days"), grace_days)
+
+
+# Bookings per truck and day: each order counts at the later of its own load and its day's closing load.
+CLOSED_DAYS_SQL = f"""
+WITH o AS (
+  SELECT s.truck_id, CAST(s.order_timestamp AS DATE) AS order_date, s.order_total, a.arrived_at
+  FROM ({REFERENCE_SQL["stream_order_ingest"]}) s JOIN (
+    SELECT order_id, min(_ingestion_timestamp) AS arrived_at FROM raw_order_header
+    WHERE truck_id IS NOT NULL AND order_ts IS NOT NULL AND order_total > 0 GROUP BY order_id) a USING (order_id)
+),
+c AS (
+  SELECT order_date, min(_ingestion_timestamp) AS closed_at
+  FROM (SELECT DISTINCT order_date FROM o) JOIN (SELECT DISTINCT _ingestion_timestamp FROM raw_order_header)
+    ON CAST(_ingestion_timestamp AS DATE) >= order_date + 7
+  GROUP BY order_date
+)
+SELECT truck_id, order_date, greatest(arrived_at, closed_at) AS booked_at,
+  CASE WHEN arrived_at > closed_at THEN 'correction' ELSE 'closing' END AS kind,
+  count(*) AS orders, CAST(sum(order_total) AS DECIMAL(20, 2)) AS revenue
+FROM o JOIN c USING (order_date) GROUP BY ALL
+"""

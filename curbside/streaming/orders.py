@@ -12,6 +12,7 @@ ingest sinks as streams of their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,8 +63,12 @@ def _first_deliveries(
     columns: list[str],
     paths: StreamPaths,
     name: str,
+    then: Callable[[DataFrame, int, BatchSink], None] | None = None,
 ) -> BatchSink:
-    """Stream a feed and append, per key, the first delivered row that passes the filter."""
+    """Stream a feed and append, per key, the first delivered row that passes the filter.
+
+    ``then`` gets each raw batch, its number and the sink once the batch's rows are in the sink.
+    """
     raw_cols = FEEDS[feed].columns
     probe = clean(spark.read.schema(FEEDS[feed].stored_schema).parquet(source).limit(0))
     sink = BatchSink(spark, paths.sink(name), _schema_of(probe, columns + [LOAD_TS]))
@@ -80,18 +85,26 @@ def _first_deliveries(
         emitted = sink.read().select(key).where(F.col(key).between(lo, hi))
         sink.write(cleaned.join(emitted, key, "left_anti"), batch_id)
 
+    def process_all(batch: DataFrame, batch_id: int) -> None:
+        process(batch, batch_id)
+        if then:
+            then(batch, batch_id, sink)
+
     run_until_caught_up(
-        feed_stream(spark, source, feed).writeStream.foreachBatch(process),
+        feed_stream(spark, source, feed).writeStream.foreachBatch(process_all),
         paths.checkpoint(name),
     )
     return sink
 
 
-def stream_order_ingest(spark: SparkSession, source: str, paths: StreamPaths) -> BatchSink:
-    """Clean streamed headers and append the first delivery of each order."""
+def stream_order_ingest(
+    spark: SparkSession, source: str, paths: StreamPaths,
+    then: Callable[[DataFrame, int, BatchSink], None] | None = None,
+) -> BatchSink:
+    """Clean streamed headers and append the first delivery of each order; ``then`` may follow each batch."""
     return _first_deliveries(
         spark, source, "raw_order_header", ~S.header_rejected(), S.clean_order_headers,
-        "order_id", ORDER_INGEST_COLUMNS, paths, "order_ingest",
+        "order_id", ORDER_INGEST_COLUMNS, paths, "order_ingest", then,
     )
 
 

@@ -86,6 +86,10 @@ class BatchSink:
         """All committed rows, with the batch id that wrote them."""
         return self._rows()
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if it wrote nothing."""
+        return self._rows(batch_id, batch_id)
+
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""

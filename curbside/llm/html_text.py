@@ -10,6 +10,7 @@ of a table stand in aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from html import unescape
 
@@ -51,6 +52,7 @@ _PARAGRAPH = (_tags("p"), _tags("table td th caption button object template"))
 # A tag ends at the first > outside quotes or, if its quotes don't close, at the first one.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)>", re.S)
+_OPEN_COMMENT = re.compile(r"<!--.*()()()", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _WIDEST = 60
@@ -73,45 +75,66 @@ def parse(html: str) -> Node:
     """The element tree of a page; text stands in it as strings."""
     root = Node("html", {})
     open_, at = [root], 0
+    # Where the open elements of each tag stand in ``open_``, and all open blocks and cells.
+    places: dict[str | frozenset, list[int]] = {BLOCKS: [], CELLS: []}
+
+    def enter(node: Node) -> None:
+        places.setdefault(node.tag, []).append(len(open_))
+        for kind in (BLOCKS, CELLS):
+            if node.tag in kind:
+                places[kind].append(len(open_))
+        open_.append(node)
+
+    def leave(place: int) -> None:
+        """End all elements from this place on."""
+        for node in open_[place:]:
+            places[node.tag].pop()
+            for kind in (BLOCKS, CELLS):
+                if node.tag in kind:
+                    places[kind].pop()
+        del open_[place:]
 
     def end(tags: frozenset, beyond: frozenset) -> None:
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in beyond:
-                return
-            if open_[i].tag in tags:
-                del open_[i:]
+        found = [places[t] for t in tags if places.get(t)]
+        if found:
+            floor = max((places[t][-1] for t in beyond if places.get(t)), default=0)
+            above = [p[i] for p in found if (i := bisect_right(p, floor)) < len(p)]
+            if above:
+                leave(min(above))
 
     def text(value: str) -> None:
         if value:
             if open_[-1].tag == "head" and not value.isspace():
-                open_.pop()
+                leave(len(open_) - 1)
             open_[-1].children.append(unescape(value) if "&" in value else value)
 
-    while token := _TOKEN.search(html, at):
+    last = html.rfind(">")
+    # Behind the last > there is no tag, but a comment may begin.
+    while token := _TOKEN.search(html, at) if at <= last else _OPEN_COMMENT.search(html, at):
         text(html[at : token.start()])
         at = token.end()
         closing, tag, rest = token[1], (token[2] or "").lower(), token[3]
         if not tag or tag == "html":
             continue
         if closing:
-            place = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
-            if place is not None:
+            if places.get(tag):
+                place = places[tag][-1]
                 # The end of an inline element doesn't end blocks in it, nor that of a block a table's cell.
-                kept = BLOCKS if tag not in BLOCKS else CELLS if tag not in _TABLE_PARTS | {"table"} else frozenset()
-                if kept.isdisjoint(n.tag for n in open_[place + 1 :]):
-                    del open_[place:]
+                kept = places[BLOCKS] if tag not in BLOCKS else places[CELLS] if tag not in _TABLE_PARTS | {"table"} else []
+                if not kept or kept[-1] <= place:
+                    leave(place)
             elif tag == "br":
                 open_[-1].children.append(Node("br", {}))
             continue
         if open_[-1].tag == "head" and tag not in HEAD:
-            open_.pop()
+            leave(len(open_) - 1)
         if tag in ENDS:
             end(*ENDS[tag])
         elif tag in BLOCKS:
             end(*_PARAGRAPH)
         node = Node(tag, _attributes(rest))
         open_[-1].children.append(node)
-        if rest.endswith("/") and tag not in VOID and (tag == "svg" or any(n.tag == "svg" for n in open_)):
+        if rest.endswith("/") and tag not in VOID and (tag == "svg" or places.get("svg")):
             continue
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
@@ -119,7 +142,7 @@ def parse(html: str) -> Node:
             node.children.append(unescape(body) if tag in ("title", "textarea") else body)
             at = stop.end() if stop else len(html)
         elif tag not in VOID:
-            open_.append(node)
+            enter(node)
     text(html[at:])
     return root
 

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,13 @@ def test_no_visible_word_is_lost(spark, data_dir):
         want = unescape(re.sub(r"</?(?:a|b)\b[^>]*>", "", body))
         want = re.sub(r"<[^<>]*>", " ", want).split()
         assert [w for w in visible_text(row.html).split() if w != "-"] == [w for w in want if w != "-"]
+
+
+def test_broken_pages_take_time_in_proportion():
+    count = 50_000
+    pages = ["<b>" * count + "x" + "</i>" * count, "<i><div>" + "<b>" * count + "x" + "</i>" * count, "x" + "<a " * count,
+             "<b>" * count + "<li>x" * 3 + "<u/>" * count]
+    began = time.monotonic()
+    assert [visible_text(p).split()[-1][:1] for p in pages[:2]] == ["x", "x"]
+    assert visible_text(pages[2]).startswith("x") and visible_text(pages[3]).count("x") == 3
+    assert time.monotonic() - began < 20

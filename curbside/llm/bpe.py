@@ -15,6 +15,7 @@ import os
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,20 @@ def simplified(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.insert(data, stop, 32), offsets + np.searchsorted(stop, offsets)
 
 
+def _may_simplify(definition: str) -> bool:
+    """Whether a tokenizer treats ``simplified`` texts as it treats the texts themselves.
+
+    That depends on how it normalizes and splits. A text with each letter, in both cases, before both marks shows it.
+    """
+    text = "".join(f"{a}{b}{mark} " for a, b in zip(ascii_letters, reversed(ascii_letters)) for mark in ".,")
+    data = np.frombuffer(text.encode(), np.uint8)
+    simple = simplified(data, np.array([0, len(data)]))[0].tobytes().decode()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    first, second = (tokenizer.encode(t, add_special_tokens=False).ids for t in (text, simple))
+    return first == second
+
+
 def chunk_ends(data: np.ndarray, offsets: np.ndarray, mean: int = MEAN_CHUNK) -> np.ndarray:
     """Where chunks end: after bytes whose rolling hash is a multiple of ``mean``, and at text ends."""
     if len(data) <= WINDOW:
@@ -153,8 +168,8 @@ def encode_documents(
     """Encode every text and decode it again.
 
     ``tokenizer`` is the path of a definition in the format of the ``tokenizers``
-    library, whose pre-tokenizer must drop white space. Its special tokens are
-    recognised in the text, none are added, and nothing is truncated or padded.
+    library, whose pre-tokenizer must drop white space and which must have no decoder; others
+    raise a ``ValueError``. Its special tokens are recognised in the text, none are added, and nothing is truncated or padded.
 
     Returns one row per input row: ``doc_id``, ``carried`` (a struct of the columns in
     ``carry``), ``ids`` (little-endian 32-bit numbers in one binary value)
@@ -165,11 +180,14 @@ def encode_documents(
         definition = file.read()
     if '"invert": true' not in json.dumps(json.loads(definition)["pre_tokenizer"]):
         raise ValueError("the tokenizer must split texts into words and drop white space")
+    if json.loads(definition).get("decoder"):
+        raise ValueError("the tokenizer must decode by joining its tokens with spaces, without a decoder of its own")
+    simplify = simplified if _may_simplify(definition) else lambda data, offsets: (data, offsets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(definition)
         for block in blocks(batches):
-            data, offsets = simplified(*as_bytes(block.column("text")))
+            data, offsets = simplify(*as_bytes(block.column("text")))
             whole, ends = data.tobytes(), chunk_ends(data, offsets)
             at = np.searchsorted(ends, offsets, "right").tolist()
             starts, ends = [0, *ends.tolist()], ends.tolist()

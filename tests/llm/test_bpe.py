@@ -1,7 +1,9 @@
+import json
 import os
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from curbside.llm.bpe import Coder, chunk_ends, encode_documents
@@ -32,6 +34,23 @@ def test_equals_the_tokenizers_library(spark):
     assert encode_documents(docs.limit(0), path).count() == 0
 
 
+def test_tokenizers_that_keep_case(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    path = tmp_path / "cased.json"
+    path.write_text(json.dumps(definition | {"normalizer": None}))
+    plain = Tokenizer.from_file(str(path))
+    texts = ["The Tea, A cup.", "STOP. now", "a, b", "é É. x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_documents(docs, str(path)).collect():
+        ids = plain.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u4").tolist() == ids
+        assert row.decoded == plain.decode(ids, skip_special_tokens=False)
+    path.write_text(json.dumps(definition | {"decoder": {"type": "Fuse"}}))
+    with pytest.raises(ValueError, match="decoder"):
+        encode_documents(docs, str(path))
+
+
 def test_small_chunks_and_caches_change_nothing():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.suffixes import Suffixes
 from curbside.llm.texts import (
-    as_bytes, blocks, documents, extended, mix, powers, prefix_hashes, steps, stored, substring_hashes,
+    as_bytes, blocks, distinct_hashes, documents, extended, mix, powers, prefix_hashes, steps, stored, substring_hashes,
     whole_groups,
 )
 
@@ -80,7 +80,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[t
         last = np.r_[first[1:], len(anchor)] - 1
         first, last = first[fits[first]], last[fits[first]]
         row, at = row[first], anchor[first]
-        content = substring_hashes(prefix, first, last + length)
+        content = distinct_hashes(piece, prefix, first, last + length)
         again = (row[1:] == row[:-1]) & (content[1:] == content[:-1]) & (first[1:] == last[:-1] + 1)
         run = np.flatnonzero(np.r_[True, ~again][: len(row)])
         times = np.diff(np.r_[run, len(row)])
@@ -179,7 +179,7 @@ def _string_hashes(length: int):
             half = begin + length // 2
             yield pa.record_batch(
                 [block.column("row").take(pa.array(stretch)),
-                 pa.array(substring_hashes(prefix, begin, begin + length).view(np.int64)),
+                 pa.array(distinct_hashes(data, prefix, begin, begin + length).view(np.int64)),
                  pa.array(substring_hashes(prefix, half, begin + length).view(np.int64)),
                  pa.array(first[stretch] + step)],
                 names=["row", "whole", "half", "start"],

@@ -26,6 +26,7 @@ BATCH_ROWS = 2_000
 SPACES = b"\t\n\x0b\x0c\r "
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_PRIMES = ((2**31 - 1, 1_103_515_245), (2**31 - 19, 1_664_525_013))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -102,6 +103,30 @@ def substring_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mix((prefix[ends] - prefix[starts]) * up[starts] + (ends - starts).astype(np.uint64))
 
 
+def _prime_powers(base: int, prime: int, n: int) -> np.ndarray:
+    """Powers of ``base`` modulo a prime below 2**31, at least ``n`` of them."""
+    table = _POWERS.get((base, prime), np.ones(1, np.uint64))
+    while len(table) < n:
+        table = np.concatenate([table, table * np.uint64(pow(base, len(table), prime)) % np.uint64(prime)])
+    _POWERS[base, prime] = table
+    return table
+
+
+def distinct_hashes(data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like ``substring_hashes`` of the data's ``prefix`` hashes, but safe for patterns that a power of two can't tell apart.
+
+    Some long strings of two letters in turns always agree modulo 2**64. Two hashes modulo primes join in here.
+    """
+    found = np.zeros(len(starts), np.uint64)
+    for prime, base in _PRIMES:
+        modulus = np.uint64(prime)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * _prime_powers(pow(base, -1, prime), prime, len(data))[: len(data)] % modulus, out=sums[1:])
+        value = (sums[ends] - sums[starts]) % modulus * _prime_powers(base, prime, len(sums))[starts] % modulus
+        found = (found << np.uint64(31)) | value
+    return substring_hashes(prefix, starts, ends) + mix(found)
+
+
 def steps(counts: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... up to each count, one after the other."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -53,6 +53,21 @@ def test_nulls_repeated_rows_and_empty_table(spark):
     assert remove_repeated_passages(docs.limit(0), 20).count() == 0
 
 
+@pytest.mark.parametrize("largest_group", [4096, 2])
+def test_patterns_that_collide_modulo_powers_of_two_stay(spark, largest_group):
+    # Swapping the letters of such a pattern keeps its polynomial hash modulo 2**64, whatever the base.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    swapped = pattern.translate(str.maketrans("ab", "ba"))
+    r = random.Random(4)
+    texts = []
+    for _ in range(6):
+        before, after = ("".join(r.choice("cdef") for _ in range(976)) for _ in range(2))
+        texts += [before + pattern + after, before + swapped + after]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = remove_repeated_passages(docs, 4000, largest_group=largest_group).collect()
+    assert {r.doc_id: r.kept.decode() for r in got} == dict(enumerate(texts))
+
+
 def test_suffix_order_matches_plain_sorting():
     r = np.random.default_rng(1)
     data = r.integers(97, 99, 3000).astype(np.uint8)

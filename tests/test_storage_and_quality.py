@@ -142,6 +142,16 @@ def test_quality_report_catches_planted_violations(spark):
     assert all(r.passed for r in verdicts)
 
 
+def test_whole_number_keys_are_grouped_as_numbers(spark):
+    """Keys become text only where the other side of a relationship is text."""
+    model, parent = _planted(spark), spark.createDataFrame([("1",), ("2",)], "id string")
+    rules = [Q.Rule("m", "id", "unique"), Q.Rule("m", "id", "relationships", parent="p", parent_field="id")]
+    report = Q.quality_report({"m": model, "p": parent}, rules)
+    assert [r.failures for r in report.collect()] == [1, 1]
+    keys = Q._tagged_rows(model, list(enumerate(rules)), {0}).where("check = 0").collect()
+    assert sorted((r.id, r.v) for r in keys) == [(1, None), (2, None), (2, None), (4, None)]
+
+
 def test_single_checks(spark):
     model = _planted(spark)
     assert [tuple(r) for r in Q.unique(model, "id").collect()] == [(2, 2)]

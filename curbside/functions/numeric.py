@@ -13,13 +13,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Amounts below this size, in ten-thousandths and times 10**4, still fit a long.
+_LONG_RATIO_LIMIT = 10**10
+
+
 def truncated_ratio_units(numerator: Column, denominator: Column, places: int) -> Column:
     """``trunc(numerator / denominator, places) * 10**places`` as an exact long.
 
-    A zero or NULL denominator gives NULL instead of an ANSI error.
+    Both have at most four decimals, and ``places`` is at most 4. A zero or NULL
+    denominator gives NULL instead of an ANSI error. Amounts of usual size are divided
+    as longs, which takes a fraction of the time of a decimal division.
     """
     scaled = numerator * F.lit(10**places)
-    return F.call_function("div", scaled, F.nullif(denominator, F.lit(0)))
+    exact = F.call_function("div", scaled, F.nullif(denominator, F.lit(0)))
+    whole = lambda x: (x * F.lit(Decimal(10**4))).cast("bigint")
+    quick = F.call_function("div", whole(numerator) * F.lit(10**places), F.nullif(whole(denominator), F.lit(0)))
+    small = (F.abs(numerator) < _LONG_RATIO_LIMIT) & (F.abs(denominator) < _LONG_RATIO_LIMIT)
+    return F.when(small, quick).otherwise(exact)
 
 
 def truncated_percent(numerator: Column, denominator: Column, places: int, scale: int) -> Column:

@@ -29,7 +29,7 @@ import datetime as dt
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.keys import LOAD_TS, surrogate_key
@@ -47,6 +47,11 @@ KEYS = {
 }
 TABLES = tuple(KEYS)
 FACTS = ("fact_order", "fact_order_detail")
+# The surrogate keys of each fact, and the ids they are made of.
+SURROGATES = {
+    "fact_order": {f"{x}_sk": f"{x}_id" for x in ("order", "truck", "location", "customer")},
+    "fact_order_detail": {f"{x}_sk": f"{x}_id" for x in ("order_detail", "order", "menu_item")},
+}
 LEDGER_SCHEMA = (
     "run_ts timestamp_ntz, versions map<string,array<int>>, header_mark timestamp_ntz, detail_mark bigint"
 )
@@ -64,7 +69,8 @@ class IncrementalState:
         return f"{self.root}/completed_runs"
 
     def table(self, spark: SparkSession, name: str) -> MaintainedTable:
-        return MaintainedTable(spark, f"{self.root}/{name}", KEYS[name], most_batches=self.most_batches)
+        return MaintainedTable(spark, f"{self.root}/{name}", KEYS[name], most_batches=self.most_batches,
+                               surrogates=SURROGATES.get(name))
 
 
 def load_times(raw: RawTables) -> list[dt.datetime]:
@@ -97,8 +103,11 @@ def kept_by_runs(batch: DataFrame, mark, mark_col: str) -> tuple[DataFrame, obje
 
 
 def last_run_rows(kept: DataFrame, key: str) -> DataFrame:
-    """For each key, the kept rows of the last run that kept it (copies stay), with both runs."""
-    w = Window.partitionBy(key)
+    """For each key, the kept rows of the last run that kept it (copies stay), with both runs.
+
+    ``kept`` is laid out by ``_range``, a range of keys, so no row moves again.
+    """
+    w = Window.partitionBy("_range", key)
     return (
         kept.withColumn("created_ts", F.min(LOAD_TS).over(w))
         .withColumn("updated_ts", F.max(LOAD_TS).over(w))
@@ -170,7 +179,7 @@ def apply_runs(
     for name, (clean, feed, mark_col) in feeds.items():
         if name in stored:
             kept, marks[name] = kept_by_runs(_in_runs(clean(feed), first, last), marks.get(name), mark_col)
-            staged[name] = add(name, last_run_rows(kept, KEYS[name]), policy)
+            staged[name] = add(name, last_run_rows(stored[name].by_range(kept), KEYS[name]), policy)
     if "fact_order" in stored:
         # Lines arrive with their orders, so most staged lines lie outside the job's range of orders.
         lines = stored["details"].read(now["details"]).where(
@@ -230,12 +239,18 @@ def refresh_incremental(
     return applied
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """96 bits of hash over the values and over which of them are null; equal rows have equal digests."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.struct(F.xxhash64(nulls, *columns).alias("long"), F.hash(nulls, *columns).alias("short"))
+
+
 def repair_facts(
     spark: SparkSession, state: IncrementalState, rebuilt: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Bring both maintained facts in line with ``rebuilt`` ones; return every changed row.
 
-    Rows are compared in ``columns``, two nulls being equal. The rebuilt rows are written
+    Rows are compared in ``columns``, two nulls being equal, by digests of their values. The rebuilt rows are written
     beside the maintained ones, and readers see either all earlier rows or all repaired
     ones, since both facts change with one entry of the ledger. A repair that stops
     before is simply run again.
@@ -246,13 +261,14 @@ def repair_facts(
         table, key = state.table(spark, name), KEYS[name]
         version = 1 + max(table.last_version(), *versions[name])
         table.add([], _stamped(rebuilt[name]), version, "fail")
-        values = F.struct(*columns[name])
-        old = table.read(versions[name]).groupBy(F.col(key).alias("row_id")).agg(
-            F.count(F.lit(1)).alias("_copies"), F.first(values).alias("_old"))
-        new = table.read([version]).select(F.col(key).alias("row_id"), values.alias("_new"))
+        digest = row_digest(columns[name])
+        old = table.read(versions[name]).select(F.col(key).alias("row_id"), digest.alias("d")).groupBy("row_id").agg(
+            F.count(F.lit(1)).alias("_copies"), F.max("d.long").alias("_old_long"), F.max("d.short").alias("_old_short"))
+        new = table.read([version]).select(F.col(key).alias("row_id"), digest.alias("d")).select("row_id", "d.long", "d.short")
+        same = (F.col("_old_long") == F.col("long")) & (F.col("_old_short") == F.col("short"))
         action = (
-            F.when(F.col("_copies").isNull(), "insert").when(F.col("_new").isNull(), "delete")
-            .when((F.col("_copies") > 1) | ~F.col("_old").eqNullSafe(F.col("_new")), "update")
+            F.when(F.col("_copies").isNull(), "insert").when(F.col("long").isNull(), "delete")
+            .when((F.col("_copies") > 1) | ~same, "update")
         )
         changes.append(old.join(new, "row_id", "full").select(
             F.lit(name).alias("fact_name"), "row_id", action.alias("action")).where("action is not null"))

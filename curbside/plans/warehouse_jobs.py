@@ -17,7 +17,7 @@ from curbside.plans.incremental import (
     IncrementalState, current_tables, refresh_incremental, repair_facts,
 )
 from curbside.plans.jobs import MODEL_COLUMNS
-from curbside.plans.models import Warehouse
+from curbside.plans.models import CURRENT_ROWS, Warehouse
 from curbside.session import work_dir
 from curbside.sources.feeds import RawTables
 from curbside.sources.tables import write_clustered
@@ -107,7 +107,10 @@ def repair_incremental_facts(spark: SparkSession, root: str) -> DataFrame:
     """Maintain both facts over all loads, repair them from a full rebuild, and list what changed."""
     state = IncrementalState(work_dir(spark, "repair"))
     refresh_incremental(spark, RawTables(spark, root), state)
-    return repair_facts(spark, state, Warehouse.from_folder(spark, root, FULL_AS_OF), MODEL_COLUMNS)
+    full = Warehouse.from_folder(spark, root, FULL_AS_OF)
+    # Both facts read these, so each order feed is cleaned and de-duplicated once.
+    full.store(CURRENT_ROWS, f"{state.root}/_shared")
+    return repair_facts(spark, state, full, MODEL_COLUMNS)
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:

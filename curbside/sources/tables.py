@@ -9,12 +9,13 @@ and a rerun simply writes the next version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.functions.keys import UNKNOWN_KEY, surrogate_key
 from curbside.functions.literals import literal
 
 _VERSION_PREFIX = "v"
@@ -213,14 +214,21 @@ class MaintainedTable:
     batches, or when columns change, a job writes the merged table instead.
 
     ``created_ts`` is the first run that wrote a key and ``updated_ts`` the last.
+    ``surrogates`` names the columns that hold the surrogate key of an id column, or
+    ``'-1'``. They are made anew after rows have moved to their range of keys, since
+    these long texts would be most of what is moved.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, width: int = 100_000, most_batches: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, width: int = 100_000, most_batches: int = 20,
+        surrogates: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.width = width
         self.most_batches = most_batches
+        self.surrogates = dict(surrogates or {})
 
     def last_version(self) -> int:
         """The largest version number in use, by finished or stopped jobs; 0 if none."""
@@ -252,20 +260,32 @@ class MaintainedTable:
             rows = rows.where(F.col(self.key).between(*between))
         return rows.drop("_version") if len(versions) == 1 else self._newest(rows)
 
+    def by_range(self, rows: DataFrame) -> DataFrame:
+        """The rows laid out by ranges of keys, with the range as ``_range``."""
+        return rows.withColumn("_range", F.floor(F.col(self.key) / self.width)).repartition("_range")
+
     def add(self, versions: Sequence[int], batch: DataFrame, version: int, policy: str) -> list[int]:
         """Write ``batch`` as ``version``; return the versions that make up the table from now on.
 
         If its columns differ from the table's, policy ``fail`` raises an error before
         anything is written, and ``sync_all_columns`` gives all rows the batch's columns.
+        A batch with a ``_range`` column is laid out already.
         """
+        moved = "_range" in batch.columns
         if versions:
-            stored = self._rows(versions[-1:]).drop("_version").schema
-            check_schema(stored, batch, policy)
-            drifted = any(d[3] != "keep" for d in schema_drift(stored, batch.schema))
+            stored, plain = self._rows(versions[-1:]).drop("_version").schema, batch.drop("_range")
+            check_schema(stored, plain, policy)
+            drifted = any(d[3] != "keep" for d in schema_drift(stored, plain.schema))
             if drifted or len(versions) >= self.most_batches:
+                batch, moved = plain, False
                 batch = batch.withColumn("_version", F.lit(version))
                 batch = self._newest(align_to_batch(self._rows(versions), batch.schema).unionByName(batch))
                 versions = []
-        laid_out = batch.repartition(F.floor(F.col(self.key) / self.width)).sortWithinPartitions(self.key)
-        laid_out.write.mode("errorifexists").parquet(f"{self.path}/_version={version}")
+        if not moved:
+            known = {sk: F.col(sk) != UNKNOWN_KEY for sk in self.surrogates}
+            batch = self.by_range(batch.withColumns(known) if known else batch)
+            made = {sk: F.when(F.col(sk), surrogate_key(key)).otherwise(UNKNOWN_KEY) for sk, key in self.surrogates.items()}
+            batch = batch.withColumns(made) if made else batch
+        laid_out = batch.sortWithinPartitions("_range", self.key).drop("_range")
+        laid_out.write.mode("errorifexists").option("compression", "zstd").parquet(f"{self.path}/_version={version}")
         return [*versions, version]

@@ -150,3 +150,16 @@ def test_repair_leaves_the_rebuilt_facts(spark, raw, tmp_path):
                 for i in old.keys() | new.keys() if old.get(i) != new.get(i)}
         assert {r.row_id: r.action for r in log if r.fact_name == name} == want != {}
     assert N.repair_facts(spark, state, full, MODEL_COLUMNS).count() == 0
+
+
+def test_digests_tell_which_value_is_null(spark):
+    rows = [("x", None), (None, "x"), ("x", "x"), (None, None), ("x", None)]
+    digests = spark.createDataFrame(rows, "a string, b string").select(N.row_digest(["a", "b"]).alias("d")).collect()
+    assert len({r.d for r in digests}) == 4 and digests[0] == digests[4]
+
+
+def test_staged_rows_move_once(spark, raw, tmp_path):
+    table = N.IncrementalState(str(tmp_path)).table(spark, "details")
+    rows = N.last_run_rows(table.by_range(S.stg_order_details(raw.raw_order_detail)), "order_detail_id")
+    plan = rows.sortWithinPartitions("_range", "order_detail_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1

@@ -45,6 +45,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 
     Records without a last name share keys of the second kind only. People who really registered very
     often pair with all of their own records.
+
+    A record has about as many keys as its name has letters. Spark judges their size by the records alone and
+    would send all keys to every task, so they are merged in sorted order instead.
     """
     name = F.transform(shortened(F.col("last_name")), lambda part: F.xxhash64(
         F.lit("name"), F.coalesce("first_name", F.lit("")), F.coalesce("place", F.lit("")), part))
@@ -53,7 +56,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     none = F.array().cast("array<bigint>")
     keyed = records.select("record_type", "id", F.explode(
         F.concat(F.coalesce(name, none), F.coalesce(birthday, none))).alias("key"))
-    other = keyed.withColumnRenamed("id", "id_b")
+    other = keyed.withColumnRenamed("id", "id_b").hint("merge")
     return keyed.withColumnRenamed("id", "id_a").join(other, ["record_type", "key"]).where("id_a < id_b").select(
         "record_type", "id_a", "id_b").distinct()
 

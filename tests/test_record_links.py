@@ -55,3 +55,11 @@ def test_agreement_beyond_chance_makes_a_match():
 def test_no_records(spark):
     none = spark.createDataFrame([], "record_type string, id long, last_name string, " + ", ".join(f"{f} string" for f in R.FIELDS))
     assert R.link_records(none).count() == 0
+
+
+def test_keys_are_not_sent_to_every_task(spark):
+    schema = "record_type string, id long, last_name string, first_name string, place string, birthday_date string"
+    rows = [("member", i, "benson", "ada", "x", None) for i in (1, 2)] + [("member", 3, "moss", "ada", "x", None)]
+    pairs = R.candidate_pairs(spark.createDataFrame(rows, schema))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("member", 1, 2)]

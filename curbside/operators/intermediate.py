@@ -28,6 +28,11 @@ from curbside.operators.staging import STG_ORDER_DETAIL_COLUMNS, STG_ORDER_HEADE
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1)
 
+# Columns that tell staged copies apart. Those left out follow from earlier ones, so
+# they decide no tie, and need not be moved and sorted where nobody reads them.
+HEADER_TIES = STG_ORDER_HEADER_COLUMNS[1 : STG_ORDER_HEADER_COLUMNS.index("processing_time_minutes")]
+VALID_LINE_TIES = STG_ORDER_DETAIL_COLUMNS[1 : STG_ORDER_DETAIL_COLUMNS.index("calculated_unit_price")]
+
 STG_MENU_COLUMNS = [
     "menu_id", "menu_type_id", "menu_type_name", "truck_brand_name", "menu_item_id",
     "menu_item_name", "item_category", "cost_of_goods_usd", "sale_price_usd",
@@ -46,7 +51,7 @@ def _date(as_of) -> Column:
 
 def current_headers(stg_headers: DataFrame) -> DataFrame:
     """One staged header per order id: latest load, then smallest columns."""
-    return latest_per_key(stg_headers, ["order_id"], STG_ORDER_HEADER_COLUMNS[1:])
+    return latest_per_key(stg_headers, ["order_id"], HEADER_TIES)
 
 
 def current_lines(stg_details: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def current_menu(stg_menu: DataFrame) -> DataFrame:
 
 def valid_current_lines(stg_details: DataFrame) -> DataFrame:
     """Current lines that pass the validity rule."""
-    return current_lines(stg_details.where("is_valid_line_item"))
+    return latest_per_key(stg_details.where("is_valid_line_item"), ["order_detail_id"], VALID_LINE_TIES)
 
 
 def order_basket_totals(stg_details: DataFrame, stg_menu: DataFrame) -> DataFrame:

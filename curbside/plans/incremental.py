@@ -47,11 +47,6 @@ KEYS = {
 }
 TABLES = tuple(KEYS)
 FACTS = ("fact_order", "fact_order_detail")
-# The surrogate keys of each fact, and the ids they are made of.
-SURROGATES = {
-    "fact_order": {f"{x}_sk": f"{x}_id" for x in ("order", "truck", "location", "customer")},
-    "fact_order_detail": {f"{x}_sk": f"{x}_id" for x in ("order_detail", "order", "menu_item")},
-}
 LEDGER_SCHEMA = (
     "run_ts timestamp_ntz, versions map<string,array<int>>, header_mark timestamp_ntz, detail_mark bigint"
 )
@@ -69,8 +64,9 @@ class IncrementalState:
         return f"{self.root}/completed_runs"
 
     def table(self, spark: SparkSession, name: str) -> MaintainedTable:
+        # Only staged tables are read by ranges of keys.
         return MaintainedTable(spark, f"{self.root}/{name}", KEYS[name], most_batches=self.most_batches,
-                               surrogates=SURROGATES.get(name))
+                               ranged=name not in FACTS)
 
 
 def load_times(raw: RawTables) -> list[dt.datetime]:
@@ -132,7 +128,8 @@ def _range(rows: DataFrame, column: str) -> tuple:
 
 def fact_order_rows(staged: DataFrame, lines: DataFrame, raw: RawTables) -> DataFrame:
     """The order fact of newly staged headers, with the lines staged by each header's run."""
-    runs = I.current_headers(staged).select("order_id", "created_ts", F.col(LOAD_TS).alias("_run"))
+    # All staged copies of an order come from one run, so any of them tells it.
+    runs = staged.groupBy("order_id").agg(F.min("created_ts").alias("created_ts"), F.max(LOAD_TS).alias("_run"))
     in_time = lines.join(runs.select("order_id", "_run"), "order_id").where(F.col(LOAD_TS) <= F.col("_run")).drop("_run")
     models = Warehouse(raw)
     models.use("stg_order_headers", staged)

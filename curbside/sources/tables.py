@@ -9,13 +9,12 @@ and a rerun simply writes the next version.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.functions.keys import UNKNOWN_KEY, surrogate_key
 from curbside.functions.literals import literal
 
 _VERSION_PREFIX = "v"
@@ -214,21 +213,20 @@ class MaintainedTable:
     batches, or when columns change, a job writes the merged table instead.
 
     ``created_ts`` is the first run that wrote a key and ``updated_ts`` the last.
-    ``surrogates`` names the columns that hold the surrogate key of an id column, or
-    ``'-1'``. They are made anew after rows have moved to their range of keys, since
-    these long texts would be most of what is moved.
+    A table that nobody reads by ranges of keys need not be ``ranged``. Its rows are
+    then written, still sorted, by the tasks that made them, and do not move again.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: str, width: int = 100_000, most_batches: int = 20,
-        surrogates: Mapping[str, str] | None = None,
+        ranged: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.width = width
         self.most_batches = most_batches
-        self.surrogates = dict(surrogates or {})
+        self.ranged = ranged
 
     def last_version(self) -> int:
         """The largest version number in use, by finished or stopped jobs; 0 if none."""
@@ -281,11 +279,9 @@ class MaintainedTable:
                 batch = batch.withColumn("_version", F.lit(version))
                 batch = self._newest(align_to_batch(self._rows(versions), batch.schema).unionByName(batch))
                 versions = []
-        if not moved:
-            known = {sk: F.col(sk) != UNKNOWN_KEY for sk in self.surrogates}
-            batch = self.by_range(batch.withColumns(known) if known else batch)
-            made = {sk: F.when(F.col(sk), surrogate_key(key)).otherwise(UNKNOWN_KEY) for sk, key in self.surrogates.items()}
-            batch = batch.withColumns(made) if made else batch
-        laid_out = batch.sortWithinPartitions("_range", self.key).drop("_range")
+        if self.ranged and not moved:
+            batch = self.by_range(batch)
+        order = ["_range", self.key] if "_range" in batch.columns else [self.key]
+        laid_out = batch.sortWithinPartitions(*order).drop("_range")
         laid_out.write.mode("errorifexists").option("compression", "zstd").parquet(f"{self.path}/_version={version}")
         return [*versions, version]

@@ -1,5 +1,6 @@
 """Incremental maintenance against a plain loop over runs, with stops, merges and late rows."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -163,3 +164,23 @@ def test_staged_rows_move_once(spark, raw, tmp_path):
     rows = N.last_run_rows(table.by_range(S.stg_order_details(raw.raw_order_detail)), "order_detail_id")
     plan = rows.sortWithinPartitions("_range", "order_detail_id")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
+def test_whole_headers_move_once_for_their_facts(spark, raw):
+    stamped = lambda df: df.withColumns({"created_ts": F.col(LOAD_TS), "updated_ts": F.col(LOAD_TS)})
+    facts = N.fact_order_rows(
+        stamped(S.stg_order_headers(raw.raw_order_header)), stamped(S.stg_order_details(raw.raw_order_detail)), raw)
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Window \[row_number\(\) windowspecdefinition\(order_id#", plan)) == 1
+
+
+def test_facts_stay_in_the_tasks_that_made_them(spark, tmp_path):
+    id_ = 7 - F.col("id")
+    ids = {f"{x}_{kind}": id_.cast("string") if kind == "sk" else id_
+           for x in ("order", "truck", "location", "customer") for kind in ("id", "sk")}
+    table = N.IncrementalState(str(tmp_path)).table(spark, "fact_order")
+    table.add([], spark.range(8, numPartitions=2).withColumns(ids), 1, "fail")
+    files = {}
+    for r in table.read([1]).select("order_id", F.input_file_name().alias("file")).collect():
+        files.setdefault(r.file, []).append(r.order_id)
+    assert sorted(files.values()) == [[0, 1, 2, 3], [4, 5, 6, 7]]

@@ -3,6 +3,7 @@
 import pytest
 
 from curbside.plans import check_jobs, jobs, report_jobs
+from curbside.plans.models import Warehouse
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -44,3 +45,10 @@ def test_current_rows_use_window_group_limit_and_pushdown(spark, small_root):
     plan = _plan(jobs.int_orders_enriched(spark, small_root))
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(order_id)" in plan
+
+
+def test_derived_columns_decide_no_tie(spark, small_root):
+    wh = Warehouse.from_folder(spark, small_root)
+    for rows, derived in ((wh.current_headers, "order_day_of_week"), (wh.valid_lines, "line_discount_percentage")):
+        assert derived in rows.columns
+        assert derived not in rows.select("order_id")._jdf.queryExecution().optimizedPlan().toString()

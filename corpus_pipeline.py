@@ -21,6 +21,8 @@ from curbside.llm.simhash import near_duplicate_groups
 from curbside.llm.texts import stored
 
 TOKENIZER = "word_bpe_49k.json"
+# A repeated passage has at least so many bytes. Fifty words of prose take 250 to 400, so longer passages are not missed.
+PASSAGE_BYTES = 200
 
 
 def _rest(docs: DataFrame) -> list[str]:
@@ -54,8 +56,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once; a character that a cut splits goes too."""
-    found = remove_repeated_passages(docs, carry=_rest(docs), whole_characters=True)
+    """Cut passages of about fifty words or more that occur more than once; a character that a cut splits goes too."""
+    found = remove_repeated_passages(docs, PASSAGE_BYTES, carry=_rest(docs), whole_characters=True)
     out = _restored(found.withColumn("text", F.col("kept").cast("string")), docs)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -53,6 +53,18 @@ def test_cuts_split_no_character_and_spare_all_others(spark):
     assert left == {1: ("\ufffd one é 1", 9), 2: ("two è 2", 7)}
 
 
+def test_passages_of_little_over_fifty_words_are_cut(spark):
+    # Made-up texts: 55 words take about 300 bytes. A repeated line of ten words stays.
+    r = random.Random(5)
+    words = lambda n: " ".join("".join(r.choices("abcdefgh", k=r.randint(2, 7))) for _ in range(n))
+    passage, line = words(55), words(10)
+    own = {i: (words(70), words(70)) for i in range(3)}
+    rows = [(i, f"{a} {i}\n{passage}\n{i} {b}\n{line}", 0) for i, (a, b) in own.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
+    assert left == {i: f"{a} {i}{i} {b}\n{line}" for i, (a, b) in own.items()}
+
+
 def test_empty_documents(spark, tmp_path):
     made_up_tables(spark, str(tmp_path))
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from curbside.llm import language_model
 from curbside.llm.language_model import document_likelihoods, score_texts, train_language_model
 from curbside.llm.maxent import CLASSES, Tokens, Trainer, class_log_probabilities, new_weights
+from curbside.session import ensure_checkpoint_dir
 
 
 def token_list(text):
@@ -95,3 +97,25 @@ def test_scores_equal_plain_counting_of_pairs(spark, monkeypatch, frequent):
             start = share * (counts[word] + 0.5) / size
             want += math.log10((followed[before, word] + language_model.PRIOR * start) / (counts[before] + language_model.PRIOR))
         assert row.score == pytest.approx(want, rel=1e-6)
+
+
+def test_scoring_stores_no_copy_of_its_tokens(spark):
+    texts = [" ".join(f"w{(i * k) % 997}" for k in range(300)) for i in range(1, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = lambda: sum(f.stat().st_size for f in Path(ensure_checkpoint_dir(spark)).rglob("*.parquet"))
+    model = train_language_model(docs)
+    before = stored()
+    assert score_texts(docs, model).count() == len(texts)
+    assert stored() == before
+
+
+@pytest.mark.parametrize("frequent", [language_model.FREQUENT, 4])
+def test_marked_training_rows_count_like_texts_read_again(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    rows = [(1, "a b a c"), (2, "b a"), (2, "b a"), (3, None), (4, "c b new"), (None, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_language_model(docs.where("doc_id < 4"))
+    result = lambda **how: sorted(
+        (r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 9))
+        for r in score_texts(docs, model, **how).collect())
+    assert result(trained=F.col("doc_id") < 4) == result()
